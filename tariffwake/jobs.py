@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffwake.operators import history, links, periods, pricing, queue
+from tariffwake.operators import audit, batches, changes, history, links, periods, pricing, quality, queue
 from tariffwake.operators.candidates import INTERNET_CANDIDATE_COLUMNS, RECORD_COLUMNS
 from tariffwake.plans import cycle
 from tariffwake.policy import DEFAULT_AS_OF, epoch_seconds
@@ -173,3 +173,232 @@ def hosting_activation_run(spark: SparkSession, folder: str, as_of=AS_OF) -> Dat
 
 def activation_cycle(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     return cycle.activation_cycle(_tables(spark, folder), as_of).records.select(*RECORD_COLUMNS)
+
+
+# Batches, documents and audit ----------------------------------------------
+
+
+def _cycle_records(spark: SparkSession, folder: str, as_of=AS_OF) -> tuple[BillingTables, DataFrame]:
+    t = _tables(spark, folder)
+    return t, cycle.activation_cycle(t, as_of).records
+
+
+def activation_batch_arrays(spark: SparkSession, folder: str, as_of=AS_OF, batch_span: int | None = None) -> DataFrame:
+    t, records = _cycle_records(spark, folder, as_of)
+    return batches.batch_arrays(records, batch_span or t.policy.batch_span)
+
+
+def export_activation_batches(spark: SparkSession, folder: str, as_of=AS_OF, batch_span: int | None = None) -> DataFrame:
+    t, records = _cycle_records(spark, folder, as_of)
+    arrays = batches.batch_arrays(records, batch_span or t.policy.batch_span)
+    return batches.export_documents(spark, arrays)
+
+
+def import_activation_batches(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    return batches.import_documents(export_activation_batches(spark, folder, as_of).select("kind", "batch_id", "xml"))
+
+
+def audit_activation_events(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    _, records = _cycle_records(spark, folder, as_of)
+    return audit.audit_events(records)
+
+
+def display_amounts(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    _, records = cycle.internet_run(_tables(spark, folder), as_of)
+    return audit.display_amounts(records)
+
+
+# Change sets ----------------------------------------------------------------
+
+
+def _change_set(spark: SparkSession, folder: str, as_of=AS_OF) -> tuple[BillingTables, changes.ChangeSet]:
+    t = _tables(spark, folder)
+    _, records = cycle.internet_run(t, as_of)
+    return t, changes.ChangeSet(records, t["service_links"], t["services_data"], t.policy, broadcast_services=t.is_small("services_data"))
+
+
+def fixed_link_changes(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    return _change_set(spark, folder, as_of)[1].updates
+
+
+def router_resets(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    return _change_set(spark, folder, as_of)[1].resets
+
+
+def flexible_unlinks(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    return _change_set(spark, folder, as_of)[1].unlinks
+
+
+def flexible_relinks(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    return _change_set(spark, folder, as_of)[1].relinks.drop("rank_key")
+
+
+def default_service_links(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    return _change_set(spark, folder, as_of)[1].new_services.drop("rank_key")
+
+
+def first_blocked_service_link(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return changes.first_blocked_service_link(t["service_links"], t.policy)
+
+
+def carry_ip_groups(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    return _change_set(spark, folder, as_of)[1].groups.drop("account_id")
+
+
+def carry_quotas(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    return _change_set(spark, folder, as_of)[1].quotas.drop("account_id")
+
+
+def activation_change_set(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    return _change_set(spark, folder, as_of)[1].rows()
+
+
+def account_service_links(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    t = _tables(spark, folder)
+    _, records = cycle.internet_run(t, as_of)
+    return t["service_links"].join(records.select("account_id").distinct(), "account_id", "left_semi").select(*t["service_links"].columns)
+
+
+def merge_router_resets(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    t, cs = _change_set(spark, folder, as_of)
+    return changes.merge_router_resets(t["service_links"], cs.resets)
+
+
+def merge_link_changes(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    t, cs = _change_set(spark, folder, as_of)
+    return changes.merge_link_changes(t["account_tariff_link"], cs.updates, cs.unlinks, cs.relinks)
+
+
+def _applied(spark: SparkSession, folder: str, kind: str, as_of=AS_OF) -> tuple[BillingTables, changes.ChangeSet]:
+    """Change requests of the exported documents of one kind, read back and validated."""
+    t = _tables(spark, folder)
+    docs = export_activation_batches(spark, folder, as_of).filter(F.col("kind") == kind).select("kind", "batch_id", "xml")
+    records = batches.import_documents(docs, validate=True).filter(F.col("tariff_link_id").isNotNull())
+    order = F.struct(F.col("batch_id"), F.col("pos"))
+    return t, changes.ChangeSet(records, t["service_links"], t["services_data"], t.policy, order=order, broadcast_services=t.is_small("services_data"))
+
+
+def fixed_tariff_apply(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    return _applied(spark, folder, "fixed", as_of)[1].fixed_rows()
+
+
+def flexible_tariff_apply(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    return _applied(spark, folder, "flexible", as_of)[1].flexible_rows()
+
+
+# Monitoring and data quality -----------------------------------------------
+
+
+def reference_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reference_integrity_report(_tables(spark, folder))
+
+
+def load_billing_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of every billing table read with its declared schema."""
+    return quality.table_profiles(_tables(spark, folder))
+
+
+def quarantine_bad_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quarantine_bad_payments(_tables(spark, folder))
+
+
+def payment_queue_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.payment_queue_backlog(_queue(spark, folder))
+
+
+def stranded_payments(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    return quality.stranded_payments(queue_after_cycle(spark, folder, as_of))
+
+
+def approx_daily_paying_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.approx_daily_paying_accounts(_queue(spark, folder))
+
+
+def approx_shortfall_quantiles(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    classified, _ = cycle.internet_run(_tables(spark, folder), as_of)
+    return quality.approx_shortfall_quantiles(classified)
+
+
+def activation_outcome_counts(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    from tariffwake.operators.candidates import lane_outcome
+
+    result = cycle.activation_cycle(_tables(spark, folder), as_of)
+    lane = lane_outcome(F.col("balance"), F.col("cost"))
+    return (
+        quality.outcome_counts(result.internet, "internet", F.col("outcome"))
+        .unionByName(quality.outcome_counts(result.domain, "domain", lane))
+        .unionByName(quality.outcome_counts(result.hosting, "hosting", lane))
+    )
+
+
+def multi_record_links(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    _, records = cycle.internet_run(_tables(spark, folder), as_of)
+    return quality.multi_record_links(records)
+
+
+# Streams, restarts and replays ----------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    import os
+
+    from tariffwake.sources.workspace import fresh_dir
+
+    out = fresh_dir(spark, label)
+    return out, os.path.join(out, "_checkpoint")
+
+
+def stream_activations(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Distinct records over all micro-batches of the payment stream."""
+    from tariffwake.plans.runs import RunOutputs
+    from tariffwake.sources.tables import table_path
+    from tariffwake.streaming import payments
+
+    out, ckpt = _stream_dirs(spark, "stream-activations")
+    payments.stream_activations(spark, table_path(folder, "temp_payments"), lambda: _tables(spark, folder), out, ckpt, as_of)
+    records = RunOutputs(out).read(spark, "records")
+    return records.select("kind", "user_id", "account_id", "discount_period_id", "tariff_link_id", "tariff_current").distinct()
+
+
+def stream_payment_routing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every streamed payment with its state after routing and the internet claim."""
+    import os
+
+    from tariffwake.sources.tables import table_path
+    from tariffwake.streaming import payments
+
+    out, ckpt = _stream_dirs(spark, "stream-routing")
+    payments.stream_payment_routing(spark, table_path(folder, "temp_payments"), lambda: _tables(spark, folder), out, ckpt)
+    return spark.read.parquet(os.path.join(out, "routed")).select(*queue.QUEUE_COLUMNS)
+
+
+def stream_audit_events(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Distinct audit events appended over all micro-batches."""
+    import os
+
+    from tariffwake.sources.tables import table_path
+    from tariffwake.streaming import payments
+
+    out, ckpt = _stream_dirs(spark, "stream-audit")
+    payments.stream_audit_events(spark, table_path(folder, "temp_payments"), lambda: _tables(spark, folder), out, ckpt, as_of)
+    events = spark.read.parquet(os.path.join(out, "audit_log"))
+    return events.select("log_date", "kind", "account_id", "tariff_link_id", "user_id", "tariff_id", "discount_period_id", "message").distinct()
+
+
+def restart_interrupted_run(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Records of a cycle that stopped after writing its records and was run again."""
+    from tariffwake.plans.runs import RunOutputs, write_run
+    from tariffwake.sources.workspace import fresh_dir
+
+    out = fresh_dir(spark, "restart")
+    t = _tables(spark, folder)
+    write_run(spark, t, out, as_of, stop_after="records")
+    run_id = write_run(spark, t, out, as_of)
+    return RunOutputs(out).read(spark, "records", run_id).select(*RECORD_COLUMNS)
+
+
+def replay_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+    from tariffwake.plans import replay
+
+    return replay.replay_daily_runs(_tables(spark, folder))
