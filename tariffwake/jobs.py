@@ -295,8 +295,13 @@ def reference_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_billing_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile of every billing table read with its declared schema."""
-    return quality.table_profiles(_tables(spark, folder))
+    """Validate every billing table, write typed copies, and profile the copies."""
+    from tariffwake.sources.loading import write_typed_copies
+    from tariffwake.sources.workspace import fresh_dir
+
+    target = fresh_dir(spark, "typed-tables")
+    write_typed_copies(spark, folder, target)
+    return quality.table_profiles(BillingTables.load(spark, target))
 
 
 def quarantine_bad_payments(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,11 +127,20 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, name)
 
 
-def read_billing_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one billing table with its declared schema."""
+def read_billing_table(spark: SparkSession, folder: str, name: str, validate: bool = True) -> DataFrame:
+    """Read one billing table with its declared schema.
+
+    With ``validate`` the stored schema is read first and checked; without,
+    the declared schema is handed to the reader directly, which saves the
+    schema-inference job for tables already known to conform (such as the
+    typed copies the load job writes).
+    """
     if name not in BILLING_SCHEMAS:
         raise KeyError(f"unknown billing table {name!r}")
-    return conform(spark.read.parquet(table_path(folder, name)), BILLING_SCHEMAS[name], name)
+    path = table_path(folder, name)
+    if validate:
+        return conform(spark.read.parquet(path), BILLING_SCHEMAS[name], name)
+    return spark.read.schema(BILLING_SCHEMAS[name]).parquet(path)
 
 
 class BillingTables(Mapping[str, DataFrame]):
@@ -140,22 +150,30 @@ class BillingTables(Mapping[str, DataFrame]):
     previous lane left) while keeping the rest of the snapshot.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, frames: Mapping[str, DataFrame] | None = None, policy: Policy | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        frames: Mapping[str, DataFrame] | None = None,
+        policy: Policy | None = None,
+        validate: bool = False,
+    ):
         self.spark = spark
         self.folder = folder
+        self.validate = validate
         self.policy = policy or Policy()
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._small: dict[str, bool] = {}
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, policy: Policy | None = None) -> BillingTables:
-        return cls(spark, folder=folder, policy=policy)
+    def load(cls, spark: SparkSession, folder: str, policy: Policy | None = None, validate: bool = False) -> BillingTables:
+        return cls(spark, folder=folder, policy=policy, validate=validate)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.folder is None:
                 raise KeyError(name)
-            self._frames[name] = read_billing_table(self.spark, self.folder, name)
+            self._frames[name] = read_billing_table(self.spark, self.folder, name, self.validate)
         return self._frames[name]
 
     def __iter__(self):
@@ -165,18 +183,24 @@ class BillingTables(Mapping[str, DataFrame]):
         return len(BILLING_SCHEMAS)
 
     def replace(self, **frames: DataFrame) -> BillingTables:
-        other = BillingTables(self.spark, self.folder, {**self._frames, **frames}, self.policy)
+        other = BillingTables(self.spark, self.folder, {**self._frames, **frames}, self.policy, self.validate)
         other._small = {k: v for k, v in self._small.items() if k not in frames}
         return other
 
     def is_small(self, name: str) -> bool:
         """True when the table has at most ``policy.broadcast_max_rows`` rows.
 
-        The check reads at most that many rows plus one, once per snapshot.
+        The catalogue tables are counted together in one job, once per
+        snapshot; a count reads no column data from Parquet.
         """
         if name not in self._small:
+            names = [n for n in CATALOGUE_TABLES if n not in self._small] if name in CATALOGUE_TABLES else [name]
             limit = self.policy.broadcast_max_rows
-            self._small[name] = self[name].limit(limit + 1).count() <= limit
+            parts = [self[n].select(F.lit(n).alias("table_name")) for n in names]
+            counted = reduce(DataFrame.unionByName, parts).groupBy("table_name").count().collect()
+            sizes = {row["table_name"]: row["count"] for row in counted}
+            for n in names:
+                self._small[n] = sizes.get(n, 0) <= limit
         return self._small[name]
 
     def catalogue(self, name: str) -> DataFrame:
