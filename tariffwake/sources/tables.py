@@ -120,9 +120,16 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
 
 
 def table_path(folder: str, name: str) -> str:
-    """``<folder>/<name>.parquet`` if it exists, else ``<folder>/<name>``."""
+    """``<folder>/<name>.parquet`` if it exists, else ``<folder>/<name>``.
+
+    Folders on other file systems (``s3a://``, ``hdfs://``) are not probed and
+    always use the ``.parquet`` name; ``file:`` paths are probed locally.
+    """
     candidate = os.path.join(folder, f"{name}.parquet")
-    if "://" in folder or os.path.exists(candidate):
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    if "://" in local:
+        return candidate
+    if os.path.exists(os.path.join(local, f"{name}.parquet")):
         return candidate
     return os.path.join(folder, name)
 

@@ -22,7 +22,7 @@ def spark():
     session = build_session(
         "local[4]",
         app_name="tariffwake-tests",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"},
+        conf={"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "1", "spark.driver.memory": "4g"},
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
