@@ -407,3 +407,13 @@ def replay_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     from tariffwake.plans import replay
 
     return replay.replay_daily_runs(_tables(spark, folder))
+
+
+# Reminder priorities ----------------------------------------------------------
+
+
+def reactivation_propensity(spark: SparkSession, folder: str, as_of=AS_OF, horizon_days: int = 7) -> DataFrame:
+    """Every blocked account scored by how likely it pays its way back within the horizon."""
+    from tariffwake.plans import propensity
+
+    return propensity.reactivation_propensity(_tables(spark, folder), as_of, horizon_days)
