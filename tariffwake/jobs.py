@@ -14,6 +14,7 @@ from tariffwake.operators.candidates import INTERNET_CANDIDATE_COLUMNS, RECORD_C
 from tariffwake.plans import cycle
 from tariffwake.policy import DEFAULT_AS_OF, epoch_seconds
 from tariffwake.sources.tables import BillingTables
+from tariffwake.sources.workspace import settle
 
 AS_OF = epoch_seconds(DEFAULT_AS_OF)
 
@@ -179,8 +180,9 @@ def activation_cycle(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame
 
 
 def _cycle_records(spark: SparkSession, folder: str, as_of=AS_OF) -> tuple[BillingTables, DataFrame]:
+    """The run's records, computed once and saved, for jobs that read them more than once."""
     t = _tables(spark, folder)
-    return t, cycle.activation_cycle(t, as_of).records
+    return t, settle(cycle.activation_cycle(t, as_of).records)
 
 
 def activation_batch_arrays(spark: SparkSession, folder: str, as_of=AS_OF, batch_span: int | None = None) -> DataFrame:
@@ -212,8 +214,10 @@ def display_amounts(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 
 
 def _change_set(spark: SparkSession, folder: str, as_of=AS_OF) -> tuple[BillingTables, changes.ChangeSet]:
+    """Change requests of the internet run; its records are computed once and saved, since every part reads them."""
     t = _tables(spark, folder)
     _, records = cycle.internet_run(t, as_of)
+    records = settle(records)
     return t, changes.ChangeSet(records, t["service_links"], t["services_data"], t.policy, broadcast_services=t.is_small("services_data"))
 
 
@@ -274,7 +278,7 @@ def _applied(spark: SparkSession, folder: str, kind: str, as_of=AS_OF) -> tuple[
     """Change requests of the exported documents of one kind, read back and validated."""
     t = _tables(spark, folder)
     docs = export_activation_batches(spark, folder, as_of).filter(F.col("kind") == kind).select("kind", "batch_id", "xml")
-    records = batches.import_documents(docs, validate=True).filter(F.col("tariff_link_id").isNotNull())
+    records = settle(batches.import_documents(docs, validate=True).filter(F.col("tariff_link_id").isNotNull()))
     order = F.struct(F.col("batch_id"), F.col("pos"))
     return t, changes.ChangeSet(records, t["service_links"], t["services_data"], t.policy, order=order, broadcast_services=t.is_small("services_data"))
 

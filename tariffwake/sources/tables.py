@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,6 +151,26 @@ def read_billing_table(spark: SparkSession, folder: str, name: str, validate: bo
     return spark.read.schema(BILLING_SCHEMAS[name]).parquet(path)
 
 
+# Broadcast verdicts of stored tables, keyed by their files (with size and
+# modification time where the files are local) and the row limit.
+_SIZE_VERDICTS: dict[tuple, bool] = {}
+
+
+def _listing_key(df: DataFrame, limit: int) -> tuple | None:
+    files = sorted(df.inputFiles())
+    if not files:
+        return None
+    stamped = []
+    for uri in files:
+        parsed = urlparse(uri)
+        if parsed.scheme in ("", "file") and os.path.exists(parsed.path):
+            st = os.stat(parsed.path)
+            stamped.append((uri, st.st_size, st.st_mtime_ns))
+        else:
+            stamped.append((uri,))
+    return (limit, tuple(stamped))
+
+
 class BillingTables(Mapping[str, DataFrame]):
     """The billing tables of one snapshot, read on first use.
 
@@ -198,16 +219,26 @@ class BillingTables(Mapping[str, DataFrame]):
         """True when the table has at most ``policy.broadcast_max_rows`` rows.
 
         The catalogue tables are counted together in one job, once per
-        snapshot; a count reads no column data from Parquet.
+        snapshot; a count reads no column data from Parquet.  Verdicts on
+        stored tables are remembered by file listing, so later snapshots of
+        the same files skip the count.
         """
         if name not in self._small:
             names = [n for n in CATALOGUE_TABLES if n not in self._small] if name in CATALOGUE_TABLES else [name]
             limit = self.policy.broadcast_max_rows
-            parts = [self[n].select(F.lit(n).alias("table_name")) for n in names]
-            counted = reduce(DataFrame.unionByName, parts).groupBy("table_name").count().collect()
-            sizes = {row["table_name"]: row["count"] for row in counted}
-            for n in names:
-                self._small[n] = sizes.get(n, 0) <= limit
+            keys = {n: _listing_key(self[n], limit) for n in names}
+            for n, key in keys.items():
+                if key is not None and key in _SIZE_VERDICTS:
+                    self._small[n] = _SIZE_VERDICTS[key]
+            names = [n for n in names if n not in self._small]
+            if names:
+                parts = [self[n].select(F.lit(n).alias("table_name")) for n in names]
+                counted = reduce(DataFrame.unionByName, parts).groupBy("table_name").count().collect()
+                sizes = {row["table_name"]: row["count"] for row in counted}
+                for n in names:
+                    self._small[n] = sizes.get(n, 0) <= limit
+                    if keys[n] is not None:
+                        _SIZE_VERDICTS[keys[n]] = self._small[n]
         return self._small[name]
 
     def catalogue(self, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,3 +37,15 @@ def stream_source_path(path: str) -> str:
         folder, name = os.path.split(path)
         return os.path.join(folder, f"{name[:-1]}[{name[-1]}]")
     return path
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    Use for a result that several later branches read (a run's records feed
+    updates, resets, unlinks, relinks and settings): they scan the saved
+    files instead of each recomputing the lineage, and the files outlive a
+    lost executor, which cached blocks do not.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
