@@ -42,15 +42,19 @@ def flexible_periods(tables: BillingTables, runs: DataFrame) -> DataFrame:
     The lowest-id unexpired period without successor whose anchor day is the
     run's day of month; NULL when none qualifies, but the run keeps its row.
     """
-    periods = tables.catalogue("discount_periods").filter(
-        (F.col("is_expired") == 0) & (F.col("next_discount_period_id") == 0)
-    ).select(F.col("static_id").alias("day_of_month"), F.col("id"))
-    days = runs.select("as_of").distinct().withColumn("day_of_month", day_of_month(F.col("as_of")))
-    return (
-        days.join(F.broadcast(periods) if tables.is_small("discount_periods") else periods, "day_of_month", "left")
-        .groupBy("as_of", "day_of_month")
+    # Reduced first to the lowest qualifying id per anchor day: at most 31
+    # rows whatever the size of the periods table, so the join always
+    # broadcasts it (with a fixed run instant, Spark turns it into a
+    # nested-loop join that broadcasts this side anyway).
+    anchor = F.col("static_id")
+    periods = (
+        tables["discount_periods"]
+        .filter((F.col("is_expired") == 0) & (F.col("next_discount_period_id") == 0) & anchor.between(1, 31))
+        .groupBy(anchor.alias("day_of_month"))
         .agg(F.min("id").alias("discount_period_id"))
     )
+    days = runs.select("as_of").distinct().withColumn("day_of_month", day_of_month(F.col("as_of")))
+    return days.join(F.broadcast(periods), "day_of_month", "left").select("as_of", "day_of_month", "discount_period_id")
 
 
 def flexible_period(tables: BillingTables, as_of: int) -> DataFrame:
