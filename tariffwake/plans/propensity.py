@@ -18,8 +18,10 @@ Both cut-offs come out of one pass over each table: the payments are reduced
 to one row per payment, then to one row per account with conditional sums
 for each cut-off (partial aggregation keeps a hot account to one row per
 map task), and the history is reduced the same way.  All joins are on the
-account id.  The model is a Spark ML logistic regression over standardised
-features; fitting runs as distributed passes over the training rows.
+account id, and the joined result is checkpointed once, since fitting and
+scoring read it several times.  The model is a Spark ML logistic regression
+over standardised features; fitting runs as distributed passes over the
+training rows.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ from pyspark.sql import functions as F
 from tariffwake.operators.queue import live
 from tariffwake.policy import Policy
 from tariffwake.sources.tables import BillingTables
+from tariffwake.sources.workspace import settle
 
 DAY = 86400
 
@@ -126,12 +129,21 @@ def _payment_aggs(paid: Column, amount: Column, cutoff: int, as_of: int, tag: st
     ]
 
 
-def _history_aggs(changed: Column, tariff: Column, cutoff: int, tag: str) -> list[Column]:
+def _history_aggs(changed: Column, cutoff: int, tag: str) -> list[Column]:
+    """Per (account, tariff): changes before the cut-off and the last of them."""
     before = changed < F.lit(cutoff)
     return [
-        F.count(F.when(before, 1)).alias(f"tariff_changes_{tag}"),
-        F.count_distinct(F.when(before, tariff)).alias(f"distinct_tariffs_{tag}"),
-        F.max(F.when(before, changed)).alias(f"last_change_{tag}"),
+        F.count(F.when(before, 1)).alias(f"n_{tag}"),
+        F.max(F.when(before, changed)).alias(f"last_{tag}"),
+    ]
+
+
+def _account_history(tag: str) -> list[Column]:
+    n = F.col(f"n_{tag}")
+    return [
+        F.sum(n).alias(f"tariff_changes_{tag}"),
+        F.count(F.when((n > 0) & F.col("tariff_id").isNotNull(), 1)).alias(f"distinct_tariffs_{tag}"),
+        F.max(f"last_{tag}").alias(f"last_change_{tag}"),
     ]
 
 
@@ -177,9 +189,12 @@ def propensity_frames(tables: BillingTables, as_of: int, horizon_days: int = 7)
         *_payment_aggs(paid, amount, train_cut, as_of, "t"), *_payment_aggs(paid, amount, score_cut, as_of, "s")
     )
 
+    # Distinct tariffs per cut-off without distinct aggregates: one row per
+    # (account, tariff) first, then per account.
     history = tables["tariffs_history"].filter(F.col("account_id").isNotNull() & F.col("link_date").isNotNull())
-    changed, tariff = F.unix_seconds("link_date"), F.col("tariff_id")
-    hist = history.groupBy("account_id").agg(*_history_aggs(changed, tariff, train_cut, "t"), *_history_aggs(changed, tariff, score_cut, "s"))
+    changed = F.unix_seconds("link_date")
+    per_tariff = history.groupBy("account_id", "tariff_id").agg(*_history_aggs(changed, train_cut, "t"), *_history_aggs(changed, score_cut, "s"))
+    hist = per_tariff.groupBy("account_id").agg(*_account_history("t"), *_account_history("s"))
 
     accounts = tables["accounts"].select(
         F.col("id").alias("account_id"),
@@ -191,7 +206,9 @@ def propensity_frames(tables: BillingTables, as_of: int, horizon_days: int = 7)
         for name in ("payments_before", "paid_before", "refunds_before", "payments_last_week", "paid_last_week", "paid_since", "positive_since", "tariff_changes", "distinct_tariffs")
         for tag in ("t", "s")
     }
-    base = (
+    # One row per blocked account, saved once: fitting the scaler, fitting
+    # the model and scoring each read it, and none should rescan the payments.
+    base = settle(
         blocked_accounts(tables)
         .join(accounts, "account_id", "inner")
         .join(pay, "account_id", "left")
