@@ -107,10 +107,22 @@ class CycleResult:
     funded: DataFrame
 
 
-def internet_lane(tables: BillingTables, first_payments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Classified internet candidates and the fixed and flexible records."""
+def run_instants(tables: BillingTables, queue: DataFrame, as_of=None) -> DataFrame:
+    """The run instants (column ``as_of``) a queue is decided at.
+
+    A queue without its own ``as_of`` column is decided at the one given
+    instant, a one-row frame built from the parameter; otherwise the distinct
+    instants its rows carry.
+    """
+    if "as_of" in queue.columns:
+        return queue.select("as_of").distinct()
+    return tables.spark.range(1).select(F.lit(epoch_seconds(as_of)).cast("bigint").alias("as_of"))
+
+
+def internet_lane(tables: BillingTables, first_payments: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Classified internet candidates and the fixed and flexible records of the given run instants."""
     classified = classify_internet_candidates(internet_candidates(tables, first_payments))
-    flexible = flexible_periods(tables, first_payments)
+    flexible = flexible_periods(tables, runs)
     records = internet_records(tables, classified, flexible, account_period(tables))
     return classified, records
 
@@ -131,11 +143,17 @@ def funded_accounts(domain_records: DataFrame) -> DataFrame:
     return domain_records.select("as_of", "account_id").distinct()
 
 
-def activation_cycle(tables: BillingTables, as_of=None, queue: DataFrame | None = None) -> CycleResult:
-    """Internet with routing, then domain, then hosting, on one snapshot and balances."""
-    queue = with_run(tables["temp_payments"] if queue is None else queue, as_of)
+def activation_cycle(tables: BillingTables, as_of=None, queue: DataFrame | None = None, runs: DataFrame | None = None) -> CycleResult:
+    """Internet with routing, then domain, then hosting, on one snapshot and balances.
+
+    ``runs`` lists the run instants when the queue carries several (a replay);
+    by default they come from ``as_of`` or the queue.
+    """
+    given = tables["temp_payments"] if queue is None else queue
+    runs = run_instants(tables, given, as_of) if runs is None else runs
+    queue = with_run(given, as_of)
     lanes = LaneSummary.of(tables, queue)
-    classified, internet = internet_lane(tables, lanes.first(internet_routed()))
+    classified, internet = internet_lane(tables, lanes.first(internet_routed()), runs)
     domain_first = lanes.first(domain_routed())
     domain, domain_recs = domain_lane(tables, domain_first)
     funded = funded_accounts(domain_recs)
@@ -157,8 +175,9 @@ def activation_cycle(tables: BillingTables, as_of=None, queue: DataFrame | None
 
 def internet_run(tables: BillingTables, as_of=None) -> tuple[DataFrame, DataFrame]:
     """Route and claim the queue, decide each candidate; classified candidates and records."""
-    queue = with_run(tables["temp_payments"], as_of)
-    return internet_lane(tables, LaneSummary.of(tables, queue).first(internet_routed()))
+    given = tables["temp_payments"]
+    queue = with_run(given, as_of)
+    return internet_lane(tables, LaneSummary.of(tables, queue).first(internet_routed()), run_instants(tables, given, as_of))
 
 
 def domain_run(tables: BillingTables, as_of=None) -> tuple[DataFrame, DataFrame]:

@@ -49,5 +49,6 @@ def replay_daily_runs(
     """Every record of every daily cycle, with ``run_date`` the run's date."""
     runs = daily_runs(first, last)
     queue = assign_runs(tables["temp_payments"], runs[0], runs[-1])
-    records = activation_cycle(tables, queue=queue).records
+    instants = tables.spark.createDataFrame([(r,) for r in runs], "as_of bigint")
+    records = activation_cycle(tables, queue=queue, runs=instants).records
     return records.select(F.to_date(F.timestamp_seconds("as_of")).alias("run_date"), *RECORD_COLUMNS)
