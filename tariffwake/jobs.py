@@ -180,9 +180,8 @@ def activation_cycle(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame
 
 
 def _cycle_records(spark: SparkSession, folder: str, as_of=AS_OF) -> tuple[BillingTables, DataFrame]:
-    """The run's records, computed once and saved, for jobs that read them more than once."""
     t = _tables(spark, folder)
-    return t, settle(cycle.activation_cycle(t, as_of).records)
+    return t, cycle.activation_cycle(t, as_of).records
 
 
 def activation_batch_arrays(spark: SparkSession, folder: str, as_of=AS_OF, batch_span: int | None = None) -> DataFrame:
@@ -192,7 +191,8 @@ def activation_batch_arrays(spark: SparkSession, folder: str, as_of=AS_OF, batch
 
 def export_activation_batches(spark: SparkSession, folder: str, as_of=AS_OF, batch_span: int | None = None) -> DataFrame:
     t, records = _cycle_records(spark, folder, as_of)
-    arrays = batches.batch_arrays(records, batch_span or t.policy.batch_span)
+    # Saved once: the documents and the list of kinds present both read the arrays.
+    arrays = settle(batches.batch_arrays(records, batch_span or t.policy.batch_span))
     return batches.export_documents(spark, arrays)
 
 
