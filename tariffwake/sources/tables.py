@@ -151,9 +151,9 @@ def read_billing_table(spark: SparkSession, folder: str, name: str, validate: bo
     return spark.read.schema(BILLING_SCHEMAS[name]).parquet(path)
 
 
-# Broadcast verdicts of stored tables, keyed by their files (with size and
+# Broadcast answers for stored tables, keyed by their files (with size and
 # modification time where the files are local) and the row limit.
-_SIZE_VERDICTS: dict[tuple, bool] = {}
+_SIZE_ANSWERS: dict[tuple, bool] = {}
 
 
 def _listing_key(df: DataFrame, limit: int) -> tuple | None:
@@ -219,7 +219,7 @@ class BillingTables(Mapping[str, DataFrame]):
         """True when the table has at most ``policy.broadcast_max_rows`` rows.
 
         The catalogue tables are counted together in one job, once per
-        snapshot; a count reads no column data from Parquet.  Verdicts on
+        snapshot; a count reads no column data from Parquet.  Answers for
         stored tables are remembered by file listing, so later snapshots of
         the same files skip the count.
         """
@@ -228,8 +228,8 @@ class BillingTables(Mapping[str, DataFrame]):
             limit = self.policy.broadcast_max_rows
             keys = {n: _listing_key(self[n], limit) for n in names}
             for n, key in keys.items():
-                if key is not None and key in _SIZE_VERDICTS:
-                    self._small[n] = _SIZE_VERDICTS[key]
+                if key is not None and key in _SIZE_ANSWERS:
+                    self._small[n] = _SIZE_ANSWERS[key]
             names = [n for n in names if n not in self._small]
             if names:
                 parts = [self[n].select(F.lit(n).alias("table_name")) for n in names]
@@ -238,7 +238,7 @@ class BillingTables(Mapping[str, DataFrame]):
                 for n in names:
                     self._small[n] = sizes.get(n, 0) <= limit
                     if keys[n] is not None:
-                        _SIZE_VERDICTS[keys[n]] = self._small[n]
+                        _SIZE_ANSWERS[keys[n]] = self._small[n]
         return self._small[name]
 
     def catalogue(self, name: str) -> DataFrame:

@@ -8,8 +8,6 @@ ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-from tests.compare import duckdb_rows, rows_of  # noqa: E402
-
 
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -47,5 +45,3 @@ def sf0001() -> str:
 def odd() -> str:
     return str(data_root() / "odd")
 
-
-__all__ = ["duckdb_rows", "rows_of"]
