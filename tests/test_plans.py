@@ -62,3 +62,26 @@ def test_lane_filters_reach_the_link_scan(spark, sf0001):
     plan = physical_plan(jobs.blocked_links_by_lane(spark, sf0001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "account_tariff_link" in line]
     assert any("PushedFilters: [" in s and "is_deleted" in s and "tariff_id" in s for s in scans), scans
+
+
+def _ancestors(lines: list[str], index: int):
+    """Operators above line ``index`` in an indented plan tree, nearest first."""
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :+-"))
+
+    level = depth(lines[index])
+    for line in reversed(lines[:index]):
+        if depth(line) < level:
+            level = depth(line)
+            yield line.lstrip(" :+-")
+
+
+@pytest.mark.parametrize("name", ["internet_activation_run", "activation_cycle", "replay_daily_runs"])
+def test_payments_are_aggregated_per_account_before_any_join(spark, sf0001, name):
+    """A hot account's payments shrink to one row per map task before they meet links and balances."""
+    lines = physical_plan(getattr(jobs, name)(spark, sf0001)).splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "temp_payments" in line]
+    assert scans
+    for i in scans:
+        first = next(op for op in _ancestors(lines, i) if "Join" in op or "Aggregate" in op)
+        assert "Aggregate" in first, first
