@@ -85,3 +85,14 @@ def test_payments_are_aggregated_per_account_before_any_join(spark, sf0001, name
     for i in scans:
         first = next(op for op in _ancestors(lines, i) if "Join" in op or "Aggregate" in op)
         assert "Aggregate" in first, first
+
+
+def test_shuffle_sizing_grows_with_the_input_within_bounds():
+    from tariffwake.session import scale_conf
+
+    def partitions(size: int) -> int:
+        return int(scale_conf(size)["spark.sql.shuffle.partitions"])
+
+    assert partitions(10**6) == 200
+    assert partitions(10 * 2**40) == 10 * 1024
+    assert partitions(100 * 2**40) == 100_000
