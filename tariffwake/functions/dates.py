@@ -1,24 +1,49 @@
-"""Run-instant expressions: epoch seconds to timestamps, days and day keys."""
+"""Run-instant expressions: epoch seconds to dates, days of month, day keys and log stamps.
+
+Calendar fields are taken in an explicit time zone (the policy's, UTC by
+default) from epoch seconds, so results do not depend on the session time
+zone of whoever runs the job.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAY = 86400
+
 
 def instant(epoch: Column) -> Column:
     return F.timestamp_seconds(epoch)
 
 
-def run_date(epoch: Column) -> Column:
-    """Calendar date of the run instant in the session time zone."""
-    return F.to_date(F.timestamp_seconds(epoch))
+def local_seconds(epoch: Column, tz: str = "UTC") -> Column:
+    """Epoch seconds moved to the wall clock of ``tz`` (unchanged for UTC)."""
+    if tz == "UTC":
+        return epoch
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch), tz))
+
+
+def local_date(epoch: Column, tz: str = "UTC") -> Column:
+    """Calendar date of an instant in ``tz``."""
+    return F.date_from_unix_date(F.floor(local_seconds(epoch, tz) / F.lit(DAY)).cast("int"))
 
 
-def day_of_month(epoch: Column) -> Column:
-    return F.dayofmonth(F.timestamp_seconds(epoch))
+def run_date(epoch: Column, tz: str = "UTC") -> Column:
+    return local_date(epoch, tz)
 
 
-def day_key(epoch: Column, pattern: str = "ddMMyy") -> Column:
+def day_of_month(epoch: Column, tz: str = "UTC") -> Column:
+    return F.dayofmonth(local_date(epoch, tz))
+
+
+def day_key(epoch: Column, pattern: str = "ddMMyy", tz: str = "UTC") -> Column:
     """Day keys used to name daily logs (``ddMMyy``) and batch files (``ddMMyyyy``)."""
-    return F.date_format(F.timestamp_seconds(epoch), pattern)
+    return F.date_format(local_date(epoch, tz), pattern)
+
+
+def local_stamp(epoch: Column, tz: str = "UTC") -> Column:
+    """``dd-MM-yyyy HH:mm:ss`` of an instant in ``tz``."""
+    seconds = F.pmod(local_seconds(epoch, tz), F.lit(DAY))
+    clock = F.format_string("%02d:%02d:%02d", F.floor(seconds / 3600), F.floor(F.pmod(seconds, F.lit(3600)) / 60), F.pmod(seconds, F.lit(60)))
+    return F.concat(F.date_format(local_date(epoch, tz), "dd-MM-yyyy"), F.lit(" "), clock)

@@ -26,6 +26,8 @@ def id_text(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(""))
 
 
-def log_stamp(instant: Column) -> Column:
-    """``dd-MM-yyyy HH:mm:ss`` in the session time zone."""
-    return F.date_format(instant, "dd-MM-yyyy HH:mm:ss")
+def log_stamp(epoch: Column, tz: str = "UTC") -> Column:
+    """``dd-MM-yyyy HH:mm:ss`` of an instant (epoch seconds) in ``tz``."""
+    from tariffwake.functions.dates import local_stamp
+
+    return local_stamp(epoch, tz)

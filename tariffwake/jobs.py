@@ -201,8 +201,8 @@ def import_activation_batches(spark: SparkSession, folder: str, as_of=AS_OF) ->
 
 
 def audit_activation_events(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    _, records = _cycle_records(spark, folder, as_of)
-    return audit.audit_events(records)
+    t, records = _cycle_records(spark, folder, as_of)
+    return audit.audit_events(records, tz=t.policy.timezone)
 
 
 def display_amounts(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -321,7 +321,8 @@ def stranded_payments(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFram
 
 
 def approx_daily_paying_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.approx_daily_paying_accounts(_queue(spark, folder))
+    t = _tables(spark, folder)
+    return quality.approx_daily_paying_accounts(t["temp_payments"], tz=t.policy.timezone)
 
 
 def approx_shortfall_quantiles(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:

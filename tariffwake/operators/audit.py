@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffwake.functions.dates import instant
+from tariffwake.functions.dates import local_date
 from tariffwake.functions.text import display_amount, fixed_two_decimals, id_text, log_stamp
 
 AUDIT_COLUMNS = ("log_date", "kind", "account_id", "tariff_link_id", "user_id", "tariff_id", "discount_period_id", "message", "line")
@@ -30,20 +30,21 @@ def hosting_message(account_id, balance, cost, tariff) -> F.Column:
     )
 
 
-def audit_events(records: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def audit_events(records: DataFrame, keys: tuple[str, ...] = (), tz: str = "UTC") -> DataFrame:
     """One log entry per fixed, flexible or hosting record; the domain lane logs nothing.
 
-    Records carry their run instant in ``as_of``.  No credentials are logged.
+    Records carry their run instant in ``as_of``; the log date and stamp are
+    taken in ``tz``.  No credentials are logged.
     """
     logged = records.filter(F.col("kind").isin("fixed", "flexible", "hosting"))
-    at = instant(F.col("as_of"))
+    at = F.col("as_of")
     message = (
         F.when(F.col("kind") == "hosting", hosting_message(F.col("account_id"), F.col("balance"), F.col("cost"), F.col("tariff_current")))
         .otherwise(internet_message(F.col("kind"), F.col("account_id"), F.col("balance"), F.col("cost"), F.col("tariff_current"), F.col("discount_period_id")))
     )
     return logged.select(
         *keys,
-        F.to_date(at).alias("log_date"),
+        local_date(at, tz).alias("log_date"),
         "kind",
         "account_id",
         "tariff_link_id",
@@ -51,7 +52,7 @@ def audit_events(records: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
         F.col("tariff_current").alias("tariff_id"),
         "discount_period_id",
         message.alias("message"),
-        F.concat(log_stamp(at), F.lit(" "), message).alias("line"),
+        F.concat(log_stamp(at, tz), F.lit(" "), message).alias("line"),
     )
 
 

@@ -53,7 +53,7 @@ def flexible_periods(tables: BillingTables, runs: DataFrame) -> DataFrame:
         .groupBy(anchor.alias("day_of_month"))
         .agg(F.min("id").alias("discount_period_id"))
     )
-    days = runs.select("as_of").distinct().withColumn("day_of_month", day_of_month(F.col("as_of")))
+    days = runs.select("as_of").distinct().withColumn("day_of_month", day_of_month(F.col("as_of"), tables.policy.timezone))
     return days.join(F.broadcast(periods), "day_of_month", "left").select("as_of", "day_of_month", "discount_period_id")
 
 

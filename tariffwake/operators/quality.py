@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tariffwake.functions.dates import local_date
 from tariffwake.policy import KNOWN_STATES
 from tariffwake.sources.tables import BILLING_SCHEMAS, TABLE_KEYS, BillingTables
 
@@ -122,9 +123,9 @@ def stranded_payments(next_queue: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_paying_accounts(queue: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact distinct payments and estimated distinct paying accounts per UTC day."""
-    return queue.groupBy(F.to_date("paid_at").alias("pay_date")).agg(
+def approx_daily_paying_accounts(queue: DataFrame, rsd: float = 0.01, tz: str = "UTC") -> DataFrame:
+    """Exact distinct payments and estimated distinct paying accounts per day in ``tz``."""
+    return queue.groupBy(local_date(F.unix_seconds("paid_at"), tz).alias("pay_date")).agg(
         F.countDistinct("id").alias("payments"),
         F.approx_count_distinct("account_id", rsd).cast("double").alias("paying_accounts_est"),
     )

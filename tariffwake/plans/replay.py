@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tariffwake.operators.candidates import RECORD_COLUMNS
 from tariffwake.plans.cycle import activation_cycle
+from tariffwake.functions.dates import run_date
 from tariffwake.policy import epoch_seconds
 from tariffwake.sources.tables import BillingTables
 
@@ -51,4 +52,4 @@ def replay_daily_runs(
     queue = assign_runs(tables["temp_payments"], runs[0], runs[-1])
     instants = tables.spark.createDataFrame([(r,) for r in runs], "as_of bigint")
     records = activation_cycle(tables, queue=queue, runs=instants).records
-    return records.select(F.to_date(F.timestamp_seconds("as_of")).alias("run_date"), *RECORD_COLUMNS)
+    return records.select(run_date(F.col("as_of"), tables.policy.timezone).alias("run_date"), *RECORD_COLUMNS)

@@ -112,7 +112,7 @@ def write_run(
         return run_id
 
     if lane != "domain":
-        events = audit.audit_events(saved).select(*audit.AUDIT_COLUMNS, tag)
+        events = audit.audit_events(saved, tz=tables.policy.timezone).select(*audit.AUDIT_COLUMNS, tag)
         _write(events, outputs.path("audit_log"), ("log_date", "run_id"))
     if stop_after == "audit":
         return run_id

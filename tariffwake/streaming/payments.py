@@ -103,7 +103,7 @@ def stream_audit_events(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables = load_tables().replace(temp_payments=conform(batch, BILLING_SCHEMAS["temp_payments"], "temp_payments"))
-        events = audit.audit_events(cycle.activation_cycle(tables, epoch).records)
+        events = audit.audit_events(cycle.activation_cycle(tables, epoch).records, tz=tables.policy.timezone)
         events.withColumn("batch", F.lit(_batch_key(batch_id))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "log_date", "batch"
         ).parquet(os.path.join(out_dir, "audit_log"))
