@@ -128,6 +128,7 @@ def internet_records(tables: BillingTables, classified: DataFrame, flexible: Dat
     period of the account's lowest-id live link.
     """
     chosen = classified.filter(F.col("outcome").isin("fixed", "flexible"))
+    # One row per run instant, so broadcasting it is always safe.
     flex = F.broadcast(flexible.select("as_of", F.col("discount_period_id").alias("flexible_period_id")))
     acct = account_periods.select("account_id", F.col("discount_period_id").alias("account_period_id"))
     joined = chosen.join(flex, "as_of", "left").join(acct, "account_id", "left")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tariffwake.sources.tables import BILLING_SCHEMAS, read_billing_table
 
@@ -17,6 +18,11 @@ def write_typed_copies(spark: SparkSession, source: str, target: str, names=tupl
     where the other jobs read them without re-validating.
     """
     frames = {name: read_billing_table(spark, source, name, validate=True) for name in names}
+    return write_tables(frames, target)
+
+
+def write_tables(frames: Mapping[str, DataFrame], target: str) -> dict[str, str]:
+    """Write already typed tables (from Parquet, JDBC or a stream) as ``<target>/<name>.parquet``."""
     written = {}
     for name, df in frames.items():
         path = os.path.join(target, f"{name}.parquet")

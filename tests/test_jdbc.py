@@ -69,3 +69,16 @@ def test_ranged_reads_give_the_same_decisions(spark, derby):
     got = rows_of(cycle.internet_run(tables, 1796083200)[1].select(*RECORD_COLUMNS))
     want = rows_of(cycle.internet_run(parquet, 1796083200)[1].select(*RECORD_COLUMNS))
     assert got == want and len(want) > 0
+
+
+def test_database_tables_copied_to_parquet_decide_the_same(spark, derby, tmp_path):
+    from tariffwake.sources.loading import write_tables
+
+    url, parquet = derby
+    tables = jdbc.load_tables(spark, jdbc.JdbcSource(url, DRIVER))
+    target = str(tmp_path / "copies")
+    write_tables({name: tables[name] for name in BILLING_SCHEMAS}, target)
+    copies = BillingTables.load(spark, target, validate=True)
+    got = rows_of(cycle.internet_run(copies, 1796083200)[1].select(*RECORD_COLUMNS))
+    want = rows_of(cycle.internet_run(parquet, 1796083200)[1].select(*RECORD_COLUMNS))
+    assert got == want
