@@ -49,24 +49,36 @@ def with_run(queue: DataFrame, as_of) -> DataFrame:
 
 @dataclass
 class LaneSummary:
-    """Per run and account: lowest payment id in each state, and lane facts."""
+    """Per run and account: lowest payment id in each state, and lane facts.
+
+    A queue without its own ``as_of`` column is one run at ``as_of``: it is
+    grouped by account alone and the instant added afterwards, so the
+    per-account frames stay partitioned by account and the lane joins and
+    aggregates that follow need no further exchange.
+    """
 
     rows: DataFrame
     flags: DataFrame
+    keys: tuple[str, ...] = ("as_of",)
+    as_of: int | None = None
 
     @classmethod
-    def of(cls, tables: BillingTables, queue: DataFrame) -> LaneSummary:
-        summary = state_summary(queue, keys=("as_of",))
+    def of(cls, tables: BillingTables, queue: DataFrame, as_of=None) -> LaneSummary:
+        keys = ("as_of",) if "as_of" in queue.columns else ()
+        summary = state_summary(queue, keys=keys)
         flags = account_lane_flags(tables["account_tariff_link"], tables.policy)
         rows = summary.join(flags, "account_id", "left").select(
-            "as_of", "account_id", "is_locked", "first_payment_id",
+            *keys, "account_id", "is_locked", "first_payment_id",
             F.coalesce("to_domain", F.lit(False)).alias("to_domain"),
             F.coalesce("to_hosting", F.lit(False)).alias("to_hosting"),
         )
-        return cls(rows, flags)
+        return cls(rows, flags, keys, None if keys else epoch_seconds(as_of))
 
     def first(self, condition: F.Column) -> DataFrame:
-        return self.rows.filter(condition).groupBy("as_of", "account_id").agg(F.min("first_payment_id").alias("first_payment_id"))
+        firsts = self.rows.filter(condition).groupBy(*self.keys, "account_id").agg(F.min("first_payment_id").alias("first_payment_id"))
+        if self.keys:
+            return firsts
+        return firsts.select(F.lit(self.as_of).cast("bigint").alias("as_of"), "account_id", "first_payment_id")
 
 
 def _facts() -> tuple[F.Column, F.Column, F.Column]:
@@ -151,8 +163,7 @@ def activation_cycle(tables: BillingTables, as_of=None, queue: DataFrame | None
     """
     given = tables["temp_payments"] if queue is None else queue
     runs = run_instants(tables, given, as_of) if runs is None else runs
-    queue = with_run(given, as_of)
-    lanes = LaneSummary.of(tables, queue)
+    lanes = LaneSummary.of(tables, given, as_of)
     classified, internet = internet_lane(tables, lanes.first(internet_routed()), runs)
     domain_first = lanes.first(domain_routed())
     domain, domain_recs = domain_lane(tables, domain_first)
@@ -176,8 +187,7 @@ def activation_cycle(tables: BillingTables, as_of=None, queue: DataFrame | None
 def internet_run(tables: BillingTables, as_of=None) -> tuple[DataFrame, DataFrame]:
     """Route and claim the queue, decide each candidate; classified candidates and records."""
     given = tables["temp_payments"]
-    queue = with_run(given, as_of)
-    return internet_lane(tables, LaneSummary.of(tables, queue).first(internet_routed()), run_instants(tables, given, as_of))
+    return internet_lane(tables, LaneSummary.of(tables, given, as_of).first(internet_routed()), run_instants(tables, given, as_of))
 
 
 def domain_run(tables: BillingTables, as_of=None) -> tuple[DataFrame, DataFrame]:
