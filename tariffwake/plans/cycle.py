@@ -40,13 +40,6 @@ from tariffwake.policy import (
 from tariffwake.sources.tables import BillingTables
 
 
-def with_run(queue: DataFrame, as_of) -> DataFrame:
-    """The queue with its run instant as column ``as_of``."""
-    if "as_of" in queue.columns:
-        return queue
-    return queue.withColumn("as_of", F.lit(epoch_seconds(as_of)).cast("bigint"))
-
-
 @dataclass
 class LaneSummary:
     """Per run and account: lowest payment id in each state, and lane facts.
@@ -190,19 +183,21 @@ def internet_run(tables: BillingTables, as_of=None) -> tuple[DataFrame, DataFram
     return internet_lane(tables, LaneSummary.of(tables, given, as_of).first(internet_routed()), run_instants(tables, given, as_of))
 
 
+def _single_run_firsts(queue: DataFrame, condition: F.Column, as_of) -> DataFrame:
+    """Lowest payment id per account among the rows meeting ``condition``, at one run instant.
+
+    Grouped by account alone and the instant added afterwards, so the result
+    stays partitioned by account for the lane's joins.
+    """
+    firsts = queue.filter(condition & F.col("account_id").isNotNull()).groupBy("account_id").agg(F.min("id").alias("first_payment_id"))
+    return firsts.select(F.lit(epoch_seconds(as_of)).cast("bigint").alias("as_of"), "account_id", "first_payment_id")
+
+
 def domain_run(tables: BillingTables, as_of=None) -> tuple[DataFrame, DataFrame]:
     """Domain lane on the queue as given: states 12 and 13."""
-    queue = with_run(tables["temp_payments"], as_of)
-    first = queue.filter(domain_as_given() & F.col("account_id").isNotNull()).groupBy("as_of", "account_id").agg(
-        F.min("id").alias("first_payment_id")
-    )
-    return domain_lane(tables, first)
+    return domain_lane(tables, _single_run_firsts(tables["temp_payments"], domain_as_given(), as_of))
 
 
 def hosting_run(tables: BillingTables, as_of=None) -> tuple[DataFrame, DataFrame]:
     """Hosting lane on the queue as given: states 22 and 23."""
-    queue = with_run(tables["temp_payments"], as_of)
-    first = queue.filter(hosting_as_given() & F.col("account_id").isNotNull()).groupBy("as_of", "account_id").agg(
-        F.min("id").alias("first_payment_id")
-    )
-    return hosting_lane(tables, first)
+    return hosting_lane(tables, _single_run_firsts(tables["temp_payments"], hosting_as_given(), as_of))
