@@ -40,16 +40,16 @@ class Lexicon:
 
     def __init__(self, terms: list[str]):
         self.children: list[dict[str, int]] = [{}]
-        self.ends: list[int] = [0]  # 0 none, 1 exact only, 2 with an edit too, 3 any continuation
+        self.ends: list[set[str]] = [set()]  # "word": a term ends here, "fuzzy": also with an edit, "start": any continuation
         for term in terms:
             node = 0
             for char in term.removesuffix("*"):
                 if char not in self.children[node]:
                     self.children[node][char] = len(self.children)
                     self.children.append({})
-                    self.ends.append(0)
+                    self.ends.append(set())
                 node = self.children[node][char]
-            self.ends[node] = max(self.ends[node], 3 if term.endswith("*") else 2 if len(term) >= FUZZY_LENGTH else 1)
+            self.ends[node] |= {"start"} if term.endswith("*") else {"word", "fuzzy"} if len(term) >= FUZZY_LENGTH else {"word"}
         self.ids: dict[frozenset, int] = {}
         self.states: list[frozenset] = []
         self.steps: list[dict[str, int]] = []
@@ -57,7 +57,7 @@ class Lexicon:
 
     def _state(self, pairs: set[tuple[int, int]]) -> int:
         """-1 when nothing can follow, -2 when a word beginning has been read."""
-        if any(self.ends[node] == 3 and not edits for node, edits in pairs):
+        if any("start" in self.ends[node] and not edits for node, edits in pairs):
             return -2
         key = frozenset(p for p in pairs if p[1] == 0 or (p[0], 0) not in pairs)
         if not key:
@@ -91,8 +91,8 @@ class Lexicon:
             state = self._step(state, char) if at is None else at
             if state < 0:
                 return None if state == -1 else 0
-        found = [edits for node, edits in self.states[state] if self.ends[node] > bool(edits)]
-        found += [1 for node, edits in self.states[state] if not edits for child in self.children[node].values() if self.ends[child] == 2]
+        found = [edits for node, edits in self.states[state] if ("fuzzy" if edits else "word") in self.ends[node]]
+        found += [1 for node, edits in self.states[state] if not edits for child in self.children[node].values() if "fuzzy" in self.ends[child]]
         return min(found, default=None)
 
 
