@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffwake.llm.columns import document_key, let
+from tariffwake.llm.storage import saved
 
 # After a line break, and after the space that follows a sentence.
 LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
@@ -48,16 +49,24 @@ def text_chunks(text: Column) -> Column:
 def repeated_chunks(docs: DataFrame, least_chars: int = 60) -> DataFrame:
     """Chunks to remove: ``key`` of the document and ``places``, the chunks' numbers in it.
 
-    Chunks under ``least_chars`` characters recur by chance and stay.
+    Chunks under ``least_chars`` characters recur by chance and stay. Hashes alone
+    find the candidates; only their text is then moved and compared.
     """
-    rows = docs.select(document_key(F.col("doc_id"), F.col("text")).alias("key"), F.posexplode(text_chunks(F.col("text"))).alias("place", "chunk"))
-    rows = rows.filter(F.length("chunk") >= least_chars).withColumn("hash", F.xxhash64("chunk"))
-    place = F.struct("key", "place")
-    first = rows.select("hash", place.alias("at")).groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    again = first.filter("first != last")
-    found = rows.join(again.select("hash", "first"), "hash")
-    kept = found.filter(place == F.col("first")).select("hash", F.col("chunk").alias("kept")).distinct()
-    copies = found.filter(place != F.col("first")).join(kept, "hash").filter(F.col("chunk") == F.col("kept"))
+    key = document_key(F.col("doc_id"), F.col("text")).alias("key")
+    hashes = F.transform(text_chunks(F.col("text")), lambda c: F.when(F.length(c) >= least_chars, F.xxhash64(c)))
+    spots = docs.select(key, F.posexplode(hashes).alias("place", "hash")).filter("hash is not null")
+    repeated = spots.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
+    wanted = spots.join(repeated, "hash").groupBy("key").agg(F.collect_set(F.struct("hash", "place")).alias("spots"))
+
+    def with_text(chunks: Column) -> Column:
+        return F.transform("spots", lambda s: s.withField("chunk", F.get(chunks, s["place"])))
+
+    texts = docs.select(key, "text").join(wanted, "key").select("key", F.inline(let(text_chunks(F.col("text")), with_text)))
+    texts = saved(texts, "repeated-chunks")
+    at = F.struct("key", "place")
+    texts = texts.join(texts.groupBy("hash").agg(F.min(at).alias("first")), "hash")
+    kept = texts.filter(at == F.col("first")).select("hash", F.col("chunk").alias("kept")).dropDuplicates(["hash"])
+    copies = texts.filter(at != F.col("first")).join(kept, "hash").filter(F.col("chunk") == F.col("kept"))
     return copies.groupBy("key").agg(F.collect_set("place").alias("places"))
 
 
