@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 ORDER = 2
 BACKOFF = 0.4
-BLOCK_CHARS = 32 << 20
-PART_CHARS = 64 << 20
+BLOCK_CHARS = 12 << 20
+PART_CHARS = 32 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
