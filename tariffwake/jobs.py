@@ -143,9 +143,18 @@ def classify_internet_candidates(spark: SparkSession, folder: str, as_of=AS_OF)
     return classified.select(*INTERNET_CANDIDATE_COLUMNS, "outcome")
 
 
-def internet_activation_run(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    _, records = cycle.internet_run(_tables(spark, folder), as_of)
-    return records.select(*RECORD_COLUMNS)
+def _written_run(spark: SparkSession, folder: str, lane: str, as_of, out_dir: str | None) -> DataFrame:
+    """Write every output of a lane's run, to a new shared folder unless one is named, and return its records."""
+    from tariffwake.plans.runs import RunOutputs, write_run
+    from tariffwake.sources.workspace import fresh_dir
+
+    out_dir = out_dir or fresh_dir(spark, f"{lane}-run")
+    run_id = write_run(spark, _tables(spark, folder), out_dir, as_of, lane)
+    return RunOutputs(out_dir).read(spark, "records", run_id).select(*RECORD_COLUMNS)
+
+
+def internet_activation_run(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    return _written_run(spark, folder, "internet", as_of, out_dir)
 
 
 def domain_candidates(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -162,18 +171,20 @@ def hosting_candidates(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFra
     return candidates.select(*LANE_CANDIDATE_COLUMNS)
 
 
-def domain_activation_run(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    _, records = cycle.domain_run(_tables(spark, folder), as_of)
-    return records.select(*RECORD_COLUMNS)
+def domain_activation_run(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    return _written_run(spark, folder, "domain", as_of, out_dir)
 
 
-def hosting_activation_run(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    _, records = cycle.hosting_run(_tables(spark, folder), as_of)
-    return records.select(*RECORD_COLUMNS)
+def hosting_activation_run(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    return _written_run(spark, folder, "hosting", as_of, out_dir)
 
 
-def activation_cycle(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    return cycle.activation_cycle(_tables(spark, folder), as_of).records.select(*RECORD_COLUMNS)
+def activation_cycle(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    return _written_run(spark, folder, "cycle", as_of, out_dir)
+
+
+def overcommitted_accounts(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    return quality.overcommitted_accounts(cycle.activation_cycle(_tables(spark, folder), as_of).records)
 
 
 # Batches, documents and audit ----------------------------------------------
@@ -258,6 +269,16 @@ def activation_change_set(spark: SparkSession, folder: str, as_of=AS_OF) -> Data
     return _change_set(spark, folder, as_of)[1].rows()
 
 
+def provision_relinked_services(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Requests to attach the services of relinked subscribers, with credentials; written to a folder of their own."""
+    from tariffwake.plans.runs import replace_folder
+    from tariffwake.sources.workspace import fresh_dir
+
+    target = fresh_dir(spark, "service-requests")
+    replace_folder(_change_set(spark, folder, as_of)[1].service_requests(), target)
+    return spark.read.parquet(target)
+
+
 def account_service_links(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     t = _tables(spark, folder)
     _, records = cycle.internet_run(t, as_of)
@@ -277,7 +298,8 @@ def merge_link_changes(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFra
 def _applied(spark: SparkSession, folder: str, kind: str, as_of=AS_OF) -> tuple[BillingTables, changes.ChangeSet]:
     """Change requests of the exported documents of one kind, read back and validated."""
     t = _tables(spark, folder)
-    docs = export_activation_batches(spark, folder, as_of).filter(F.col("kind") == kind).select("kind", "batch_id", "xml")
+    arrays = settle(batches.batch_arrays(cycle.internet_run(t, as_of)[1].filter(F.col("kind") == kind), t.policy.batch_span))
+    docs = batches.export_documents(spark, arrays, (kind,)).select("kind", "batch_id", "xml")
     records = settle(batches.import_documents(docs, validate=True).filter(F.col("tariff_link_id").isNotNull()))
     order = F.struct(F.col("batch_id"), F.col("pos"))
     return t, changes.ChangeSet(records, t["service_links"], t["services_data"], t.policy, order=order, broadcast_services=t.is_small("services_data"))

@@ -21,7 +21,7 @@ XML_SCHEMA = "array array<struct<_name:string, dim:array<string>>>"
 
 
 def batch_id(first_payment_id: F.Column, batch_span: int) -> F.Column:
-    return F.floor(first_payment_id / F.lit(batch_span)).cast("bigint")
+    return F.call_function("div", first_payment_id, F.lit(batch_span))
 
 
 def _getter(name: str):
@@ -87,29 +87,35 @@ def _field(parsed: F.Column, field: str) -> F.Column:
     return values
 
 
-def parse_documents(docs: DataFrame) -> DataFrame:
-    """The five arrays of each document (``xml`` column), other columns kept."""
-    parsed = F.from_xml(F.col("xml"), XML_SCHEMA)
-    others = [c for c in docs.columns if c != "xml"]
-    return docs.select(*others, parsed.alias("_doc")).select(*others, *[_field(F.col("_doc"), f).alias(f"{f}_array") for f in DOCUMENT_FIELDS])
+def _has_array(parsed: F.Column, field: str) -> F.Column:
+    return F.exists(parsed["array"], lambda a: a["_name"] == f"{field}_array")
 
 
-def documents_valid(arrays: DataFrame) -> F.Column:
-    sizes = [F.size(F.col(c)) for c in ARRAY_COLUMNS]
-    return F.greatest(*sizes) == F.least(*sizes)
+def document_problem(parsed: F.Column) -> F.Column:
+    """What is wrong with a parsed document, NULL if nothing is."""
+    sizes = [F.size(_field(parsed, f)) for f in DOCUMENT_FIELDS]
+    complete = F.forall(F.array(*[_has_array(parsed, f) for f in DOCUMENT_FIELDS]), lambda found: found)
+    return (
+        F.when(parsed["array"].isNull(), F.lit("is not readable"))
+        .when(~complete, F.lit("lacks an array"))
+        .when(F.greatest(*sizes) != F.least(*sizes), F.lit("has arrays that differ in length"))
+    )
 
 
-def import_documents(docs: DataFrame, validate: bool = False) -> DataFrame:
+def import_documents(docs: DataFrame, validate: bool = True) -> DataFrame:
     """One record per (document, position of a user id); missing dims read as NULL.
 
-    With ``validate`` a document whose five arrays differ in length fails the job.
+    A document that can't be read, lacks one of the five arrays or has arrays of
+    different lengths fails the job with its other columns named, unless
+    ``validate`` is off.
     """
-    arrays = parse_documents(docs)
-    if validate:
-        arrays = arrays.withColumn(
-            "_check", F.when(documents_valid(arrays), F.lit(True)).otherwise(F.raise_error(F.lit("activation document arrays differ in length")))
-        ).filter(F.col("_check")).drop("_check")
     others = [c for c in docs.columns if c != "xml"]
+    parsed = docs.select(*others, F.from_xml(F.col("xml"), XML_SCHEMA).alias("_doc"))
+    if validate:
+        problem = document_problem(F.col("_doc"))
+        message = F.concat(F.lit("activation document "), F.to_json(F.struct(*others)) if others else F.lit(""), F.lit(" "), problem)
+        parsed = parsed.filter(F.when(problem.isNull(), F.lit(True)).otherwise(F.raise_error(message)))
+    arrays = parsed.select(*others, *[_field(F.col("_doc"), f).alias(f"{f}_array") for f in DOCUMENT_FIELDS])
     exploded = arrays.select(*others, *ARRAY_COLUMNS, F.posexplode("user_id_array").alias("pos", "_user"))
     return exploded.select(
         *others,

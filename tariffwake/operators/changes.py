@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tariffwake.operators.queue import live
 from tariffwake.policy import Policy
+from tariffwake.sources.tables import BILLING_SCHEMAS
 
+IP_GROUPS = BILLING_SCHEMAS["service_links"]["ip_groups"].dataType
 RECORD_ORDER = ("first_payment_id", "tariff_link_id", "user_id", "cost")
 CHANGE_COLUMNS = ("step", "op", "account_id", "link_id", "tariff_id", "discount_period_id", "slink_id", "service_id", "pos", "value")
 LINK_FIELDS = ("kind", "user_id", "account_id", "discount_period_id", "tariff_link_id", "tariff_current")
@@ -154,6 +156,37 @@ def carry_quotas(new_services: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
+def service_requests(new_services: DataFrame, relinks: DataFrame, sources: DataFrame) -> DataFrame:
+    """All that is needed to attach each default service: its link's target and period, and the settings it carries.
+
+    The rows hold logins and passwords.  Services that carry nothing have empty arrays.
+    """
+
+    def carried(g: F.Column) -> F.Column:
+        return F.struct(
+            g["ip_address"].alias("ip"),
+            g["iptraffic_allowed_cid"].alias("allowed_cid"),
+            g["dont_use_fw"].alias("is_skip_rfw"),
+            g["iptraffic_login"].alias("login"),
+            g["iptraffic_password"].alias("password"),
+            F.lit(0).cast("bigint").alias("router_id"),
+            F.lit(1).alias("is_skip_radius"),
+        )
+
+    rows = new_services.drop("rank_key").join(relinks.select("replaces_link_id", "tariff_id", "discount_period_id"), "replaces_link_id")
+    rows = rows.join(sources.select("replaces_link_id", "ip_groups", "quota_tclass_ids"), "replaces_link_id", "left")
+    return rows.select(
+        "replaces_link_id",
+        "service_id",
+        "account_id",
+        "tariff_id",
+        "discount_period_id",
+        "cost_coef",
+        F.transform(F.coalesce("ip_groups", F.from_json(F.lit("[]"), IP_GROUPS)), carried).alias("ip_groups"),
+        F.coalesce("quota_tclass_ids", F.array().cast("array<bigint>")).alias("quotas"),
+    )
+
+
 def _change(df: DataFrame, step: int, op: str, **cols: F.Column | None) -> DataFrame:
     out = [F.lit(step).alias("step"), F.lit(op).alias("op"), F.col("account_id").alias("account_id")]
     types = {"link_id": "bigint", "tariff_id": "bigint", "discount_period_id": "bigint", "slink_id": "bigint", "service_id": "bigint", "pos": "int", "value": "bigint"}
@@ -206,6 +239,9 @@ class ChangeSet:
     def rows(self) -> DataFrame:
         return self.fixed_rows().unionByName(self.flexible_rows())
 
+    def service_requests(self) -> DataFrame:
+        return service_requests(self.new_services, self.relinks, self.sources)
+
 
 def merge_router_resets(service_links: DataFrame, resets: DataFrame) -> DataFrame:
     """Next service_links snapshot: reset router_id of the listed IP groups, all else unchanged.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffwake.operators.queue import live
+from tariffwake.operators.queue import join_accounts, live
 from tariffwake.policy import NEW
 from tariffwake.sources.tables import BillingTables
 
@@ -80,11 +80,9 @@ def payment_subscriptions(tables: BillingTables) -> DataFrame:
     accounts = tables["accounts"].select(F.col("id").alias("account_id"))
     links = live(tables["account_tariff_link"]).select(F.col("id").alias("tariff_link_id"), "account_id", "tariff_id", "next_tariff_id")
     users = live(tables["users_accounts"]).select(F.col("uid").alias("user_id"), "account_id")
-    return (
-        payments.join(accounts, "account_id")
-        .join(links, "account_id")
-        .join(users, "account_id")
-        .select("payment_id", "is_locked", "account_id", "tariff_link_id", "tariff_id", "next_tariff_id", "user_id")
+    subscriptions = accounts.join(links, "account_id").join(users, "account_id")
+    return join_accounts(payments, subscriptions, "payment_id").select(
+        "payment_id", "is_locked", "account_id", "tariff_link_id", "tariff_id", "next_tariff_id", "user_id"
     )
 
 

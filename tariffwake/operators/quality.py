@@ -90,7 +90,7 @@ def known_state(state: F.Column) -> F.Column:
 def quarantine_bad_payments(tables: BillingTables) -> DataFrame:
     """Distinct queue rows with a problem: no account, unknown account, unknown state, repeated."""
     queue = tables["temp_payments"]
-    copies = queue.groupBy(*queue.columns).agg(F.count("*").alias("copies"))
+    copies = queue.groupBy("id", "account_id", "is_locked", "paid_at").agg(F.count("*").alias("copies"))
     accounts = tables["accounts"].select(F.col("id").alias("account_id")).withColumn("known", F.lit(True))
     joined = copies.join(accounts, "account_id", "left")
     problems = F.array(
@@ -125,10 +125,11 @@ def stranded_payments(next_queue: DataFrame) -> DataFrame:
 
 def approx_daily_paying_accounts(queue: DataFrame, rsd: float = 0.01, tz: str = "UTC") -> DataFrame:
     """Exact distinct payments and estimated distinct paying accounts per day in ``tz``."""
-    return queue.groupBy(local_date(F.unix_seconds("paid_at"), tz).alias("pay_date")).agg(
-        F.countDistinct("id").alias("payments"),
-        F.approx_count_distinct("account_id", rsd).cast("double").alias("paying_accounts_est"),
-    )
+    days = queue.select(local_date(F.unix_seconds("paid_at"), tz).alias("pay_date"), "id", "account_id")
+    # Apart from each other: with an exact distinct count beside it, Spark would keep one sketch per payment.
+    payments = days.groupBy("pay_date").agg(F.countDistinct("id").alias("payments"))
+    accounts = days.groupBy("pay_date").agg(F.approx_count_distinct("account_id", rsd).cast("double").alias("paying_accounts_est"))
+    return payments.join(accounts, payments["pay_date"].eqNullSafe(accounts["pay_date"])).select(payments["pay_date"], "payments", "paying_accounts_est")
 
 
 def approx_shortfall_quantiles(classified: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -150,3 +151,13 @@ def multi_record_links(records: DataFrame) -> DataFrame:
         F.count("*").alias("records"), F.countDistinct("user_id").alias("users"), F.countDistinct("cost").alias("prices")
     )
     return grouped.filter(F.col("records") >= 2).select("tariff_link_id", "account_id", "records", "users", "prices")
+
+
+def overcommitted_accounts(records: DataFrame) -> DataFrame:
+    """Accounts whose restored links together cost more than the balance that each was tested against."""
+    order = F.struct("first_payment_id", "tariff_link_id", "user_id", "cost", "balance")
+    links = records.groupBy("account_id", "tariff_link_id").agg(F.min(order).alias("first"))
+    total = F.sum("first.cost").cast("decimal(38,10)")
+    accounts = links.groupBy("account_id").agg(F.count("*").alias("links"), F.max("first.balance").alias("balance"), total.alias("total_cost"))
+    excess = (F.col("total_cost") - F.col("balance")).cast("decimal(38,10)").alias("excess")
+    return accounts.select("account_id", "links", F.col("balance").cast("decimal(19,2)").alias("balance"), "total_cost", excess).filter("excess > 0")

@@ -4,8 +4,8 @@ The queue (``temp_payments``) is never updated in place: every operator
 returns the whole next queue, so a run reads one snapshot and writes the
 next.  Per-account facts (does the account owe for a blocked domain or
 hosting tariff, was its domain funded) are aggregated to one row per account
-first and joined once to the payments; a hot account is then one row on the
-account side, and adaptive execution splits its payment partition.
+first and joined once to the payments.  One account can hold a large share of
+all payments, so the join spreads every account's payments over several tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from tariffwake.policy import (
 )
 
 QUEUE_COLUMNS = ("id", "account_id", "is_locked", "amount", "paid_at", "comment")
+ACCOUNT_PARTS = 16
 
 
 def live(df: DataFrame) -> DataFrame:
@@ -50,8 +51,19 @@ def account_lane_flags(links: DataFrame, policy: Policy = Policy()) -> DataFrame
     )
 
 
+def join_accounts(payments: DataFrame, accounts: DataFrame, payment_id: str = "id", how: str = "inner") -> DataFrame:
+    """Join payments with the few rows that each account has in ``accounts``.
+
+    An account's payments, and those without an account, are spread over
+    ``ACCOUNT_PARTS`` tasks by payment id; the account's rows are repeated for each.
+    """
+    part = F.pmod(F.xxhash64(payment_id), F.lit(ACCOUNT_PARTS)).cast("int").alias("_part")
+    parts = F.explode(F.array(*[F.lit(i) for i in range(ACCOUNT_PARTS)])).alias("_part")
+    return payments.select("*", part).join(accounts.select("*", parts), ["account_id", "_part"], how).drop("_part")
+
+
 def _with_account_facts(queue: DataFrame, facts: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    joined = queue.join(facts.select("account_id", *names), "account_id", "left")
+    joined = join_accounts(queue, facts.select("account_id", *names), how="left")
     return joined.select(*queue.columns, *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n in names])
 
 

@@ -1,16 +1,19 @@
 """Run jobs that write every output of a run, the next queue last.
 
-All outputs are tables under one output folder, partitioned by ``run_id``
-and written with dynamic partition overwrite: a rerun of the same run
-replaces exactly its own partitions and leaves other runs alone.  The
-records are written first and read back, which cuts the lineage every later
-output would otherwise recompute, and makes each later step restartable.
+Each output is a table under one folder, and each run owns one folder in it,
+``run_id=<id>``.  A rerun replaces that folder as a whole, even when it has
+nothing to write, so nothing of an earlier attempt stays and other runs are
+left alone.  The records are written first and read back, which cuts the
+lineage every later output would otherwise recompute, and makes each later
+step restartable.
 """
 
 from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from datetime import datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +26,18 @@ from tariffwake.sources.tables import BillingTables
 
 STEPS = ("records", "documents", "audit", "change_set", "next_queue", "run")
 LANE_KINDS = {"cycle": KINDS, "internet": ("fixed", "flexible"), "domain": ("domain",), "hosting": ("hosting",)}
+# Tables whose rows are counted per run, and the names of the counts.
+COUNTED = {"records": "records", "documents": "documents", "audit_log": "audit_events", "change_set": "change_rows", "next_queue": "queue_rows"}
 
 
-def _write(df: DataFrame, path: str, partitions: tuple[str, ...] = ("run_id",)) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+def replace_folder(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the only content of ``path``; no rows still leave a file with the schema."""
+    df.write.mode("overwrite").parquet(path)
 
 
-def _read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
-    return spark.read.parquet(path).filter(F.col("run_id") == run_id)
+def log_day(epoch: int, timezone: str) -> str:
+    """The calendar day of a run instant, which names its partition of the audit log."""
+    return datetime.fromtimestamp(epoch, ZoneInfo(timezone)).date().isoformat()
 
 
 @dataclass
@@ -42,8 +49,11 @@ class RunOutputs:
     def path(self, name: str) -> str:
         return os.path.join(self.folder, name)
 
+    def own(self, name: str, run_id: str) -> str:
+        return os.path.join(self.path(name), f"run_id={run_id}")
+
     def read(self, spark: SparkSession, name: str, run_id: str | None = None) -> DataFrame:
-        df = spark.read.parquet(self.path(name))
+        df = spark.read.parquet(self.path(name)).withColumn("run_id", F.col("run_id").cast("string"))
         return df if run_id is None else df.filter(F.col("run_id") == run_id)
 
 
@@ -85,48 +95,58 @@ def write_run(
 ) -> str:
     """Decide one run and write its records, documents, audit events, change set and next queue.
 
+    Settings that relinked services carry over hold credentials; they go to
+    ``service_requests`` alone, a table to be kept from general readers.
     Returns the run id.  ``stop_after`` ends the job after the named step, as
     an interrupted run would; running again completes it without duplicates.
     """
     epoch = epoch_seconds(as_of)
     run_id = run_id or f"{lane}-{epoch}"
     outputs = RunOutputs(out_dir)
-    tag = F.lit(run_id).alias("run_id")
 
     records = lane_records(tables, lane, epoch)
-    _write(records.select(*RECORD_COLUMNS, "as_of", tag), outputs.path("records"))
+    replace_folder(records.select(*RECORD_COLUMNS, "as_of"), outputs.own("records", run_id))
     if stop_after == "records":
         return run_id
-    saved = _read_run(spark, outputs.path("records"), run_id)
+    saved = spark.read.parquet(outputs.own("records", run_id))
 
     arrays = batches.batch_arrays(saved, tables.policy.batch_span)
     docs = batches.export_documents(spark, arrays, LANE_KINDS[lane])
-    _write(docs.select("kind", "batch_id", "n_records", "xml", tag), outputs.path("documents"))
-    label = F.coalesce(F.col("batch_id").cast("string"), F.lit("empty"))
-    docs_text = docs.select(tag, "kind", label.alias("batch"), "xml")
+    replace_folder(docs.select("kind", "batch_id", "n_records", "xml"), outputs.own("documents", run_id))
     # One text file per kind and batch: the document the billing client reads.
-    docs_text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "kind", "batch").text(
-        outputs.path("documents_xml")
-    )
+    texts = spark.read.parquet(outputs.own("documents", run_id))
+    texts = texts.select("kind", F.coalesce(F.col("batch_id").cast("string"), F.lit("empty")).alias("batch"), "xml")
+    texts.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind", "batch").text(outputs.own("documents_xml", run_id))
     if stop_after == "documents":
         return run_id
 
     if lane != "domain":
-        events = audit.audit_events(saved, tz=tables.policy.timezone).select(*audit.AUDIT_COLUMNS, tag)
-        _write(events, outputs.path("audit_log"), ("log_date", "run_id"))
+        events = audit.audit_events(saved, tz=tables.policy.timezone).select(*audit.AUDIT_COLUMNS).drop("log_date")
+        day = log_day(epoch, tables.policy.timezone)
+        replace_folder(events, os.path.join(outputs.path("audit_log"), f"log_date={day}", f"run_id={run_id}"))
     if stop_after == "audit":
         return run_id
 
     if lane in ("cycle", "internet"):
         cs = changes.ChangeSet(saved, tables["service_links"], tables["services_data"], tables.policy, broadcast_services=tables.is_small("services_data"))
-        _write(cs.rows().select("*", tag), outputs.path("change_set"))
+        replace_folder(cs.rows(), outputs.own("change_set", run_id))
+        replace_folder(cs.service_requests(), outputs.own("service_requests", run_id))
     if stop_after == "change_set":
         return run_id
 
-    _write(next_queue(tables, lane, saved).select("*", tag), outputs.path("next_queue"))
+    replace_folder(next_queue(tables, lane, saved), outputs.own("next_queue", run_id))
     if stop_after == "next_queue":
         return run_id
 
-    info = spark.range(1).select(tag, F.lit(lane).alias("lane"), F.lit(epoch).cast("bigint").alias("as_of"), F.timestamp_seconds(F.lit(epoch)).alias("as_of_ts"))
-    _write(info, outputs.path("runs"))
+    info = spark.range(1).select(F.lit(lane).alias("lane"), F.lit(epoch).cast("bigint").alias("as_of"), F.timestamp_seconds(F.lit(epoch)).alias("as_of_ts"))
+    replace_folder(info, outputs.own("runs", run_id))
     return run_id
+
+
+def outputs_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per finished run of the whole cycle, how many rows of each output are stored."""
+    outputs = RunOutputs(out_dir)
+    runs = outputs.read(spark, "runs").select("run_id", F.col("as_of_ts").alias("as_of"))
+    for name, count in COUNTED.items():
+        runs = runs.join(outputs.read(spark, name).groupBy("run_id").agg(F.count("*").alias(count)), "run_id", "left")
+    return runs.fillna(0, list(COUNTED.values())).select("run_id", "as_of", *COUNTED.values())

@@ -194,7 +194,7 @@ class BillingTables(Mapping[str, DataFrame]):
         self._small: dict[str, bool] = {}
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, policy: Policy | None = None, validate: bool = False) -> BillingTables:
+    def load(cls, spark: SparkSession, folder: str, policy: Policy | None = None, validate: bool = True) -> BillingTables:
         return cls(spark, folder=folder, policy=policy, validate=validate)
 
     def __getitem__(self, name: str) -> DataFrame:

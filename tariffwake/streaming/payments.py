@@ -5,9 +5,8 @@ batch plan per micro-batch through ``foreachBatch``: the lanes need
 aggregations over the micro-batch (lowest payment per account, distinct
 candidates) and joins against tables that are read fresh each time, which a
 single streaming query cannot express.  Exactly-once output comes from the
-checkpoint (a restart skips finished micro-batches) plus outputs keyed by
-the micro-batch id and written with dynamic partition overwrite (a retried
-micro-batch replaces its own output).
+checkpoint (a restart skips finished micro-batches) plus one output folder
+per micro-batch, which a retried micro-batch replaces as a whole.
 """
 
 from __future__ import annotations
@@ -16,11 +15,10 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tariffwake.operators import audit, queue
 from tariffwake.plans import cycle
-from tariffwake.plans.runs import write_run
+from tariffwake.plans.runs import log_day, replace_folder, write_run
 from tariffwake.policy import epoch_seconds
 from tariffwake.sources.tables import BILLING_SCHEMAS, BillingTables, conform
 from tariffwake.sources.workspace import stream_source_path
@@ -82,9 +80,7 @@ def stream_payment_routing(
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables = load_tables()
         routed = queue.claim_payments(queue.route_payments(batch, tables["account_tariff_link"], tables.policy), "internet")
-        routed.withColumn("batch", F.lit(_batch_key(batch_id))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "batch"
-        ).parquet(os.path.join(out_dir, "routed"))
+        replace_folder(routed, os.path.join(out_dir, "routed", f"batch={_batch_key(batch_id)}"))
 
     _drain(payment_stream(spark, source, max_files_per_trigger), handle, checkpoint)
 
@@ -104,15 +100,7 @@ def stream_audit_events(
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables = load_tables().replace(temp_payments=conform(batch, BILLING_SCHEMAS["temp_payments"], "temp_payments"))
         events = audit.audit_events(cycle.activation_cycle(tables, epoch).records, tz=tables.policy.timezone)
-        events.withColumn("batch", F.lit(_batch_key(batch_id))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "log_date", "batch"
-        ).parquet(os.path.join(out_dir, "audit_log"))
+        day = log_day(epoch, tables.policy.timezone)
+        replace_folder(events.drop("log_date"), os.path.join(out_dir, "audit_log", f"log_date={day}", f"batch={_batch_key(batch_id)}"))
 
     _drain(payment_stream(spark, source, max_files_per_trigger), handle, checkpoint)
-
-
-def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
-    path = os.path.join(out_dir, name)
-    if not os.path.exists(path) and "://" not in path:
-        return None
-    return spark.read.parquet(path)
