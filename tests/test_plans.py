@@ -7,6 +7,8 @@ import re
 import pytest
 
 from tariffwake import jobs
+from tariffwake.plans.runs import lane_records
+from tariffwake.sources.tables import BillingTables
 
 # One job per module family, plus the composed runs.
 JOBS = (
@@ -34,13 +36,23 @@ JOBS = (
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "FlatMapCoGroupsInPandas", "PythonMapInArrow")
 
 
+# These return records that they have written; the plan of interest is that of the decision.
+WRITTEN = {"internet_activation_run": "internet", "activation_cycle": "cycle"}
+
+
+def result(spark, folder, name):
+    if name in WRITTEN:
+        return lane_records(BillingTables.load(spark, folder), WRITTEN[name], jobs.AS_OF)
+    return getattr(jobs, name)(spark, folder)
+
+
 def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_plan_has_no_python_cartesian_or_global_window(spark, sf0001, name):
-    plan = physical_plan(getattr(jobs, name)(spark, sf0001))
+    plan = physical_plan(result(spark, sf0001, name))
     for node in PYTHON_NODES:
         assert node not in plan, node
     assert "CartesianProduct" not in plan
@@ -50,7 +62,7 @@ def test_plan_has_no_python_cartesian_or_global_window(spark, sf0001, name):
 
 
 def test_flagship_reads_only_the_payment_columns_it_needs(spark, sf0001):
-    plan = physical_plan(jobs.internet_activation_run(spark, sf0001))
+    plan = physical_plan(result(spark, sf0001, "internet_activation_run"))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "temp_payments" in line]
     assert scans
     for scan in scans:
@@ -79,7 +91,7 @@ def _ancestors(lines: list[str], index: int):
 @pytest.mark.parametrize("name", ["internet_activation_run", "activation_cycle", "replay_daily_runs"])
 def test_payments_are_aggregated_per_account_before_any_join(spark, sf0001, name):
     """A hot account's payments shrink to one row per map task before they meet links and balances."""
-    lines = physical_plan(getattr(jobs, name)(spark, sf0001)).splitlines()
+    lines = physical_plan(result(spark, sf0001, name)).splitlines()
     scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "temp_payments" in line]
     assert scans
     for i in scans:
