@@ -35,7 +35,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out from learning."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", (fold(5) == 0).alias("held_out"))
-    training = labelled(docs.filter(~F.col("held_out")), read_table(spark, folder, "labels"), "toxic").select("text", "label")
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label")).filter("label is not null").filter(fold(5) != 0)
+    # The sample is taken from the labels alone, so that it is small enough to meet the texts where they are.
+    sample = labels.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.TRAINING_ROWS)
+    training = docs.join(F.broadcast(sample), "doc_id").select("text", "label")
     score = toxicity.toxicity_score(toxicity.fit(training), F.col("text"))
     return docs.select("doc_id", "held_out", score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -28,6 +28,7 @@ CONTEXT_WORDS = 8
 EDGES = ".,;:!?\"'()[]{}<>|*#-_…“”„«»‘’"
 OPENING, CLOSING = "\"'“„«‘", "\"'”“»’"
 CACHED_WORDS = 500_000
+TRAINING_ROWS = 60_000
 
 
 class Lexicon:
@@ -190,7 +191,7 @@ def telling_terms(training: DataFrame, max_terms: int) -> list[str]:
     return worth_keeping({r.term: r.toxic for r in rows})
 
 
-def fit(training: DataFrame, max_rows: int = 60_000, max_terms: int = 5_000, ridge: float = 1.0) -> ToxicityModel:
+def fit(training: DataFrame, max_rows: int = TRAINING_ROWS, max_terms: int = 5_000, ridge: float = 1.0) -> ToxicityModel:
     """Learn from ``text`` and ``label`` (0 or 1) of up to about ``max_rows`` rows.
 
     A larger training set is thinned by a hash of the text.  The lexicon keeps the
