@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 FRAME = 1000
 LANES = 200
-BUCKET_BLOCKS = 100
+BUCKET_BLOCKS = 10
 
 
 def shares(weights: list[float], frame: int = FRAME) -> list[int]:
