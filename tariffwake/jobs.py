@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffwake.operators import audit, batches, changes, history, links, periods, pricing, quality, queue
+from tariffwake.operators import audit, batches, changes, confirmations, history, links, periods, pricing, quality, queue
 from tariffwake.operators.candidates import INTERNET_CANDIDATE_COLUMNS, RECORD_COLUMNS
 from tariffwake.plans import cycle
-from tariffwake.policy import DEFAULT_AS_OF, epoch_seconds
+from tariffwake.policy import DEFAULT_AS_OF, KINDS, epoch_seconds
 from tariffwake.sources.tables import BillingTables
 from tariffwake.sources.workspace import settle
 
@@ -27,6 +27,16 @@ def _queue(spark: SparkSession, folder: str) -> DataFrame:
     return _tables(spark, folder)["temp_payments"]
 
 
+def _written(df: DataFrame, label: str) -> DataFrame:
+    """Write a job's result as a table in a new shared folder, and read it back."""
+    from tariffwake.plans.runs import replace_folder
+    from tariffwake.sources.workspace import fresh_dir
+
+    target = fresh_dir(df.sparkSession, label)
+    replace_folder(df, target)
+    return df.sparkSession.read.parquet(target)
+
+
 # Queue transitions ---------------------------------------------------------
 
 
@@ -183,6 +193,10 @@ def activation_cycle(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: str
     return _written_run(spark, folder, "cycle", as_of, out_dir)
 
 
+def overlooked_internet_links(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    return cycle.overlooked_internet_links(_tables(spark, folder), as_of)
+
+
 def overcommitted_accounts(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     return quality.overcommitted_accounts(cycle.activation_cycle(_tables(spark, folder), as_of).records)
 
@@ -200,11 +214,16 @@ def activation_batch_arrays(spark: SparkSession, folder: str, as_of=AS_OF, batch
     return batches.batch_arrays(records, batch_span or t.policy.batch_span)
 
 
-def export_activation_batches(spark: SparkSession, folder: str, as_of=AS_OF, batch_span: int | None = None) -> DataFrame:
+def export_activation_batches(spark: SparkSession, folder: str, as_of=AS_OF, batch_span: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """The documents of a cycle, written as a table and as text files; the same run's documents are replaced."""
+    from tariffwake.plans.runs import RunOutputs, write_documents
+    from tariffwake.sources.workspace import fresh_dir
+
     t, records = _cycle_records(spark, folder, as_of)
-    # Saved once: the documents and the list of kinds present both read the arrays.
-    arrays = settle(batches.batch_arrays(records, batch_span or t.policy.batch_span))
-    return batches.export_documents(spark, arrays)
+    outputs, run_id = RunOutputs(out_dir or fresh_dir(spark, "documents")), f"cycle-{epoch_seconds(as_of)}"
+    # Saved once: the documents and the list of kinds present both read the records.
+    write_documents(spark, settle(records), outputs, run_id, KINDS, batch_span or t.policy.batch_span)
+    return spark.read.parquet(outputs.own("documents", run_id))
 
 
 def import_activation_batches(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -266,17 +285,12 @@ def carry_quotas(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 
 
 def activation_change_set(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    return _change_set(spark, folder, as_of)[1].rows()
+    return _written(_change_set(spark, folder, as_of)[1].rows(), "change-set")
 
 
 def provision_relinked_services(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Requests to attach the services of relinked subscribers, with credentials; written to a folder of their own."""
-    from tariffwake.plans.runs import replace_folder
-    from tariffwake.sources.workspace import fresh_dir
-
-    target = fresh_dir(spark, "service-requests")
-    replace_folder(_change_set(spark, folder, as_of)[1].service_requests(), target)
-    return spark.read.parquet(target)
+    return _written(_change_set(spark, folder, as_of)[1].service_requests(), "service-requests")
 
 
 def account_service_links(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -287,7 +301,7 @@ def account_service_links(spark: SparkSession, folder: str, as_of=AS_OF) -> Data
 
 def merge_router_resets(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     t, cs = _change_set(spark, folder, as_of)
-    return changes.merge_router_resets(t["service_links"], cs.resets)
+    return _written(changes.merge_router_resets(t["service_links"], cs.resets), "service-links")
 
 
 def merge_link_changes(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -295,6 +309,22 @@ def merge_link_changes(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFra
     return changes.merge_link_changes(t["account_tariff_link"], cs.updates, cs.unlinks, cs.relinks)
 
 
+def retry_unapplied_activations(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Requested changes that the billing client did not apply; asks for them again and keeps their payments queued."""
+    from tariffwake.plans.runs import write_retries
+    from tariffwake.sources.workspace import fresh_dir
+
+    return write_retries(spark, _tables(spark, folder), out_dir or fresh_dir(spark, "retries"), as_of)
+
+
+def merge_confirmed_changes(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    from tariffwake.plans.runs import internet_requests
+
+    t, epoch = _tables(spark, folder), epoch_seconds(as_of)
+    merged = confirmations.merge_confirmed_changes(t["account_tariff_link"], internet_requests(t, epoch), t["client_results"], epoch)
+    return _written(merged, "account-tariff-link")
+
+
 def _applied(spark: SparkSession, folder: str, kind: str, as_of=AS_OF) -> tuple[BillingTables, changes.ChangeSet]:
     """Change requests of the exported documents of one kind, read back and validated."""
     t = _tables(spark, folder)
@@ -331,7 +361,7 @@ def load_billing_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quarantine_bad_payments(_tables(spark, folder))
+    return _written(quality.quarantine_bad_payments(_tables(spark, folder)), "quarantined-payments")
 
 
 def payment_queue_backlog(spark: SparkSession, folder: str) -> DataFrame:

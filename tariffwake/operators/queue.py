@@ -99,6 +99,13 @@ def purge_processed(queue: DataFrame, lane: str) -> DataFrame:
     return queue.filter(~F.col("is_locked").eqNullSafe(F.lit(claimed)))
 
 
+def purge_except(queue: DataFrame, lane: str, accounts: DataFrame) -> DataFrame:
+    """Drop the lane's claimed payments, but keep those of ``accounts`` for the next run."""
+    _, claimed = lane_states(lane)
+    flagged = _with_account_facts(queue, accounts.select("account_id").distinct().withColumn("kept", F.lit(True)), ("kept",))
+    return flagged.filter(~F.col("is_locked").eqNullSafe(F.lit(claimed)) | F.col("kept")).select(*queue.columns)
+
+
 def mark_domain_funded(queue: DataFrame, funded_accounts: DataFrame) -> DataFrame:
     """13 → 14 for every payment of an account whose domain is affordable."""
     funded = funded_accounts.select("account_id").distinct().withColumn("funded", F.lit(True))

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tariffwake.functions.money import available_balance
 from tariffwake.operators.candidates import (
     classify_internet_candidates,
     history_lane_candidates,
@@ -25,7 +26,9 @@ from tariffwake.operators.candidates import (
     lane_records,
 )
 from tariffwake.operators.history import latest_domain_tariff, latest_hosting_tariff
-from tariffwake.operators.periods import account_period, flexible_periods
+from tariffwake.operators.links import live_users
+from tariffwake.operators.periods import account_period, flexible_periods, link_periods
+from tariffwake.operators.pricing import reactivation_quotes
 from tariffwake.operators.queue import account_lane_flags, state_summary
 from tariffwake.policy import (
     DOMAIN_CLAIMED,
@@ -201,3 +204,25 @@ def domain_run(tables: BillingTables, as_of=None) -> tuple[DataFrame, DataFrame]
 def hosting_run(tables: BillingTables, as_of=None) -> tuple[DataFrame, DataFrame]:
     """Hosting lane on the queue as given: states 22 and 23."""
     return hosting_lane(tables, _single_run_firsts(tables["temp_payments"], hosting_as_given(), as_of))
+
+
+def overlooked_internet_links(tables: BillingTables, as_of=None) -> DataFrame:
+    """Blocked internet links whose account can pay for the target now but that the run leaves blocked, and why."""
+    cheapest = reactivation_quotes(tables).groupBy("tariff_link_id", "account_id", "next_tariff_id").agg(F.min("cost").alias("cost"))
+    balances = tables["accounts"].select(F.col("id").alias("account_id"), available_balance(F.col("balance"), F.col("credit")).alias("balance"))
+    restored = internet_run(tables, as_of)[1].select("tariff_link_id").distinct()
+    left = cheapest.join(balances, "account_id").filter("cost <= balance").join(restored, "tariff_link_id", "left_anti")
+
+    in_lane = F.bool_or(F.coalesce(internet_routed(), F.lit(False)))
+    payers = LaneSummary.of(tables, tables["temp_payments"], as_of).rows.groupBy("account_id").agg(in_lane.alias("in_lane"))
+    users = live_users(tables).select("account_id").distinct().withColumn("has_user", F.lit(True))
+    periods = link_periods(tables).select("tariff_link_id").distinct().withColumn("has_period", F.lit(True))
+    reason = (
+        F.when(F.col("in_lane").isNull(), F.lit("no_payment"))
+        .when(~F.col("in_lane"), F.lit("not_in_lane"))
+        .when(F.col("has_user").isNull(), F.lit("no_user"))
+        .when(F.col("has_period").isNull(), F.lit("no_period"))
+        .otherwise(F.lit("period_ending"))
+    )
+    facts = left.join(payers, "account_id", "left").join(users, "account_id", "left").join(periods, "tariff_link_id", "left")
+    return facts.select("tariff_link_id", "account_id", "next_tariff_id", "balance", "cost", reason.alias("reason"))

@@ -18,7 +18,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffwake.operators import audit, batches, changes, queue
+from tariffwake.operators import audit, batches, changes, confirmations, queue
 from tariffwake.operators.candidates import RECORD_COLUMNS
 from tariffwake.plans import cycle
 from tariffwake.policy import KINDS, epoch_seconds
@@ -84,6 +84,15 @@ def next_queue(tables: BillingTables, lane: str, records: DataFrame) -> DataFram
     return queue.purge_processed(queue.claim_payments(q, "hosting"), "hosting")
 
 
+def write_documents(spark: SparkSession, records: DataFrame, outputs: RunOutputs, run_id: str, kinds: tuple[str, ...], batch_span: int) -> None:
+    """Write the batch documents of ``records`` as a table, and as one text file per kind and batch for the billing client."""
+    docs = batches.export_documents(spark, batches.batch_arrays(records, batch_span), kinds)
+    replace_folder(docs.select("kind", "batch_id", "n_records", "xml"), outputs.own("documents", run_id))
+    texts = spark.read.parquet(outputs.own("documents", run_id))
+    texts = texts.select("kind", F.coalesce(F.col("batch_id").cast("string"), F.lit("empty")).alias("batch"), "xml")
+    texts.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind", "batch").text(outputs.own("documents_xml", run_id))
+
+
 def write_run(
     spark: SparkSession,
     tables: BillingTables,
@@ -110,13 +119,7 @@ def write_run(
         return run_id
     saved = spark.read.parquet(outputs.own("records", run_id))
 
-    arrays = batches.batch_arrays(saved, tables.policy.batch_span)
-    docs = batches.export_documents(spark, arrays, LANE_KINDS[lane])
-    replace_folder(docs.select("kind", "batch_id", "n_records", "xml"), outputs.own("documents", run_id))
-    # One text file per kind and batch: the document the billing client reads.
-    texts = spark.read.parquet(outputs.own("documents", run_id))
-    texts = texts.select("kind", F.coalesce(F.col("batch_id").cast("string"), F.lit("empty")).alias("batch"), "xml")
-    texts.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind", "batch").text(outputs.own("documents_xml", run_id))
+    write_documents(spark, saved, outputs, run_id, LANE_KINDS[lane], tables.policy.batch_span)
     if stop_after == "documents":
         return run_id
 
@@ -143,6 +146,29 @@ def write_run(
     return run_id
 
 
+def internet_requests(tables: BillingTables, as_of: int) -> DataFrame:
+    """The tariff changes that the internet run at ``as_of`` asks the billing client for."""
+    return confirmations.requested_changes(changes.first_per_link(cycle.internet_run(tables, as_of)[1]))
+
+
+def write_retries(spark: SparkSession, tables: BillingTables, out_dir: str, as_of) -> DataFrame:
+    """Ask again for the changes of a run that the billing client did not apply.
+
+    Writes the open requests, new documents for them, and a next queue that
+    keeps the payments of their accounts.  Returns the requests.
+    """
+    epoch = epoch_seconds(as_of)
+    run_id, outputs = f"retry-{epoch}", RunOutputs(out_dir)
+    claimed = queue.claim_payments(queue.route_payments(tables["temp_payments"], tables["account_tariff_link"], tables.policy), "internet")
+    payments = claimed.filter(F.col("is_locked") == queue.INTERNET_CLAIMED).groupBy("account_id").agg(F.countDistinct("id").alias("payments"))
+    unapplied = confirmations.unapplied_requests(internet_requests(tables, epoch), tables["client_results"], epoch)
+    replace_folder(unapplied.join(payments, "account_id", "left").fillna(0, ["payments"]), outputs.own("retries", run_id))
+    saved = spark.read.parquet(outputs.own("retries", run_id))
+    write_documents(spark, saved.withColumnRenamed("tariff_id", "tariff_current"), outputs, run_id, LANE_KINDS["internet"], tables.policy.batch_span)
+    replace_folder(queue.purge_except(claimed, "internet", saved), outputs.own("next_queue", run_id))
+    return saved.select("kind", "user_id", "account_id", "discount_period_id", "tariff_link_id", "tariff_id", "attempts", "reason", "payments")
+
+
 def outputs_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per finished run of the whole cycle, how many rows of each output are stored."""
     outputs = RunOutputs(out_dir)

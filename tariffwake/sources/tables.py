@@ -61,6 +61,14 @@ BILLING_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Tables that only some jobs read: closed months' bookings, and the billing client's answers to requested changes.
+FURTHER_SCHEMAS: dict[str, T.StructType] = {
+    "account_ledger": _schema(("entry_id", L), ("account_id", L), ("posted_at", T.TimestampType()), ("kind", S), ("amount", MONEY)),
+    "client_results": _schema(
+        ("result_id", L), ("run_at", T.TimestampType()), ("tariff_link_id", L), ("tariff_id", L), ("exit_code", I), ("new_link_id", L), ("finished_at", T.TimestampType())
+    ),
+}
+
 # Key columns of each table; users_accounts is keyed by the mapping itself.
 TABLE_KEYS: dict[str, tuple[str, ...]] = {name: (schema.fieldNames()[0],) for name, schema in BILLING_SCHEMAS.items()}
 TABLE_KEYS["users_accounts"] = ("uid", "account_id")
@@ -143,12 +151,13 @@ def read_billing_table(spark: SparkSession, folder: str, name: str, validate: bo
     schema-inference job for tables already known to conform (such as the
     typed copies the load job writes).
     """
-    if name not in BILLING_SCHEMAS:
+    schema = BILLING_SCHEMAS.get(name) or FURTHER_SCHEMAS.get(name)
+    if schema is None:
         raise KeyError(f"unknown billing table {name!r}")
     path = table_path(folder, name)
     if validate:
-        return conform(spark.read.parquet(path), BILLING_SCHEMAS[name], name)
-    return spark.read.schema(BILLING_SCHEMAS[name]).parquet(path)
+        return conform(spark.read.parquet(path), schema, name)
+    return spark.read.schema(schema).parquet(path)
 
 
 # Broadcast answers for stored tables, keyed by their files (with size and

@@ -22,7 +22,9 @@ JOBS = (
     "last_domain_tariff_by_date",
     "internet_activation_run",
     "activation_cycle",
-    "export_activation_batches",
+    "activation_batch_arrays",
+    "overlooked_internet_links",
+    "merge_confirmed_changes",
     "audit_activation_events",
     "activation_change_set",
     "merge_router_resets",
@@ -51,7 +53,8 @@ def physical_plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_plan_has_no_python_cartesian_or_global_window(spark, sf0001, name):
+def test_plan_has_no_python_cartesian_or_global_window(spark, sf0001, name, monkeypatch):
+    monkeypatch.setattr(jobs, "_written", lambda df, label: df)
     plan = physical_plan(result(spark, sf0001, name))
     for node in PYTHON_NODES:
         assert node not in plan, node
