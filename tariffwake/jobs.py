@@ -230,9 +230,15 @@ def import_activation_batches(spark: SparkSession, folder: str, as_of=AS_OF) ->
     return batches.import_documents(export_activation_batches(spark, folder, as_of).select("kind", "batch_id", "xml"))
 
 
-def audit_activation_events(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+def audit_activation_events(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """The events of a cycle, added to the log under ``out_dir``; the same run's events are replaced."""
+    from tariffwake.plans.runs import RunOutputs, write_audit_log
+    from tariffwake.sources.workspace import fresh_dir
+
     t, records = _cycle_records(spark, folder, as_of)
-    return audit.audit_events(records, tz=t.policy.timezone)
+    outputs, epoch = RunOutputs(out_dir or fresh_dir(spark, "audit")), epoch_seconds(as_of)
+    write_audit_log(records, outputs, f"cycle-{epoch}", epoch, t.policy.timezone)
+    return outputs.read(spark, "audit_log", f"cycle-{epoch}").select(*audit.AUDIT_COLUMNS)
 
 
 def display_amounts(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -306,7 +312,7 @@ def merge_router_resets(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFr
 
 def merge_link_changes(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     t, cs = _change_set(spark, folder, as_of)
-    return changes.merge_link_changes(t["account_tariff_link"], cs.updates, cs.unlinks, cs.relinks)
+    return _written(changes.merge_link_changes(t["account_tariff_link"], cs.updates, cs.unlinks, cs.relinks), "merged-links")
 
 
 def retry_unapplied_activations(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
@@ -350,12 +356,12 @@ def reference_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reference_integrity_report(_tables(spark, folder))
 
 
-def load_billing_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate every billing table, write typed copies, and profile the copies."""
+def load_billing_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Validate every billing table, write typed copies to ``out_dir``, a folder the other jobs can read, and profile them."""
     from tariffwake.sources.loading import write_typed_copies
     from tariffwake.sources.workspace import fresh_dir
 
-    target = fresh_dir(spark, "typed-tables")
+    target = out_dir or fresh_dir(spark, "typed-tables")
     write_typed_copies(spark, folder, target)
     return quality.table_profiles(BillingTables.load(spark, target))
 
@@ -474,3 +480,23 @@ def reactivation_propensity(spark: SparkSession, folder: str, as_of=AS_OF, horiz
     from tariffwake.plans import propensity
 
     return propensity.reactivation_propensity(_tables(spark, folder), as_of, horizon_days)
+
+
+def reminder_priority_report(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """The day's list of blocked accounts to remind; a rerun replaces the list of its day."""
+    import os
+
+    from tariffwake.plans.reminders import reminder_priorities
+    from tariffwake.plans.runs import log_day, replace_folder
+    from tariffwake.sources.workspace import fresh_dir
+
+    t, epoch = _tables(spark, folder), epoch_seconds(as_of)
+    target = os.path.join(out_dir or fresh_dir(spark, "reminders"), f"report_date={log_day(epoch, t.policy.timezone)}")
+    replace_folder(reminder_priorities(t, epoch), target)
+    return spark.read.parquet(target)
+
+
+def reminder_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    from tariffwake.plans import reminders
+
+    return reminders.reminder_backtest(_tables(spark, folder))

@@ -264,33 +264,25 @@ def merge_link_changes(links: DataFrame, updates: DataFrame, unlinks: DataFrame,
     """Next account_tariff_link snapshot with a run's updates, unlinks and relinks.
 
     Updated links take the target as current and next tariff and the
-    record's period; unlinked links are marked deleted; relinks are new live
-    rows whose ``id`` the billing system assigns (NULL here), keyed by
-    ``replaces_link_id``.  ``change`` names what happened to each row.
+    record's period; unlinked links are marked deleted.  The billing system
+    gives a relink its id, so the new link is no row of its own yet: the old
+    one holds its tariff and period as ``relink_tariff_id`` and
+    ``relink_period_id``.  ``change`` names what happened to each row.
     """
     upd = updates.select(F.col("tariff_link_id").alias("id"), F.col("tariff_id").alias("u_tariff"), F.col("discount_period_id").alias("u_period"), F.lit(True).alias("u"))
     unl = unlinks.select(F.col("tariff_link_id").alias("id"), F.lit(True).alias("x"))
-    base = links.join(upd, "id", "left").join(unl, "id", "left")
+    new = relinks.select(F.col("replaces_link_id").alias("id"), F.col("tariff_id").alias("relink_tariff_id"), F.col("discount_period_id").alias("relink_period_id"))
+    base = links.join(upd, "id", "left").join(unl, "id", "left").join(new, "id", "left")
     updated = F.coalesce(F.col("u"), F.lit(False))
     unlinked = F.coalesce(F.col("x"), F.lit(False))
-    current = base.select(
+    return base.select(
         "id",
         "account_id",
         F.when(updated, F.col("u_tariff")).otherwise(F.col("tariff_id")).alias("tariff_id"),
         F.when(updated, F.col("u_tariff")).otherwise(F.col("next_tariff_id")).alias("next_tariff_id"),
         F.when(updated, F.col("u_period")).otherwise(F.col("discount_period_id")).alias("discount_period_id"),
         F.when(unlinked, F.lit(1)).otherwise(F.col("is_deleted")).alias("is_deleted"),
-        F.lit(None).cast("bigint").alias("replaces_link_id"),
+        "relink_tariff_id",
+        "relink_period_id",
         F.when(updated, F.lit("update")).when(unlinked, F.lit("unlink")).alias("change"),
     )
-    inserted = relinks.select(
-        F.lit(None).cast("bigint").alias("id"),
-        "account_id",
-        "tariff_id",
-        F.col("tariff_id").alias("next_tariff_id"),
-        "discount_period_id",
-        F.lit(0).alias("is_deleted"),
-        "replaces_link_id",
-        F.lit("insert").alias("change"),
-    )
-    return current.unionByName(inserted)

@@ -10,9 +10,14 @@ a particular price.
 Balances are a snapshot at the run instant ``as_of`` and payments are
 already credited to them, so the available balance at an earlier instant
 ``c`` is the snapshot less what was paid from ``c`` on.  Training takes the
-cut-off ``as_of - horizon``: features from what happened before it, the
-label from the horizon that follows.  Scoring uses the same features at
-``as_of`` for the horizon ahead, which is what reminders are sent for.
+cut-off ``as_of - horizon`` and the accounts that were blocked then, those
+restored since included: features from what happened before it, the label
+from the horizon that follows.  Scoring uses the same features at ``as_of``
+for the horizon ahead, which is what reminders are sent for.  Both look back
+equally far: ``PAYMENT_DAYS`` for payments, ``HISTORY_DAYS`` for tariffs.
+
+Whether an account was blocked then follows from its tariff history if it
+changed tariffs since, and else from its links of today.
 
 Both cut-offs come out of one pass over each table: the payments are reduced
 to one row per payment, then to one row per account with conditional sums
@@ -42,6 +47,7 @@ from tariffwake.sources.tables import BillingTables
 from tariffwake.sources.workspace import settle
 
 DAY = 86400
+PAYMENT_DAYS, HISTORY_DAYS = 30, 365
 
 # Feature columns, in the order the model sees them.
 FEATURES = (
@@ -113,7 +119,7 @@ def one_per_payment(payments: DataFrame) -> DataFrame:
 
 
 def _payment_aggs(paid: Column, amount: Column, cutoff: int, as_of: int, tag: str) -> list[Column]:
-    before = paid < F.lit(cutoff)
+    before = (paid < F.lit(cutoff)) & (paid >= F.lit(cutoff - PAYMENT_DAYS * DAY))
     since = (paid >= F.lit(cutoff)) & (paid < F.lit(as_of))
     last_week = before & (paid >= F.lit(cutoff - 7 * DAY))
     return [
@@ -131,7 +137,7 @@ def _payment_aggs(paid: Column, amount: Column, cutoff: int, as_of: int, tag: st
 
 def _history_aggs(changed: Column, cutoff: int, tag: str) -> list[Column]:
     """Per (account, tariff): changes before the cut-off and the last of them."""
-    before = changed < F.lit(cutoff)
+    before = (changed < F.lit(cutoff)) & (changed >= F.lit(cutoff - HISTORY_DAYS * DAY))
     return [
         F.count(F.when(before, 1)).alias(f"n_{tag}"),
         F.max(F.when(before, changed)).alias(f"last_{tag}"),
@@ -151,6 +157,18 @@ def _log_days(cutoff: int, last: Column) -> Column:
     return F.coalesce(F.log1p(F.greatest(F.lit(cutoff) - last, F.lit(0)) / F.lit(float(DAY))), F.lit(0.0))
 
 
+def _blocked_then(policy: Policy) -> dict[str, Column]:
+    """Blocked links and lanes at the training cut-off."""
+    last, moved = F.col("last_before.tariff_id"), F.col("moved_since") > 0
+    then = {
+        "blocked_links": last.isin(*policy.blocked_tariffs).cast("bigint"),
+        "internet": last.isin(*policy.internet_blocked),
+        "domain": last == policy.domain_blocked,
+        "hosting": last == policy.hosting_blocked,
+    }
+    return {name: F.when(moved, value).otherwise(F.col(name)) for name, value in then.items()}
+
+
 def _features_at(df: DataFrame, cutoff: int, tag: str) -> list[Column]:
     def c(name: str) -> Column:
         return F.col(f"{name}_{tag}")
@@ -179,7 +197,7 @@ def _features_at(df: DataFrame, cutoff: int, tag: str) -> list[Column]:
 
 
 def propensity_frames(tables: BillingTables, as_of: int, horizon_days: int = 7) -> PropensityFrames:
-    """Per blocked account: labelled features at ``as_of - horizon`` and unlabelled features at ``as_of``."""
+    """Labelled features of the accounts blocked at ``as_of - horizon``, and features of those blocked at ``as_of``."""
     horizon = horizon_days * DAY
     train_cut, score_cut = as_of - horizon, as_of
 
@@ -193,8 +211,18 @@ def propensity_frames(tables: BillingTables, as_of: int, horizon_days: int = 7)
     # (account, tariff) first, then per account.
     history = tables["tariffs_history"].filter(F.col("account_id").isNotNull() & F.col("link_date").isNotNull())
     changed = F.unix_seconds("link_date")
-    per_tariff = history.groupBy("account_id", "tariff_id").agg(*_history_aggs(changed, train_cut, "t"), *_history_aggs(changed, score_cut, "s"))
-    hist = per_tariff.groupBy("account_id").agg(*_account_history("t"), *_account_history("s"))
+    per_tariff = history.groupBy("account_id", "tariff_id").agg(
+        *_history_aggs(changed, train_cut, "t"),
+        *_history_aggs(changed, score_cut, "s"),
+        F.max(F.when(changed < train_cut, F.struct("link_date", "id"))).alias("last"),
+        F.count(F.when((changed >= train_cut) & (changed < as_of), 1)).alias("moved"),
+    )
+    hist = per_tariff.groupBy("account_id").agg(
+        *_account_history("t"),
+        *_account_history("s"),
+        F.max(F.when(F.col("last").isNotNull(), F.struct("last", "tariff_id"))).alias("last_before"),
+        F.sum("moved").alias("moved_since"),
+    )
 
     accounts = tables["accounts"].select(
         F.col("id").alias("account_id"),
@@ -206,25 +234,30 @@ def propensity_frames(tables: BillingTables, as_of: int, horizon_days: int = 7)
         for name in ("payments_before", "paid_before", "refunds_before", "payments_last_week", "paid_last_week", "paid_since", "positive_since", "tariff_changes", "distinct_tariffs")
         for tag in ("t", "s")
     }
-    # One row per blocked account, saved once: fitting the scaler, fitting
+    then = _blocked_then(tables.policy)
+    blocked_now = F.col("blocked_links").isNotNull()
+    # One row per account blocked then or now, saved once: fitting the scaler, fitting
     # the model and scoring each read it, and none should rescan the payments.
     base = settle(
-        blocked_accounts(tables)
-        .join(accounts, "account_id", "inner")
-        .join(pay, "account_id", "left")
+        accounts.join(blocked_accounts(tables), "account_id", "left")
         .join(hist, "account_id", "left")
+        .filter(blocked_now | (then["blocked_links"] > 0))
+        .join(pay, "account_id", "left")
         .fillna(zero_counts)
     )
-    label = ((F.col("positive_since_t") > 0) & (F.col("available_now") >= 0)).cast("double").alias("label")
-    training = base.select("account_id", *_features_at(base, train_cut, "t"), label)
+    # A restored account has paid enough, whatever the restored tariff left of its balance.
+    label = ((F.col("positive_since_t") > 0) & ((F.col("available_now") >= 0) | ~F.col("blocked_now"))).cast("double").alias("label")
+    past = base.withColumn("blocked_now", blocked_now).withColumns(then).filter("blocked_links > 0")
+    training = past.select("account_id", *_features_at(past, train_cut, "t"), label)
+    base = base.filter(blocked_now)
     scoring = base.select("account_id", F.col("available_now").alias("available_balance"), *_features_at(base, score_cut, "s"))
     return PropensityFrames(training, scoring)
 
 
-def propensity_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
+def propensity_pipeline(reg_param: float = 0.01, max_iter: int = 50, features: tuple[str, ...] = FEATURES) -> Pipeline:
     return Pipeline(
         stages=[
-            VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features", handleInvalid="keep"),
+            VectorAssembler(inputCols=list(features), outputCol="raw_features", handleInvalid="keep"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter),
         ]
@@ -263,7 +296,7 @@ def holdout_auc(training: DataFrame, held_out: DataFrame, reg_param: float = 0.0
 
 
 def reactivation_propensity(tables: BillingTables, as_of: int, horizon_days: int = 7) -> DataFrame:
-    """Fit on every blocked account's past horizon, then score every blocked account for the next one."""
+    """Fit on the past horizon of every account blocked at its start, then score every blocked account for the next one."""
     frames = propensity_frames(tables, as_of, horizon_days)
     model = fit(frames.training)
     return score(model, frames.scoring)

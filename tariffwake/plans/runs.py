@@ -93,6 +93,12 @@ def write_documents(spark: SparkSession, records: DataFrame, outputs: RunOutputs
     texts.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind", "batch").text(outputs.own("documents_xml", run_id))
 
 
+def write_audit_log(records: DataFrame, outputs: RunOutputs, run_id: str, epoch: int, timezone: str) -> None:
+    """Write the run's events into the log's partition of its day."""
+    events = audit.audit_events(records, tz=timezone).select(*audit.AUDIT_COLUMNS).drop("log_date")
+    replace_folder(events, os.path.join(outputs.path("audit_log"), f"log_date={log_day(epoch, timezone)}", f"run_id={run_id}"))
+
+
 def write_run(
     spark: SparkSession,
     tables: BillingTables,
@@ -124,9 +130,7 @@ def write_run(
         return run_id
 
     if lane != "domain":
-        events = audit.audit_events(saved, tz=tables.policy.timezone).select(*audit.AUDIT_COLUMNS).drop("log_date")
-        day = log_day(epoch, tables.policy.timezone)
-        replace_folder(events, os.path.join(outputs.path("audit_log"), f"log_date={day}", f"run_id={run_id}"))
+        write_audit_log(saved, outputs, run_id, epoch, tables.policy.timezone)
     if stop_after == "audit":
         return run_id
 

@@ -2,7 +2,8 @@
 
 Each table is read in parallel by ranges of a numeric key
 (``spark.read.jdbc`` with ``column``, ``lowerBound``, ``upperBound`` and
-``numPartitions``); the range bounds come from one ``MIN``/``MAX`` query
+``numPartitions``), by its first key column unless told otherwise; only the
+small catalogue tables come through one connection.  The range bounds come from one ``MIN``/``MAX`` query
 that the database answers.  Column names are lower-cased and the types
 conformed to the declared schemas, so the jobs see the same frames as from
 Parquet.
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffwake.policy import Policy
-from tariffwake.sources.tables import BILLING_SCHEMAS, IP_GROUP, BillingTables, conform
+from tariffwake.sources.tables import BILLING_SCHEMAS, CATALOGUE_TABLES, IP_GROUP, TABLE_KEYS, BillingTables, conform
 
 # Child tables of service_links in the database, and their value columns.
 IP_GROUP_COLUMNS = tuple(IP_GROUP.fieldNames())
@@ -51,6 +52,8 @@ class JdbcSource:
     # Quote for column names in the bounds query: standard SQL double quotes
     # keep the case a column was created with.
     identifier_quote: str = '"'
+    # Ranges of a table without a split of its own.
+    partitions: int = 16
 
     def table(self, name: str) -> str:
         return (self.table_names or {}).get(name, name)
@@ -79,14 +82,17 @@ def read_table(spark: SparkSession, source: JdbcSource, table: str, split: Range
     props = dict(source.properties)
     if split is None:
         return _lower_names(spark.read.jdbc(source.url, table, properties=props))
+    # The database may have created the column in another case.
+    stored = spark.read.jdbc(source.url, table, properties=props).columns
+    column = next((c for c in stored if c.lower() == split.column.lower()), split.column)
     lower, upper = split.lower, split.upper
     if lower is None or upper is None:
-        bounds = key_bounds(spark, source, table, split.column)
+        bounds = key_bounds(spark, source, table, column)
         if bounds is None:
             return _lower_names(spark.read.jdbc(source.url, table, properties=props))
         lower, upper = bounds
     df = spark.read.jdbc(
-        source.url, table, column=split.column, lowerBound=lower, upperBound=upper + 1, numPartitions=split.partitions, properties=props
+        source.url, table, column=column, lowerBound=lower, upperBound=upper + 1, numPartitions=split.partitions, properties=props
     )
     return _lower_names(df)
 
@@ -124,7 +130,8 @@ def load_tables(spark: SparkSession, source: JdbcSource, policy: Policy | None =
     splits = source.splits or {}
 
     def read(name: str, table: str) -> DataFrame:
-        return read_table(spark, source, table, splits.get(name))
+        key = TABLE_KEYS.get(name, ("slink_id",))[0]
+        return read_table(spark, source, table, splits.get(name) or (None if name in CATALOGUE_TABLES else RangeSplit(key, source.partitions)))
 
     frames = {}
     for name, schema in BILLING_SCHEMAS.items():

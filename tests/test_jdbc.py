@@ -37,6 +37,7 @@ def derby(spark, sf0001):
 def test_tables_read_back_with_declared_types(spark, derby):
     url, parquet = derby
     tables = jdbc.load_tables(spark, jdbc.JdbcSource(url, DRIVER))
+    assert tables["temp_payments"].rdd.getNumPartitions() == 16
     for name, schema in BILLING_SCHEMAS.items():
         assert [f.name for f in tables[name].schema] == schema.fieldNames()
         if name != "service_links":

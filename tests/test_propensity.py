@@ -24,7 +24,8 @@ def at(seconds: int) -> datetime:
 def odd_rows():
     # Made-up accounts: 1 blocked internet with a repeated payment and a refund,
     # 2 blocked on domain and hosting with no payments, 3 not blocked, 4 blocked
-    # but its link deleted, 5 blocked with payments lacking a time or amount.
+    # but its link deleted, 5 blocked with payments lacking a time or amount,
+    # 6 restored three days ago.  2 was blocked two days ago.
     return with_rows(
         accounts=[
             (1, D(20), D(5), D("0.2"), D(0)),
@@ -32,6 +33,7 @@ def odd_rows():
             (3, D(10), D(0), D(0), D(0)),
             (4, D(10), D(0), D(0), D(0)),
             (5, D(0), D(0), D(0), D(0)),
+            (6, D(-1), D(0), D(0), D(0)),
         ],
         account_tariff_link=[
             (100, 1, 497, 2001, 1, 0),
@@ -40,6 +42,7 @@ def odd_rows():
             (103, 3, 2001, None, 1, 0),
             (104, 4, 497, 2001, 1, 1),
             (105, 5, 1171, 2001, 1, 0),
+            (106, 6, 2001, None, 1, 0),
         ],
         temp_payments=[
             (1, 1, 0, D(30), at(T - 10 * DAY), None),
@@ -51,12 +54,16 @@ def odd_rows():
             (6, 5, 0, D(12), None, None),
             (7, 5, 0, None, at(T - DAY), None),
             (8, 5, 0, D(-1), at(T - 20 * DAY), None),
+            (9, 6, 0, D(90), at(T - 4 * DAY), None),
+            (10, 1, 0, D(700), at(T - 38 * DAY), "too long ago for both cut-offs"),
         ],
         tariffs_history=[
             (1, 1, 2001, at(T - 40 * DAY)),
             (2, 1, 497, at(T - 8 * DAY)),
             (3, 2, 188, at(T - 30 * DAY)),
-            (4, 2, 188, at(T - 2 * DAY)),
+            (4, 2, 940, at(T - 2 * DAY)),
+            (5, 6, 497, at(T - 20 * DAY)),
+            (6, 6, 2001, at(T - 3 * DAY)),
         ],
     )
 
@@ -87,19 +94,24 @@ def expected_features(rows, as_of: int, horizon_days: int):
 
     out = {}
     horizon = horizon_days * DAY
-    for account, b in blocked.items():
-        if account not in accounts:
-            continue
+    for account in accounts:
         _, balance, credit, vat, _ = accounts[account]
         now = float(balance) + float(credit)
         mine = [v for (a, _), v in payments.items() if a == account]
         hist = [(h[2], int(h[3].replace(tzinfo=timezone.utc).timestamp())) for h in rows["tariffs_history"] if h[1] == account]
         sets = {}
-        for tag, cut in (("t", as_of - horizon), ("s", as_of)):
-            before = [(amt, p) for amt, p in mine if p < cut]
+        now_blocked = then_blocked = blocked.get(account)
+        if any(as_of - horizon <= c < as_of for _, c in hist):
+            last = max(((c, t) for t, c in hist if c < as_of - horizon), default=(0, None))[1]
+            lanes = {"internet": float(last in policy.internet_blocked), "domain": float(last == policy.domain_blocked), "hosting": float(last == policy.hosting_blocked)}
+            then_blocked = {"links": 1, **lanes} if any(lanes.values()) else None
+        for tag, cut, b in (("t", as_of - horizon, then_blocked), ("s", as_of, now_blocked)):
+            if b is None:
+                continue
+            before = [(amt, p) for amt, p in mine if cut - 30 * DAY <= p < cut]
             since = [(amt, p) for amt, p in mine if cut <= p < as_of]
             week = [(amt, p) for amt, p in before if p >= cut - 7 * DAY]
-            hb = [(t, c) for t, c in hist if c < cut]
+            hb = [(t, c) for t, c in hist if cut - 365 * DAY <= c < cut]
             available = now - sum(a for a, _ in since)
             sets[tag] = {
                 "available_at_cutoff": available,
@@ -122,7 +134,7 @@ def expected_features(rows, as_of: int, horizon_days: int):
                 "vat_rate": float(vat) if vat is not None else 0.0,
             }
             if tag == "t":
-                sets[tag]["label"] = float(any(a > 0 for a, _ in since) and now >= 0)
+                sets[tag]["label"] = float(any(a > 0 for a, _ in since) and (now >= 0 or now_blocked is None))
         out[account] = sets
     return out
 
@@ -133,14 +145,15 @@ def test_features_match_a_row_by_row_computation(spark):
     expected = expected_features(rows, T, 7)
     training = {r["account_id"]: r.asDict() for r in frames.training.collect()}
     scoring = {r["account_id"]: r.asDict() for r in frames.scoring.collect()}
-    assert set(training) == set(expected) == {1, 2, 5}
-    assert set(scoring) == set(expected)
+    assert set(training) == {a for a, sets in expected.items() if "t" in sets} == {1, 5, 6}
+    assert set(scoring) == {a for a, sets in expected.items() if "s" in sets} == {1, 2, 5}
     for account, sets in expected.items():
-        for tag, got in (("t", training[account]), ("s", scoring[account])):
-            for name, value in sets[tag].items():
+        for tag, values in sets.items():
+            got = (training if tag == "t" else scoring)[account]
+            for name, value in values.items():
                 assert got[name] == pytest.approx(value), (account, tag, name)
     assert training[1]["label"] == 1.0
-    assert training[2]["label"] == 0.0
+    assert training[6]["label"] == 1.0
     assert training[5]["label"] == 0.0
 
 

@@ -84,9 +84,8 @@ def test_merged_links_apply_exactly_the_change_set(spark, sf001):
     relinks = Counter((r["replaces_link_id"], r["tariff_id"], r["discount_period_id"]) for r in jobs.flexible_relinks(spark, sf001).collect())
     assert updates and unlinks
 
-    kept = [r for r in merged if r["change"] != "insert"]
-    assert Counter(r["id"] for r in kept) == Counter(r["id"] for r in links.values())
-    for r in kept:
+    assert Counter(r["id"] for r in merged) == Counter(r["id"] for r in links.values())
+    for r in merged:
         before = links[r["id"]]
         if r["id"] in updates:
             u = updates[r["id"]]
@@ -98,5 +97,5 @@ def test_merged_links_apply_exactly_the_change_set(spark, sf001):
         else:
             assert r["change"] is None
             assert {k: r[k] for k in before} == before
-    inserted = Counter((r["replaces_link_id"], r["tariff_id"], r["discount_period_id"]) for r in merged if r["change"] == "insert")
+    inserted = Counter((r["id"], r["relink_tariff_id"], r["relink_period_id"]) for r in merged if r["relink_tariff_id"] is not None)
     assert inserted == relinks
