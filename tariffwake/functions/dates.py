@@ -1,4 +1,4 @@
-"""Run-instant expressions: epoch seconds to dates, days of month, day keys and log stamps.
+"""Run-instant expressions: epoch seconds to dates, days of month and log stamps.
 
 Calendar fields are taken in an explicit time zone (the policy's, UTC by
 default) from epoch seconds, so results do not depend on the session time
@@ -37,11 +37,6 @@ def day_of_month(epoch: Column, tz: str = "UTC") -> Column:
     return F.dayofmonth(local_date(epoch, tz))
 
 
-def day_key(epoch: Column, pattern: str = "ddMMyy", tz: str = "UTC") -> Column:
-    """Day keys used to name daily logs (``ddMMyy``) and batch files (``ddMMyyyy``)."""
-    return F.date_format(local_date(epoch, tz), pattern)
-
-
 def local_stamp(epoch: Column, tz: str = "UTC") -> Column:
     """``dd-MM-yyyy HH:mm:ss`` of an instant in ``tz``."""
     seconds = F.pmod(local_seconds(epoch, tz), F.lit(DAY))

@@ -152,20 +152,6 @@ def queue_after_cycle(queue: DataFrame, links: DataFrame, funded_accounts: DataF
     return flagged.filter(kept).select(*[F.coalesce(final, F.col("is_locked")).alias("is_locked") if c == "is_locked" else F.col(c) for c in queue.columns])
 
 
-def lane_first_payments(queue: DataFrame, states: tuple[int, ...], keys: tuple[str, ...] = ()) -> DataFrame:
-    """Per account (and run key), the lowest payment id among the given states.
-
-    Candidates merge all payments of an account, so one row per account is
-    all a lane needs; the partial aggregate absorbs accounts with very many
-    payments before anything is shuffled.
-    """
-    return (
-        queue.filter(F.col("is_locked").isin(*states) & F.col("account_id").isNotNull())
-        .groupBy(*keys, "account_id")
-        .agg(F.min("id").alias("first_payment_id"))
-    )
-
-
 def state_summary(queue: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Lowest payment id per account and state, the input of the cycle's lanes."""
     return (
