@@ -1,11 +1,12 @@
-"""Removes passages of several lines that occur elsewhere in the corpus.
+"""Removes passages that occur elsewhere in the corpus, wherever they begin and end.
 
-A text is cut into lines, and long lines after each sentence. Rolling hashes
-over two lines choose the chunk boundaries: a chunk starts where the hash is
-lower than at both neighbours. Boundaries therefore depend on nearby content
-only, and a passage gets the same chunks wherever it stands. A chunk has two
-lines at least. Of chunks with equal bytes, the one in the document with the
-lowest id, and there the first, stays.
+A text is cut into lines, and these into pieces of a few words. Rolling hashes over
+two pieces choose the chunk boundaries: a chunk starts where the hash is lower than
+at both neighbours. Boundaries therefore depend on nearby content
+only, and a passage gets the same chunks wherever it stands, but for its edges. Of
+chunks with equal bytes, the one in the document with the lowest id, and there the
+first, stays. The others go where they stand in a row of ``LEAST_CHARS`` characters,
+since shorter ones recur by chance.
 
 Null and empty texts stay as they are. Rows equal in id and text count as one
 document and get the same result.
@@ -13,18 +14,22 @@ document and get the same result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffwake.llm.columns import document_key, let
 from tariffwake.llm.storage import saved
 
-# After a line break, and after the space that follows a sentence.
-LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
+# After a line break, and after a space unless a consonant (of the Latin alphabet) stands before it.
+LINE_ENDS = r"(?<=[ \n])(?<![b-df-hj-np-tv-xz] )"
+# A passage of 50 words keeps more than this without the chunks cut by its edges.
+LEAST_CHARS = 100
 
 
-def text_chunks(text: Column) -> Column:
-    """The chunks of a text in order; joined, they give the text again."""
+def chunk_starts(lines: Column) -> Column:
+    """The number of each chunk's first line, and at last the number of lines."""
 
     def starts(hashes: Column) -> Column:
         def first(i: Column) -> Column:
@@ -33,48 +38,76 @@ def text_chunks(text: Column) -> Column:
 
         return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), first)
 
-    def cut(lines: Column) -> Column:
-        own = F.transform(lines, lambda line: F.xxhash64(line))
-        rolling = let(own, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i - 1))))
+    own = F.transform(lines, lambda line: F.xxhash64(line))
+    rolling = let(own, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i - 1))))
+    return F.concat(let(rolling, starts), F.array(F.size(lines)))
+
+
+def with_chunks(text: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """``body`` of a text's lines and chunk starts."""
+    return let(F.split(text, LINE_ENDS), lambda lines: let(chunk_starts(lines), lambda starts: body(lines, starts)))
+
+
+def chunk_text(lines: Column, starts: Column, first: Column, last: Column | None = None) -> Column:
+    """The text of one chunk, or of all from ``first`` to ``last``."""
+    begin, end = F.get(starts, first), F.get(starts, (first if last is None else last) + 1)
+    return F.array_join(F.slice(lines, begin + 1, end - begin), "")
+
+
+def all_chunks(starts: Column) -> Column:
+    return F.sequence(F.lit(0), F.size(starts) - 2)
 
-        def joined(at: Column) -> Column:
-            end = F.size(lines)
-            return F.transform(at, lambda s, k: F.array_join(F.slice(lines, s + 1, F.coalesce(F.get(at, k + 1), end) - s), ""))
 
-        return let(let(rolling, starts), joined)
+def in_passages(chunks: Column, lines: Column, starts: Column, least_chars: int) -> Column:
+    """Those of the numbered ``chunks`` that follow each other for at least ``least_chars`` characters."""
 
-    return let(F.split(text, LINE_ENDS), cut)
+    def rows(at: Column) -> Column:
+        firsts = F.filter(at, lambda chunk, i: ~F.get(at, i - 1).eqNullSafe(chunk - 1))
+        lasts = F.filter(at, lambda chunk, i: ~F.get(at, i + 1).eqNullSafe(chunk + 1))
+        return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
 
+    long = F.filter(let(F.array_sort(chunks), rows), lambda r: F.length(chunk_text(lines, starts, r["first"], r["last"])) >= least_chars)
+    return F.flatten(F.transform(long, lambda r: F.sequence(r["first"], r["last"])))
 
-def repeated_chunks(docs: DataFrame, least_chars: int = 60) -> DataFrame:
-    """Chunks to remove: ``key`` of the document and ``places``, the chunks' numbers in it.
 
-    Chunks under ``least_chars`` characters recur by chance and stay. Hashes alone
-    find the candidates; only their text is then moved and compared.
+def repeated_chunks(docs: DataFrame, least_chars: int) -> DataFrame:
+    """Chunks that an earlier place has too: ``key`` of the document and ``chunks``, their numbers in it.
+
+    Hashes alone find the candidates; only their text is then moved and compared.
     """
-    key = document_key(F.col("doc_id"), F.col("text")).alias("key")
-    hashes = F.transform(text_chunks(F.col("text")), lambda c: F.when(F.length(c) >= least_chars, F.xxhash64(c)))
-    spots = docs.select(key, F.posexplode(hashes).alias("place", "hash")).filter("hash is not null")
+    number = F.xxhash64("doc_id", "text").alias("number")
+    hashes = with_chunks(F.col("text"), lambda lines, starts: F.transform(all_chunks(starts), lambda i: F.xxhash64(chunk_text(lines, starts, i))))
+    # Spark would work the array out a second time to leave out empty ones, were this not an outer explode.
+    spots = docs.select(number, F.posexplode_outer(hashes).alias("chunk", "hash")).filter("hash is not null")
     repeated = spots.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    wanted = spots.join(repeated, "hash").groupBy("key").agg(F.collect_set(F.struct("hash", "place")).alias("spots"))
+    wanted = spots.join(repeated, "hash").groupBy("number").agg(F.collect_set("chunk").alias("chunks"))
 
-    def with_text(chunks: Column) -> Column:
-        return F.transform("spots", lambda s: s.withField("chunk", F.get(chunks, s["place"])))
+    def texts(lines: Column, starts: Column) -> Column:
+        one = lambda i: F.struct(i.alias("chunk"), chunk_text(lines, starts, i).alias("text"))
+        return F.transform(in_passages(F.col("chunks"), lines, starts, least_chars), one)
 
-    texts = docs.select(key, "text").join(wanted, "key").select("key", F.inline(let(text_chunks(F.col("text")), with_text)))
-    texts = saved(texts, "repeated-chunks")
-    at = F.struct("key", "place")
-    texts = texts.join(texts.groupBy("hash").agg(F.min(at).alias("first")), "hash")
-    kept = texts.filter(at == F.col("first")).select("hash", F.col("chunk").alias("kept")).dropDuplicates(["hash"])
-    copies = texts.filter(at != F.col("first")).join(kept, "hash").filter(F.col("chunk") == F.col("kept"))
-    return copies.groupBy("key").agg(F.collect_set("place").alias("places"))
+    key = document_key(F.col("doc_id"), F.col("text")).alias("key")
+    rows = docs.select(number, key, "text").join(wanted, "number").select("key", F.inline_outer(with_chunks(F.col("text"), texts)))
+    rows = saved(rows.filter("chunk is not null").withColumn("hash", F.xxhash64("text")), "repeated-chunks")
+    at = F.struct("key", "chunk")
+    first = rows.groupBy("hash").agg(F.min(F.struct(at.alias("at"), "text")).alias("first"))
+    copies = rows.join(first, "hash").filter((at != F.col("first.at")) & (F.col("text") == F.col("first.text")))
+    return copies.groupBy("key").agg(F.collect_set("chunk").alias("chunks"))
 
 
-def remove_repeats(docs: DataFrame, least_chars: int = 60) -> DataFrame:
-    """``docs`` with repeated chunks cut out of ``text``, and ``removed_chunks``, their number."""
+def remove_repeats(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``, and ``removed_chunks``, the number of chunks in them."""
     rows = docs.select(F.struct("*").alias("row"), document_key(F.col("doc_id"), F.col("text")).alias("key"))
     rows = rows.join(repeated_chunks(docs, least_chars), "key", "left")
-    left = F.filter(text_chunks(F.col("row.text")), lambda _, i: ~F.array_contains("places", i))
-    text = F.when(F.col("places").isNull(), F.col("row.text")).otherwise(F.array_join(left, ""))
-    others = [F.col("row")[c].alias(c) if c != "text" else text.alias("text") for c in docs.columns if c != "removed_chunks"]
-    return rows.select(*others, F.coalesce(F.size("places"), F.lit(0)).alias("removed_chunks"))
+
+    def rest(lines: Column, starts: Column) -> Column:
+        def without(gone: Column) -> Column:
+            left = F.transform(F.array_except(all_chunks(starts), gone), lambda i: chunk_text(lines, starts, i))
+            return F.struct(F.array_join(left, "").alias("text"), F.size(gone).alias("removed"))
+
+        return let(in_passages(F.col("chunks"), lines, starts, least_chars), without)
+
+    whole = F.struct(F.col("row.text").alias("text"), F.lit(0).alias("removed"))
+    rows = rows.select("row", F.when(F.col("chunks").isNull(), whole).otherwise(with_chunks(F.col("row.text"), rest)).alias("cut"))
+    others = [F.col("row")[c].alias(c) if c != "text" else F.col("cut.text") for c in docs.columns if c != "removed_chunks"]
+    return rows.select(*others, F.col("cut.removed").alias("removed_chunks"))
