@@ -1,9 +1,9 @@
 """Removes passages that occur elsewhere in the corpus, wherever they begin and end.
 
-A text is cut into lines, and these into pieces of a few words. Rolling hashes over
-two pieces choose the chunk boundaries: a chunk starts where the hash is lower than
-at both neighbours. Boundaries therefore depend on nearby content
-only, and a passage gets the same chunks wherever it stands, but for its edges. Of
+A text is cut into its words. Rolling hashes over two words choose the chunk
+boundaries: a chunk starts where the hash is lower than at the two places before and
+after it, five words apart on average. Boundaries depend on nearby content only,
+and a passage gets the same chunks wherever it stands, but for its edges. Of
 chunks with equal bytes, the one in the document with the lowest id, and there the
 first, stays. The others go where they stand in a row of ``LEAST_CHARS`` characters,
 since shorter ones recur by chance.
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from tariffwake.llm.columns import document_key, let
 from tariffwake.llm.storage import saved
 
-# After a line break, and after a space unless a consonant (of the Latin alphabet) stands before it.
-LINE_ENDS = r"(?<=[ \n])(?<![b-df-hj-np-tv-xz] )"
+# The smallest lines are words, as a passage may stand within one line of text.
+LINE_ENDS = r"(?<=[ \n])"
 # A passage of 50 words keeps more than this without the chunks cut by its edges.
 LEAST_CHARS = 100
 
@@ -34,7 +34,8 @@ def chunk_starts(lines: Column) -> Column:
     def starts(hashes: Column) -> Column:
         def first(i: Column) -> Column:
             here = F.get(hashes, i)
-            return (i == 0) | ((here < F.get(hashes, i - 1)) & (here <= F.get(hashes, i + 1)))
+            before = (here < F.get(hashes, i - 1)) & (here < F.get(hashes, i - 2))
+            return (i == 0) | (before & (here <= F.get(hashes, i + 1)) & (here <= F.get(hashes, i + 2)))
 
         return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), first)
 

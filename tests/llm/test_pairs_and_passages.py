@@ -38,6 +38,18 @@ def test_a_repeated_passage_stays_only_in_the_lowest_document(spark):
         assert sum(line in got[i].text for line in passage) <= 6
 
 
+def test_a_passage_within_one_line_is_cut_from_all_but_the_first(spark):
+    rng = random.Random(2)
+    passage = " ".join(words(rng, 60))
+    own = {i: (words(rng, 40), words(rng, 40)) for i in range(1, 21)}
+    texts = [(i, " ".join([*a, passage, *b])) for i, (a, b) in own.items()]
+    got = {r.doc_id: r.text.split() for r in remove_repeats(documents(spark, texts)).collect()}
+    assert " ".join(got[1]) == texts[0][1]
+    for i in range(2, 21):
+        assert set(own[i][0] + own[i][1]) <= set(got[i])
+        assert len(set(got[i]) & set(passage.split())) <= 30
+
+
 def test_repeated_rows_and_single_lines_are_left(spark):
     line = "One and the same long line of text that stands in every single document here"
     texts = [(7, f"{line}\nbut then it goes on"), (7, f"{line}\nbut then it goes on"), (8, f"{line}\nand elsewhere not at all")]
