@@ -1,14 +1,18 @@
 """Finds documents that contain benchmark questions, also with other numbers, names or units.
 
 Texts become templates: numbers, names and units turn into typed placeholders.
-Windows of template words are hashed and joined with those of the benchmark. A
-question is found when enough of its windows occur in a document and its slots
-are filled consistently: within one occurrence, one value of the question
-stands for one value of the document.
+Windows of template words are hashed and joined with those of the benchmark;
+windows of mostly placeholders are hashed by their own words. Where a window is
+found, the whole question is laid beside the document. A window of it counts
+when each word is the same or fills a slot of the same type, and a question is
+found when enough of its windows count.
+
+Slots must be filled consistently: within one occurrence, one value of the
+question stands for one value of the document.
 
 Null and empty texts contain nothing. A question shorter than a window is one
-window of its own length and is found only as a whole text. Equal questions are
-reported each; rows equal in id and text are one document.
+window of its own length and is found only as a whole text. Equal questions are reported each; rows equal in id
+and text are one document.
 """
 
 from __future__ import annotations
@@ -25,66 +29,110 @@ UNITS = (
     "mm|cm|m|km|inch|inches|foot|feet|yards?|miles?|mg|g|kg|grams?|pounds?|ounces?|tons?|ml|l|lit(?:re|er)s?|gallons?|"
     "seconds?|minutes?|hours?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent"
 )
+AROUND_LETTERS = r"(?<=[\p{L}>])[\p{Punct}&&[^<>]]+|[\p{Punct}&&[^<>]]+(?=[\p{L}<])"
 # Each step keeps the number of words, so that templates and texts can be laid side by side.
 TEMPLATE_STEPS = (
     (r"(?<=[\p{L}\d,] )\p{Lu}\p{Ll}+", "<name>"),
     (r"[+-]?[$€£]?\d(?:[\d.,:/]*\d)?%?", "<number>"),
     (rf"(?<=<number> )(?:{UNITS})\b", "<unit>"),
-    (r"(?<=[\p{L}>])[\p{Punct}&&[^<>]]+|[\p{Punct}&&[^<>]]+(?=[\p{L}<])", ""),
+    (AROUND_LETTERS, ""),
 )
+WORD_STEPS = ((AROUND_LETTERS, ""),)
 
 
-def words_of(text: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " ")
-
-
-def template(text: Column) -> Column:
-    """The words of a text, in lower case and without outer punctuation, or the placeholders of their types."""
+def words_of(text: Column, steps: tuple[tuple[str, str], ...]) -> Column:
+    """The words of a text in lower case, after the replacements of ``steps``."""
     text = F.trim(F.regexp_replace(text, r"\s+", " "))
-    for pattern, placeholder in TEMPLATE_STEPS:
-        text = F.regexp_replace(text, pattern, placeholder)
+    for pattern, replacement in steps:
+        text = F.regexp_replace(text, pattern, replacement)
     return F.split(F.lower(text), " ")
 
 
-def window_hashes(text: Column) -> Column:
-    """One hash per window of template words."""
+def with_words(rows: DataFrame) -> DataFrame:
+    """Rows that have a text, with its ``words`` and its ``template``, in which placeholders stand for values."""
+    return rows.filter(F.col("text").rlike(r"\S")).select("*", words_of(F.col("text"), WORD_STEPS).alias("words"), words_of(F.col("text"), TEMPLATE_STEPS).alias("template"))
+
+
+def is_slot(word: Column) -> Column:
+    return word.startswith("<name>") | word.startswith("<number>") | word.startswith("<unit>")
+
+
+def window_hashes(words: Column, template: Column, length: int) -> Column:
+    """One hash per window of ``length`` words; null for a text that has fewer."""
+    most = length // 2
+    places = F.sequence(F.lit(0), F.size(template) - length)
+    # What stands before a text decides whether its first word looks like a name or unit, so a window begins with the word itself.
+    first = F.zip_with(template, words, lambda t, w: F.when(t.startswith("<name>") | t.startswith("<unit>"), w).otherwise(t))
+
+    def window(begin: Column, rest: Column, i: Column) -> list[Column]:
+        return [F.get(begin, i), *(F.get(rest, i + k) for k in range(1, length))]
+
+    def by_template(begin: Column) -> Column:
+        own = F.struct(*(F.transform(c, lambda w: F.xxhash64(w)).alias(n) for n, c in (("begin", begin), ("rest", template))))
+        return let(own, lambda o: F.transform(places, lambda i: F.xxhash64(*window(o["begin"], o["rest"], i))))
+
+    def by_either(begin: Column) -> Column:
+        def hashed(i: Column) -> Column:
+            own = window(begin, template, i)
+            slots = sum((is_slot(w).cast("int") for w in own), F.lit(0))
+            return F.when(slots > most, F.xxhash64(*window(words, words, i))).otherwise(F.xxhash64(*(F.xxhash64(w) for w in own)))
+
+        return F.transform(places, hashed)
+
+    slot_places = F.filter(F.transform(template, lambda w, i: F.when(is_slot(w), i)), lambda i: i.isNotNull())
+    near = lambda p: F.zip_with(p, F.slice(p, most + 1, F.size(p)), lambda a, b: b - a < length)
+    crowded = let(slot_places, lambda p: F.exists(near(p), lambda x: x))
+    return F.when(F.size(template) >= length, let(first, lambda begin: F.when(crowded, by_either(begin)).otherwise(by_template(begin))))
+
+
+def windows(rows: DataFrame, lengths: list[int]) -> DataFrame:
+    """``rows`` once per window: its ``length``, ``place`` and ``hash``."""
+    # Outer forms, since the others add a filter that works out all hashes a second time.
+    sizes = let(F.struct("words", "template"), lambda t: F.array(*(F.struct(F.lit(n).alias("length"), window_hashes(t["words"], t["template"], n).alias("hashes")) for n in lengths)))
+    each = rows.select("*", sizes.alias("sizes")).select(*rows.columns, F.explode_outer("sizes").alias("size"))
+    return each.select(*rows.columns, F.col("size.length").alias("length"), F.posexplode_outer("size.hashes").alias("place", "hash"))
+
+
+def counted_places(pairs: Column, length: Column) -> Column:
+    """Places of the windows that count in one occurrence, and whether their slots have other values."""
 
-    def hashed(words: Column) -> Column:
-        places = F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW, F.lit(0)))
-        own = F.transform(words, lambda word: F.xxhash64(word))
-        return let(own, lambda h: F.transform(places, lambda i: F.xxhash64(*(F.get(h, i + k) for k in range(WINDOW)))))
+    def window(i: Column) -> Column:
+        return F.slice(pairs, i + 1, length)
 
-    return let(template(text), hashed)
+    def filled(places: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(places, lambda i: F.filter(window(i), lambda p: p["slot"]))))
 
+    def consistent(places: Column) -> Column:
+        sides = lambda ps: [F.size(F.array_distinct(ps[side])) for side in ("old", "new")]
+        one_to_one = let(F.transform(filled(places), lambda p: F.struct(p["old"].alias("old"), p["new"].alias("new"))), lambda ps: (sides(ps)[0] == F.size(ps)) & (sides(ps)[1] == F.size(ps)))
+        return F.when(one_to_one, places).otherwise(F.slice(places, 1, 0))
 
-def question_windows(benchmark: DataFrame) -> DataFrame:
-    """Windows of each question with their slots: place in the window and value."""
-    rows = benchmark.filter("trim(text) != ''").select("item_id", "text", template(F.col("text")).alias("template"))
-    rows = rows.select("*", F.posexplode(window_hashes(F.col("text"))).alias("item_place", "hash"))
-    part = F.slice(F.arrays_zip(words_of(F.col("text")).alias("value"), F.col("template").alias("type")), F.col("item_place") + 1, WINDOW)
-    slots = F.filter(
-        F.transform(part, lambda w, i: F.struct(i.alias("place"), w["value"].alias("value"), w["type"].alias("type"))),
-        lambda s: s["type"].startswith("<"),
-    )
-    rows = rows.select("item_id", "item_place", "hash", slots.alias("slots"), F.greatest(F.size("template") - WINDOW + 1, F.lit(1)).alias("item_windows"))
-    return rows.filter(F.size("slots") <= WINDOW // 2)  # windows of mostly placeholders tell nothing
+    fitting = F.filter(F.sequence(F.lit(0), F.size(pairs) - length), lambda i: F.forall(window(i), lambda p: p["fits"]))
+    result = lambda places: F.struct(places.alias("places"), F.exists(filled(places), lambda p: p["old"] != p["new"]).alias("reworded"))
+    return let(let(fitting, consistent), result)
 
 
 def contained_questions(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5) -> DataFrame:
     """Per document and question it contains: ``key``, ``item_id``, ``share`` of windows found, ``reworded`` slots or not."""
-    questions = question_windows(benchmark)
-    if questions.count() <= BROADCAST_WINDOWS:
-        questions = F.broadcast(questions)
-    rows = docs.filter("trim(text) != ''").select("doc_id", "text")
-    found = rows.select("*", F.posexplode(window_hashes(F.col("text"))).alias("place", "hash")).join(questions, "hash")
-    value = let(words_of(F.col("text")), lambda words: F.transform("slots", lambda s: F.struct(s["value"].alias("old"), F.get(words, F.col("place") + s["place"]).alias("new"))))
-    pairs = F.when(F.size("slots") > 0, value).otherwise(F.array().cast("array<struct<old: string, new: string>>"))
-    found = found.select(document_key(F.col("doc_id"), F.col("text")).alias("key"), "item_id", "item_windows", "item_place", (F.col("place") - F.col("item_place")).alias("offset"), pairs.alias("pairs"))
-    once = found.groupBy("key", "item_id", "item_windows", "offset").agg(
-        F.count_distinct("item_place").alias("windows"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")
-    )
-    olds, news = (F.size(F.array_distinct(F.col("pairs")[side])) for side in ("old", "new"))
-    once = once.filter((F.size("pairs") == olds) & (F.size("pairs") == news))
-    share = F.least(F.sum("windows") / F.first("item_windows"), F.lit(1.0))
-    reworded = F.max(F.exists("pairs", lambda p: p["old"] != p["new"]))
-    return once.groupBy("key", "item_id").agg(share.alias("share"), reworded.alias("reworded")).filter(F.col("share") >= least_share)
+    length = F.least(F.size("template"), F.lit(WINDOW))
+    questions = with_words(benchmark.select("item_id", "text")).withColumn("question", F.xxhash64("text")).drop("text").dropDuplicates(["item_id", "question"])
+    lengths = sorted(r[0] for r in questions.select(length).distinct().collect()) or [WINDOW]
+    wanted = windows(questions.drop("item_id").dropDuplicates(["question"]), lengths).filter(F.col("length") == length)
+    wanted = wanted.select("question", F.size("template").alias("n_words"), F.col("place").alias("item_place"), "hash")
+    if wanted.count() <= BROADCAST_WINDOWS:
+        wanted, questions = F.broadcast(wanted), F.broadcast(questions)
+
+    found = windows(with_words(docs.select("doc_id", "text")), lengths).filter(F.col("length") == length).join(wanted, "hash").withColumn("offset", F.col("place") - F.col("item_place"))
+    beside = F.transform(F.sequence(F.lit(0), F.col("n_words") - 1), lambda i: F.struct(*(F.get(c, F.col("offset") + i).alias(c) for c in ("words", "template"))))
+    found = found.select(document_key(F.col("doc_id"), F.col("text")).alias("key"), "question", "offset", beside.alias("beside"))
+    once = found.groupBy("key", "question", "offset").agg(F.first("beside").alias("beside")).join(questions, "question")
+
+    def pair(old: Column, new: Column) -> Column:
+        alike = old["template"].eqNullSafe(new["template"])
+        fits = alike | old["words"].eqNullSafe(new["words"])
+        return F.struct(old["words"].alias("old"), new["words"].alias("new"), fits.alias("fits"), (alike & is_slot(old["template"])).alias("slot"))
+
+    pairs = F.zip_with(F.arrays_zip("words", "template"), "beside", pair)
+    once = once.select("key", "item_id", "question", (F.size("template") - length + 1).alias("item_windows"), let(pairs, lambda p: counted_places(p, length)).alias("found"))
+    share = F.least(F.sum(F.size("found.places")) / F.first("item_windows"), F.lit(1.0))
+    return once.groupBy("key", "item_id", "question").agg(share.alias("share"), F.max("found.reworded").alias("reworded")).drop("question").filter(F.col("share") >= least_share)

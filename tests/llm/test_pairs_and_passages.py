@@ -73,6 +73,22 @@ def test_questions_are_found_as_they_are_and_with_other_values(spark):
     assert sorted((r.key.doc_id, r.item_id, r.reworded) for r in found) == [(1, 1, False), (2, 2, True)]
 
 
+def leaks(spark, questions, texts):
+    """Share and rewording per document and question; both are numbered from 0."""
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    found = contained_questions(documents(spark, list(enumerate(texts))), benchmark).collect()
+    return {(r.key.doc_id, r.item_id): (r.share, r.reworded) for r in found}
+
+
+def test_questions_full_of_numbers_are_found(spark):
+    # Made-up questions; the second has no window with more words than numbers.
+    median = "What is the median of 3, 7, 9, 12, 15, 18, 21, 24 and 30?"
+    row = "3, 7, 9, 12, 15, 18, 21, 24, 30, 31?"
+    other = "What is the median of 4, 8, 10, 13, 16, 19, 22, 25 and 31?"
+    texts = [f"A quiz\n{median} Think.", f"Go on: {row} Think.", f"A quiz. {other}", "Go on: 4, 8, 10, 13, 16, 19, 22, 25, 31, 32? Think."]
+    assert leaks(spark, [median, row], texts) == {(0, 0): (1.0, False), (1, 1): (1.0, False), (2, 0): (1.0, True)}
+
+
 def shingle_set(text):
     w = (text or "").split()
     n = min(5, len(w))
