@@ -11,7 +11,7 @@ Slots must be filled consistently: within one occurrence, one value of the
 question stands for one value of the document.
 
 Null and empty texts contain nothing. A question shorter than a window is one
-window of its own length and is found only as a whole text. Equal questions are reported each; rows equal in id
+window of its own length. Equal questions are reported each; rows equal in id
 and text are one document.
 """
 
@@ -122,7 +122,7 @@ def contained_questions(docs: DataFrame, benchmark: DataFrame, least_share: floa
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted, questions = F.broadcast(wanted), F.broadcast(questions)
 
-    found = windows(with_words(docs.select("doc_id", "text")), lengths).filter(F.col("length") == length).join(wanted, "hash").withColumn("offset", F.col("place") - F.col("item_place"))
+    found = windows(with_words(docs.select("doc_id", "text")), lengths).join(wanted, "hash").withColumn("offset", F.col("place") - F.col("item_place"))
     beside = F.transform(F.sequence(F.lit(0), F.col("n_words") - 1), lambda i: F.struct(*(F.get(c, F.col("offset") + i).alias(c) for c in ("words", "template"))))
     found = found.select(document_key(F.col("doc_id"), F.col("text")).alias("key"), "question", "offset", beside.alias("beside"))
     once = found.groupBy("key", "question", "offset").agg(F.first("beside").alias("beside")).join(questions, "question")

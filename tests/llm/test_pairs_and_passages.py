@@ -89,6 +89,13 @@ def test_questions_full_of_numbers_are_found(spark):
     assert leaks(spark, [median, row], texts) == {(0, 0): (1.0, False), (1, 1): (1.0, False), (2, 0): (1.0, True)}
 
 
+def test_short_questions_are_found_within_longer_texts(spark):
+    # Made-up questions of six, three and eight words.
+    questions = ["What is the capital of France?", "Who wrote Hamlet?", "Which of these two rivers is the longest?"]
+    texts = [f"Some quiz\n{questions[0]} I forgot it, as I do not travel.", f"And then, {questions[1]}", questions[0], "What is the capital letter of a name?", questions[2]]
+    assert leaks(spark, questions, texts) == {(0, 0): (1.0, False), (1, 1): (1.0, False), (2, 0): (1.0, False), (4, 2): (1.0, False)}
+
+
 def shingle_set(text):
     w = (text or "").split()
     n = min(5, len(w))
