@@ -7,8 +7,9 @@ found, the whole question is laid beside the document. A window of it counts
 when each word is the same or fills a slot of the same type, and a question is
 found when enough of its windows count.
 
-Slots must be filled consistently: within one occurrence, one value of the
-question stands for one value of the document.
+Slots must be filled consistently: a value of the question that stands for
+several values within one occurrence takes the windows that hold it out of the
+count. Several values may become one.
 
 Null and empty texts contain nothing. A question shorter than a window is one
 window of its own length. Equal questions are reported each; rows equal in id
@@ -30,6 +31,8 @@ UNITS = (
     "seconds?|minutes?|hours?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent"
 )
 AROUND_LETTERS = r"(?<=[\p{L}>])[\p{Punct}&&[^<>]]+|[\p{Punct}&&[^<>]]+(?=[\p{L}<])"
+# Signs, currencies and per cent belong to a number.
+AROUND_NUMBERS = r"(?<=[\d%])[\p{Punct}&&[^%]]+(?= |$)|(?<= |^)[\p{Punct}&&[^$+-]]+(?=[\d$€£+-])"
 # Each step keeps the number of words, so that templates and texts can be laid side by side.
 TEMPLATE_STEPS = (
     (r"(?<=[\p{L}\d,] )\p{Lu}\p{Ll}+", "<name>"),
@@ -37,7 +40,7 @@ TEMPLATE_STEPS = (
     (rf"(?<=<number> )(?:{UNITS})\b", "<unit>"),
     (AROUND_LETTERS, ""),
 )
-WORD_STEPS = ((AROUND_LETTERS, ""),)
+WORD_STEPS = ((AROUND_LETTERS, ""), (AROUND_NUMBERS, ""))
 
 
 def words_of(text: Column, steps: tuple[tuple[str, str], ...]) -> Column:
@@ -103,9 +106,9 @@ def counted_places(pairs: Column, length: Column) -> Column:
         return F.array_distinct(F.flatten(F.transform(places, lambda i: F.filter(window(i), lambda p: p["slot"]))))
 
     def consistent(places: Column) -> Column:
-        sides = lambda ps: [F.size(F.array_distinct(ps[side])) for side in ("old", "new")]
-        one_to_one = let(F.transform(filled(places), lambda p: F.struct(p["old"].alias("old"), p["new"].alias("new"))), lambda ps: (sides(ps)[0] == F.size(ps)) & (sides(ps)[1] == F.size(ps)))
-        return F.when(one_to_one, places).otherwise(F.slice(places, 1, 0))
+        several = lambda ps: F.filter(ps, lambda p: F.exists(ps, lambda q: (q["old"] == p["old"]) & (q["new"] != p["new"])))
+        olds = let(filled(places), lambda ps: F.transform(several(ps), lambda p: p["old"]))
+        return let(olds, lambda bad: F.filter(places, lambda i: ~F.exists(window(i), lambda p: p["slot"] & F.array_contains(bad, p["old"]))))
 
     fitting = F.filter(F.sequence(F.lit(0), F.size(pairs) - length), lambda i: F.forall(window(i), lambda p: p["fits"]))
     result = lambda places: F.struct(places.alias("places"), F.exists(filled(places), lambda p: p["old"] != p["new"]).alias("reworded"))

@@ -96,6 +96,14 @@ def test_short_questions_are_found_within_longer_texts(spark):
     assert leaks(spark, questions, texts) == {(0, 0): (1.0, False), (1, 1): (1.0, False), (2, 0): (1.0, False), (4, 2): (1.0, False)}
 
 
+def test_values_may_become_equal_and_lose_punctuation(spark):
+    # Made-up questions.
+    sum_ = "a farmer has 3 cows and buys 4 more of them so how many cows are there"
+    twice = "take 5 apples out of the basket and then put back all but 5."
+    texts = [f"x {sum_.replace('3', '5').replace('4', '5')}", f"x {twice[:-1]}"]
+    assert leaks(spark, [sum_, twice], texts) == {(0, 0): (1.0, True), (1, 1): (1.0, False)}
+
+
 def shingle_set(text):
     w = (text or "").split()
     n = min(5, len(w))
