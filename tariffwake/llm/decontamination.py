@@ -5,7 +5,7 @@ Windows of template words are hashed and joined with those of the benchmark;
 windows of mostly placeholders are hashed by their own words. Where a window is
 found, the whole question is laid beside the document. A window of it counts
 when each word is the same or fills a slot of the same type, and a question is
-found when enough of its windows count.
+found when enough of its different windows count.
 
 Slots must be filled consistently: a value of the question that stands for
 several values within one occurrence takes the windows that hold it out of the
@@ -137,5 +137,5 @@ def contained_questions(docs: DataFrame, benchmark: DataFrame, least_share: floa
 
     pairs = F.zip_with(F.arrays_zip("words", "template"), "beside", pair)
     once = once.select("key", "item_id", "question", (F.size("template") - length + 1).alias("item_windows"), let(pairs, lambda p: counted_places(p, length)).alias("found"))
-    share = F.least(F.sum(F.size("found.places")) / F.first("item_windows"), F.lit(1.0))
+    share = F.size(F.array_distinct(F.flatten(F.collect_set("found.places")))) / F.first("item_windows")
     return once.groupBy("key", "item_id", "question").agg(share.alias("share"), F.max("found.reworded").alias("reworded")).drop("question").filter(F.col("share") >= least_share)

@@ -104,6 +104,13 @@ def test_values_may_become_equal_and_lose_punctuation(spark):
     assert leaks(spark, [sum_, twice], texts) == {(0, 0): (1.0, True), (1, 1): (1.0, False)}
 
 
+def test_a_repeated_window_counts_once(spark):
+    # A made-up question and a page that shares only its opening.
+    question = "which of the following is true about the moons of planet saturn"
+    page = " ".join(f"which of the following is true about the {w}?" for w in ("heart", "lungs", "liver", "brain"))
+    assert leaks(spark, [question], [page]) == {}
+
+
 def shingle_set(text):
     w = (text or "").split()
     n = min(5, len(w))
