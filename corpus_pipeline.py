@@ -19,9 +19,15 @@ LEAST_QUALITY = 0.7
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the classifier, learnt from the labels in ``sf_dir``, scores under ``LEAST_QUALITY``."""
+    """Drop documents that the classifier, learnt from the labels in ``sf_dir``, scores under ``LEAST_QUALITY``.
+
+    Where there is no label to learn from, all documents stay.
+    """
     counted = saved(docs.select("doc_id", text_counts(F.col("text")).alias("counts")), "counts")
-    model = queries.quality_model(counted, read_table(spark, sf_dir, "labels"))
+    labels = read_table(spark, sf_dir, "labels")
+    if queries.quality_training(counted, labels).isEmpty():
+        return docs
+    model = queries.quality_model(counted, labels)
     return docs.filter(kernel_quality.quality_score(model, text_counts(F.col("text"))) >= LEAST_QUALITY)
 
 

@@ -43,9 +43,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", "held_out", score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def quality_training(counted: DataFrame, labels: DataFrame) -> DataFrame:
+    """``counts`` and ``label`` of all labelled documents outside the held-out quarter."""
+    return labelled(counted.filter(fold(4) != 2), labels, "quality").select("counts", F.col("label").cast("double"))
+
+
 def quality_model(counted: DataFrame, labels: DataFrame) -> kernel_quality.KernelModel:
-    """Learnt from ``counts`` of all labelled documents outside the held-out quarter."""
-    return kernel_quality.fit(labelled(counted.filter(fold(4) != 2), labels, "quality").select("counts", F.col("label").cast("double")))
+    """Learnt from the rows of ``quality_training``."""
+    return kernel_quality.fit(quality_training(counted, labels))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
