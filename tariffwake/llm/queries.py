@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffwake.llm import decontamination, kernel_quality, line_dedup, mixing, near_duplicates, ngram_scores, quality_trees, secret_scan, toxicity, warc
+from tariffwake.llm import decontamination, filter_audit, kernel_quality, line_dedup, mixing, near_duplicates, ngram_scores, quality_trees, secret_scan, toxicity, warc
 from tariffwake.llm.document_stats import text_counts
 from tariffwake.llm.storage import read_table, saved
 from tariffwake.sources.workspace import fresh_dir
@@ -114,3 +114,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well the rest of the corpus predicts the words of every document."""
     return ngram_scores.score_documents(read_table(spark, folder, "documents"))
+
+
+def filter_order_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in each order they can run in."""
+    return filter_audit.filter_interactions(filter_audit.document_masks(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")))
