@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffwake.llm import decontamination, filter_audit, kernel_quality, line_dedup, mixing, near_duplicates, ngram_scores, quality_trees, secret_scan, toxicity, warc
+from tariffwake.llm import decontamination, filter_audit, kernel_quality, line_dedup, mixing, near_duplicates, ngram_scores, quality_trees, repeated_bytes, secret_scan, toxicity, warc
 from tariffwake.llm.document_stats import text_counts
 from tariffwake.llm.storage import read_table, saved
 from tariffwake.sources.workspace import fresh_dir
@@ -119,3 +119,9 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def filter_order_report(spark: SparkSession, folder: str) -> DataFrame:
     """What five filters remove from the documents of each language, in each order they can run in."""
     return filter_audit.filter_interactions(filter_audit.document_masks(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")))
+
+
+def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document an earlier one has in stretches of 50 bytes, and a digest of the rest."""
+    cut = repeated_bytes.cut_repeated_bytes(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
