@@ -33,12 +33,12 @@ from tariffwake.sources.buckets import write_bucketed
 from tariffwake.sources.workspace import fresh_dir
 
 LENGTH = 50
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 MOST_BUCKETS = 100_000
 CROWDED = 100_000
 # Text that is hashed, and pieces that are sorted, at a time: enough to keep in a processor's cache.
-CHUNK_BYTES = 1 << 19
-SORTED_BYTES = 1 << 17
+CHUNK_BYTES = 1 << 15
+SORTED_BYTES = 1 << 15
 
 _GRAM = 16
 _VALUE_OF_BYTE = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
@@ -243,14 +243,22 @@ def _part_answers(length: int):
         # Pieces are numbered in order of their route; a route's pieces stay together.
         _, leader = np.unique(which, return_index=True)
         route = rows["route"].to_numpy()[leader]
-        new_route = np.concatenate([[True], route[1:] != route[:-1]])
-        group = np.cumsum(list(map(len, pieces)))[new_route] // SORTED_BYTES
-        edges = np.append(np.flatnonzero(new_route)[np.flatnonzero(np.diff(group, prepend=-1))], len(pieces))
-        found = []
+        # A piece that is its anchor's only one has no stretch in common with others.
+        starts = np.flatnonzero(np.concatenate([[True], route[1:] != route[:-1]]))
+        alone = np.repeat(np.diff(starts, append=len(route)) == 1, np.diff(starts, append=len(route)))
+        sizes = np.array(list(map(len, pieces)))
+        single = np.flatnonzero(alone)
+        found = [(single, np.zeros(len(single), np.int64), sizes[single] - length, docs[single])]
+        shared = np.flatnonzero(~alone)
+        starts = np.flatnonzero(np.concatenate([[True], route[shared][1:] != route[shared][:-1]])[: len(shared)])
+        group = np.cumsum(sizes[shared])[starts] // SORTED_BYTES
+        edges = np.append(starts[np.flatnonzero(np.diff(group, prepend=-1))], len(shared))
         for a, b in zip(edges[:-1], edges[1:], strict=True):
-            piece, *rest = earliest_documents(pieces[a:b], docs[a:b], length)
-            found.append((piece + a, *rest))
+            piece, *rest = earliest_documents([pieces[i] for i in shared[a:b]], docs[shared[a:b]], length)
+            found.append((shared[a:b][piece], *rest))
         piece, first, last, doc = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(piece, kind="stable")
+        piece, first, last, doc = piece[order], first[order], last[order], doc[order]
 
         # Lay each piece's findings beside all rows that have it.
         size = np.bincount(piece, minlength=len(pieces))
