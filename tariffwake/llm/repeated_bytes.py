@@ -1,7 +1,7 @@
 """Cuts every stretch of ``length`` bytes out of a document that a document with a smaller id has as well.
 
 Equal stretches have to meet in one task.  Each stretch therefore names an anchor: of
-all 16-byte strings in it, the first one with the lowest hash.  Equal stretches name
+all 20-byte strings in it, the first one with the lowest hash.  Equal stretches name
 equal anchors.  Neighbouring stretches mostly share theirs, so they travel together,
 as one piece of text.
 
@@ -40,11 +40,13 @@ CROWDED = 100_000
 CHUNK_BYTES = 1 << 15
 SORTED_BYTES = 1 << 15
 
-_GRAM = 16
+_GRAM = 20
 _VALUE_OF_BYTE = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 _PLACE = np.uint64(0xFFFFFFFF)
+# Anchors are named by 48 bits of their hash, the upper ones.  Two that share a name cost work, but no stretch.
+_NAME = np.uint64(0xFFFFFFFFFFFF0000)
 
 _PIECES = "part bigint, block bigint, route bigint, anchor bigint, content bigint, shift int, piece binary, first_doc bigint, last_doc bigint"
 _ANSWERS = "block bigint, anchor bigint, content bigint, first int, last int, doc bigint"
@@ -91,7 +93,7 @@ def anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarr
     first = np.maximum(first, starts[doc])
     last = np.minimum(last, np.append(starts[1:], len(data))[doc] - length)
     within = first <= last
-    return first[within], last[within], hashes[place[within]]
+    return first[within], last[within], hashes[place[within]] & _NAME
 
 
 def chunks(block: pa.Table, length: int) -> Iterator[Chunk]:
@@ -127,8 +129,13 @@ def contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
-def unpacked(column: pa.ChunkedArray, dtype: type = np.uint64) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+def packed(names: np.ndarray) -> bytes:
+    return np.ascontiguousarray(names).view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    short = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 6)
+    return np.pad(short, ((0, 0), (2, 0))).view(np.uint64).ravel()
 
 
 def content_hash(piece: bytes) -> int:
@@ -147,7 +154,7 @@ def _count_anchors(length: int, parts: int):
         columns = {
             "part": pa.array([part[s.start] for s in slices], pa.int64()),
             "block": pa.array([block["block"][0].as_py()] * len(slices), pa.int64()),
-            "hashes": pa.array([hashes[s].tobytes() for s in slices], pa.binary()),
+            "hashes": pa.array([packed(hashes[s]) for s in slices], pa.binary()),
             "counts": pa.array([counts[s].astype(np.int32).tobytes() for s in slices], pa.binary()),
         }
         return pa.table(columns)
@@ -161,19 +168,22 @@ def _repeated_anchors(crowded: int):
     def repeated(rows: pa.Table) -> pa.Table:
         hashes = unpacked(rows["hashes"])
         _, which = np.unique(hashes, return_inverse=True)
-        totals = np.bincount(which, unpacked(rows["counts"], np.int32))[which]
-        sizes = [len(value.as_buffer()) // 8 for value in rows["hashes"]]
+        totals = np.bincount(which, np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int32))[which]
+        sizes = [len(value.as_buffer()) // 6 for value in rows["hashes"]]
         ends = np.cumsum(sizes)
         slices = [slice(end - size, end) for end, size in zip(ends, sizes, strict=True)]
         usual, often = (totals > 1) & (totals <= crowded), totals > crowded
-        pick = lambda marked: pa.array([hashes[s][marked[s]].tobytes() for s in slices], pa.binary())
+        pick = lambda marked: pa.array([packed(hashes[s][marked[s]]) for s in slices], pa.binary())
         return pa.table({"block": rows["block"], "usual": pick(usual), "crowded": pick(often)})
 
     return repeated
 
 
 def _block_pieces(length: int, parts: int):
-    """The different pieces of a block around repeated anchors, with the lowest and highest document that has each."""
+    """The different pieces of a block around repeated anchors, with the lowest and highest document that has each.
+
+    A part of a piece has the hash of the whole piece as ``content``, and its place there as ``shift``.
+    """
 
     def pieces(block: pa.Table, repeated: pa.Table) -> pa.Table:
         usual, crowded = (np.sort(unpacked(repeated[name])) for name in ("usual", "crowded"))
@@ -191,10 +201,10 @@ def _block_pieces(length: int, parts: int):
         number, rows = block["block"][0].as_py() if block.num_rows else None, []
         often = set(crowded.tolist())
         for (anchor, piece), (lowest, highest) in found.items():
-            content = content_hash(piece)
             if anchor not in often:
-                rows.append((anchor, anchor, content, 0, piece, lowest, highest))
+                rows.append((anchor, anchor, 0, 0, piece, lowest, highest))
                 continue
+            content = content_hash(piece)
             for shift in range(len(piece) - length + 1):
                 stretch = piece[shift : shift + length]
                 rows.append((content_hash(stretch) & 0xFFFFFFFFFFFFFFFF, anchor, content, shift, stretch, lowest, highest))
@@ -268,7 +278,11 @@ def _part_answers(length: int):
         useful = doc[at] < rows["last_doc"].to_numpy()[row]
         row, at = row[useful], at[useful]
         shift = rows["shift"].to_numpy()[row]
-        taken = rows.select(["block", "anchor", "content"]).take(row)
+        content, whole = rows["content"].to_numpy()[row], which[row]
+        hashes = np.zeros(len(pieces), np.int64)
+        for i in np.unique(whole[content == 0]):
+            hashes[i] = content_hash(pieces[i])
+        taken = rows.select(["block", "anchor"]).take(row).append_column("content", pa.array(np.where(content == 0, hashes[whole], content)))
         for name, values in (("first", first[at] + shift), ("last", last[at] + shift)):
             taken = taken.append_column(name, pa.array(values, pa.int32()))
         return taken.append_column("doc", pa.array(doc[at]))
