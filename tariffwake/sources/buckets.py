@@ -19,7 +19,7 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> DataFram
     ``key`` into as many partitions first where rows of a bucket are spread.
     """
     name = f"bucketed_{uuid.uuid4().hex}"
-    df.write.format("parquet").option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+    df.write.format("parquet").option("path", path).option("compression", "zstd").bucketBy(buckets, key).sortBy(key).saveAsTable(name)
     return _opened(df.sparkSession, name)
 
 
