@@ -29,14 +29,21 @@ def _queue(spark: SparkSession, folder: str) -> DataFrame:
 
 def _written(df: DataFrame, label: str) -> DataFrame:
     """Write a job's result as a table in a new shared folder, and read it back."""
-    from tariffwake.plans.runs import replace_folder
     from tariffwake.sources.workspace import fresh_dir
 
     target = fresh_dir(df.sparkSession, label)
-    replace_folder(df, target)
+    df.write.parquet(target)
     return df.sparkSession.read.parquet(target)
 
 
+def _attempt(spark: SparkSession, out_dir: str | None, label: str, lane: str, as_of):
+    """An attempt at writing outputs of the run at ``as_of``, in a new shared folder unless one is named."""
+    from tariffwake.plans.published import Attempt
+    from tariffwake.sources.workspace import fresh_dir
+
+    return Attempt(spark, out_dir or fresh_dir(spark, label), f"{lane}-{epoch_seconds(as_of)}")
+
+
 # Queue transitions ---------------------------------------------------------
 
 
@@ -155,12 +162,13 @@ def classify_internet_candidates(spark: SparkSession, folder: str, as_of=AS_OF)
 
 def _written_run(spark: SparkSession, folder: str, lane: str, as_of, out_dir: str | None) -> DataFrame:
     """Write every output of a lane's run, to a new shared folder unless one is named, and return its records."""
-    from tariffwake.plans.runs import RunOutputs, write_run
+    from tariffwake.plans.published import PublishedTables
+    from tariffwake.plans.runs import write_run
     from tariffwake.sources.workspace import fresh_dir
 
     out_dir = out_dir or fresh_dir(spark, f"{lane}-run")
     run_id = write_run(spark, _tables(spark, folder), out_dir, as_of, lane)
-    return RunOutputs(out_dir).read(spark, "records", run_id).select(*RECORD_COLUMNS)
+    return PublishedTables(out_dir).read(spark, "records", run_id).select(*RECORD_COLUMNS)
 
 
 def internet_activation_run(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
@@ -216,14 +224,14 @@ def activation_batch_arrays(spark: SparkSession, folder: str, as_of=AS_OF, batch
 
 def export_activation_batches(spark: SparkSession, folder: str, as_of=AS_OF, batch_span: int | None = None, out_dir: str | None = None) -> DataFrame:
     """The documents of a cycle, written as a table and as text files; the same run's documents are replaced."""
-    from tariffwake.plans.runs import RunOutputs, write_documents
-    from tariffwake.sources.workspace import fresh_dir
+    from tariffwake.plans.runs import write_documents
 
     t, records = _cycle_records(spark, folder, as_of)
-    outputs, run_id = RunOutputs(out_dir or fresh_dir(spark, "documents")), f"cycle-{epoch_seconds(as_of)}"
+    attempt = _attempt(spark, out_dir, "documents", "cycle", as_of)
     # Saved once: the documents and the list of kinds present both read the records.
-    write_documents(spark, settle(records), outputs, run_id, KINDS, batch_span or t.policy.batch_span)
-    return spark.read.parquet(outputs.own("documents", run_id))
+    stored = write_documents(attempt, settle(records), KINDS, batch_span or t.policy.batch_span)
+    attempt.publish("cycle", epoch_seconds(as_of))
+    return stored
 
 
 def import_activation_batches(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -232,13 +240,13 @@ def import_activation_batches(spark: SparkSession, folder: str, as_of=AS_OF) ->
 
 def audit_activation_events(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
     """The events of a cycle, added to the log under ``out_dir``; the same run's events are replaced."""
-    from tariffwake.plans.runs import RunOutputs, write_audit_log
-    from tariffwake.sources.workspace import fresh_dir
+    from tariffwake.plans.runs import write_audit_log
 
     t, records = _cycle_records(spark, folder, as_of)
-    outputs, epoch = RunOutputs(out_dir or fresh_dir(spark, "audit")), epoch_seconds(as_of)
-    write_audit_log(records, outputs, f"cycle-{epoch}", epoch, t.policy.timezone)
-    return outputs.read(spark, "audit_log", f"cycle-{epoch}").select(*audit.AUDIT_COLUMNS)
+    attempt, epoch = _attempt(spark, out_dir, "audit", "cycle", as_of), epoch_seconds(as_of)
+    stored = write_audit_log(attempt, records, epoch, t.policy.timezone)
+    attempt.publish("cycle", epoch)
+    return stored
 
 
 def display_amounts(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -290,13 +298,24 @@ def carry_quotas(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     return _change_set(spark, folder, as_of)[1].quotas.drop("account_id")
 
 
-def activation_change_set(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    return _written(_change_set(spark, folder, as_of)[1].rows(), "change-set")
+def activation_change_set(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """The change requests of the internet run, written under ``out_dir``; the same run's requests are replaced."""
+    attempt = _attempt(spark, out_dir, "change-set", "internet", as_of)
+    stored = attempt.write("change_set", _change_set(spark, folder, as_of)[1].rows())
+    attempt.publish("internet", epoch_seconds(as_of))
+    return stored
+
 
+def provision_relinked_services(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Requests to attach the services of relinked subscribers, with credentials; the same run's requests are replaced.
 
-def provision_relinked_services(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    """Requests to attach the services of relinked subscribers, with credentials; written to a folder of their own."""
-    return _written(_change_set(spark, folder, as_of)[1].service_requests(), "service-requests")
+    Give them an ``out_dir`` of their own, which general readers can't open.  Replaced
+    requests stay in it until somebody deletes them.
+    """
+    attempt = _attempt(spark, out_dir, "service-requests", "internet", as_of)
+    stored = attempt.write("service_requests", _change_set(spark, folder, as_of)[1].service_requests())
+    attempt.publish("internet", epoch_seconds(as_of))
+    return stored
 
 
 def account_service_links(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -345,8 +364,15 @@ def fixed_tariff_apply(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFra
     return _applied(spark, folder, "fixed", as_of)[1].fixed_rows()
 
 
-def flexible_tariff_apply(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    return _applied(spark, folder, "flexible", as_of)[1].flexible_rows()
+def flexible_tariff_apply(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Changes asked for by flexible documents; the credentials they carry go to the table ``service_requests`` alone."""
+    from tariffwake.plans.runs import write_change_set
+
+    attempt = _attempt(spark, out_dir, "flexible-changes", "flexible", as_of)
+    requested = _applied(spark, folder, "flexible", as_of)[1]
+    stored = write_change_set(attempt, requested, requested.flexible_rows())
+    attempt.publish("flexible", epoch_seconds(as_of))
+    return stored
 
 
 # Monitoring and data quality -----------------------------------------------
@@ -418,15 +444,14 @@ def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def stream_activations(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    """Distinct records over all micro-batches of the payment stream."""
-    from tariffwake.plans.runs import RunOutputs
+    """Records of all micro-batches of the payment stream, each stored once."""
+    from tariffwake.plans.published import PublishedTables
     from tariffwake.sources.tables import table_path
     from tariffwake.streaming import payments
 
     out, ckpt = _stream_dirs(spark, "stream-activations")
     payments.stream_activations(spark, table_path(folder, "temp_payments"), lambda: _tables(spark, folder), out, ckpt, as_of)
-    records = RunOutputs(out).read(spark, "records")
-    return records.select("kind", "user_id", "account_id", "discount_period_id", "tariff_link_id", "tariff_current").distinct()
+    return PublishedTables(out).read(spark, "records").select(*payments.RECORD_IDENTITY)
 
 
 def stream_payment_routing(spark: SparkSession, folder: str) -> DataFrame:
@@ -456,14 +481,15 @@ def stream_audit_events(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFr
 
 def restart_interrupted_run(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Records of a cycle that stopped after writing its records and was run again."""
-    from tariffwake.plans.runs import RunOutputs, write_run
+    from tariffwake.plans.published import PublishedTables
+    from tariffwake.plans.runs import write_run
     from tariffwake.sources.workspace import fresh_dir
 
     out = fresh_dir(spark, "restart")
     t = _tables(spark, folder)
     write_run(spark, t, out, as_of, stop_after="records")
     run_id = write_run(spark, t, out, as_of)
-    return RunOutputs(out).read(spark, "records", run_id).select(*RECORD_COLUMNS)
+    return PublishedTables(out).read(spark, "records", run_id).select(*RECORD_COLUMNS)
 
 
 def replay_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -484,16 +510,16 @@ def reactivation_propensity(spark: SparkSession, folder: str, as_of=AS_OF, horiz
 
 def reminder_priority_report(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
     """The day's list of blocked accounts to remind; a rerun replaces the list of its day."""
-    import os
-
+    from tariffwake.plans.published import Attempt
     from tariffwake.plans.reminders import reminder_priorities
-    from tariffwake.plans.runs import log_day, replace_folder
+    from tariffwake.plans.runs import log_day
     from tariffwake.sources.workspace import fresh_dir
 
     t, epoch = _tables(spark, folder), epoch_seconds(as_of)
-    target = os.path.join(out_dir or fresh_dir(spark, "reminders"), f"report_date={log_day(epoch, t.policy.timezone)}")
-    replace_folder(reminder_priorities(t, epoch), target)
-    return spark.read.parquet(target)
+    attempt = Attempt(spark, out_dir or fresh_dir(spark, "reminders"), f"day-{log_day(epoch, t.policy.timezone)}")
+    stored = attempt.write("reminders", reminder_priorities(t, epoch))
+    attempt.publish(as_of=epoch)
+    return stored
 
 
 def reminder_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ returns the whole next queue, so a run reads one snapshot and writes the
 next.  Per-account facts (does the account owe for a blocked domain or
 hosting tariff, was its domain funded) are aggregated to one row per account
 first and joined once to the payments.  One account can hold a large share of
-all payments, so the join spreads every account's payments over several tasks.
+all payments, so the join spreads the payments of such accounts over many tasks.
 """
 
 from __future__ import annotations
@@ -26,7 +26,10 @@ from tariffwake.policy import (
 )
 
 QUEUE_COLUMNS = ("id", "account_id", "is_locked", "amount", "paid_at", "comment")
-ACCOUNT_PARTS = 16
+# One task can take so many payments of one account.
+BUSY_PAYMENTS = 500_000
+MOST_BUSY = 200
+ACCOUNT_PARTS = 64
 
 
 def live(df: DataFrame) -> DataFrame:
@@ -51,19 +54,37 @@ def account_lane_flags(links: DataFrame, policy: Policy = Policy()) -> DataFrame
     )
 
 
-def join_accounts(payments: DataFrame, accounts: DataFrame, payment_id: str = "id", how: str = "inner") -> DataFrame:
-    """Join payments with the few rows that each account has in ``accounts``.
+def busy_accounts(payments: DataFrame, least: int = BUSY_PAYMENTS) -> list[int]:
+    """Accounts with over ``least`` payments and over one in ``MOST_BUSY`` of all, so at most ``MOST_BUSY`` accounts."""
+    total = payments.count()
+    if total <= least:
+        return []
+    counts = payments.filter("account_id is not null").groupBy("account_id").agg(F.count("*").alias("n"))
+    busy = counts.filter(F.col("n") > max(least, total // MOST_BUSY))
+    return [row["account_id"] for row in busy.collect()]
 
-    An account's payments, and those without an account, are spread over
-    ``ACCOUNT_PARTS`` tasks by payment id; the account's rows are repeated for each.
-    """
-    part = F.pmod(F.xxhash64(payment_id), F.lit(ACCOUNT_PARTS)).cast("int").alias("_part")
-    parts = F.explode(F.array(*[F.lit(i) for i in range(ACCOUNT_PARTS)])).alias("_part")
-    return payments.select("*", part).join(accounts.select("*", parts), ["account_id", "_part"], how).drop("_part")
 
+def join_accounts(payments: DataFrame, accounts: DataFrame, payment_id: str = "id", how: str = "inner", busy: list[int] | None = None) -> DataFrame:
+    """Join payments with the few rows that each account has in ``accounts``.
 
-def _with_account_facts(queue: DataFrame, facts: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    joined = join_accounts(queue, facts.select("account_id", *names), how="left")
+    The payments of ``busy`` accounts (looked up if not given), and those without an
+    account, are spread over ``ACCOUNT_PARTS`` tasks by payment id.  Only the rows of
+    busy accounts are repeated for each of these tasks; those of others are sent once.
+    """
+    busy = busy_accounts(payments) if busy is None else busy
+    spread = F.pmod(F.xxhash64(payment_id), F.lit(ACCOUNT_PARTS)).cast("int")
+    is_busy = F.col("account_id").isin(busy) if busy else F.lit(False)
+    part = F.when(F.col("account_id").isNull() | is_busy, spread).otherwise(0).alias("_part")
+    if busy:
+        every = F.array(*[F.lit(i) for i in range(ACCOUNT_PARTS)])
+        accounts = accounts.select("*", F.explode(F.when(is_busy, every).otherwise(F.array(F.lit(0)))).alias("_part"))
+    else:
+        accounts = accounts.select("*", F.lit(0).alias("_part"))
+    return payments.select("*", part).join(accounts, ["account_id", "_part"], how).drop("_part")
+
+
+def _with_account_facts(queue: DataFrame, facts: DataFrame, names: tuple[str, ...], busy: list[int] | None) -> DataFrame:
+    joined = join_accounts(queue, facts.select("account_id", *names), how="left", busy=busy)
     return joined.select(*queue.columns, *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n in names])
 
 
@@ -80,9 +101,9 @@ def routed_state(state: Column, to_domain: Column, to_hosting: Column) -> Column
     )
 
 
-def route_payments(queue: DataFrame, links: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def route_payments(queue: DataFrame, links: DataFrame, policy: Policy = Policy(), busy: list[int] | None = None) -> DataFrame:
     """0 → 12 for accounts owing a domain, else 0 → 22 for accounts owing hosting."""
-    flagged = _with_account_facts(queue, account_lane_flags(links, policy), ("to_domain", "to_hosting"))
+    flagged = _with_account_facts(queue, account_lane_flags(links, policy), ("to_domain", "to_hosting"), busy)
     return _set_state(flagged, routed_state(F.col("is_locked"), F.col("to_domain"), F.col("to_hosting"))).select(*queue.columns)
 
 
@@ -99,24 +120,24 @@ def purge_processed(queue: DataFrame, lane: str) -> DataFrame:
     return queue.filter(~F.col("is_locked").eqNullSafe(F.lit(claimed)))
 
 
-def purge_except(queue: DataFrame, lane: str, accounts: DataFrame) -> DataFrame:
+def purge_except(queue: DataFrame, lane: str, accounts: DataFrame, busy: list[int] | None = None) -> DataFrame:
     """Drop the lane's claimed payments, but keep those of ``accounts`` for the next run."""
     _, claimed = lane_states(lane)
-    flagged = _with_account_facts(queue, accounts.select("account_id").distinct().withColumn("kept", F.lit(True)), ("kept",))
+    flagged = _with_account_facts(queue, accounts.select("account_id").distinct().withColumn("kept", F.lit(True)), ("kept",), busy)
     return flagged.filter(~F.col("is_locked").eqNullSafe(F.lit(claimed)) | F.col("kept")).select(*queue.columns)
 
 
-def mark_domain_funded(queue: DataFrame, funded_accounts: DataFrame) -> DataFrame:
+def mark_domain_funded(queue: DataFrame, funded_accounts: DataFrame, busy: list[int] | None = None) -> DataFrame:
     """13 → 14 for every payment of an account whose domain is affordable."""
     funded = funded_accounts.select("account_id").distinct().withColumn("funded", F.lit(True))
-    flagged = _with_account_facts(queue, funded, ("funded",))
+    flagged = _with_account_facts(queue, funded, ("funded",), busy)
     state = F.col("is_locked")
     return _set_state(flagged, F.when((state == DOMAIN_CLAIMED) & F.col("funded"), F.lit(DOMAIN_FUNDED)).otherwise(state)).select(*queue.columns)
 
 
-def handoff_to_hosting(queue: DataFrame, links: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def handoff_to_hosting(queue: DataFrame, links: DataFrame, policy: Policy = Policy(), busy: list[int] | None = None) -> DataFrame:
     """14 → 22 for accounts that also owe for a blocked hosting tariff."""
-    flagged = _with_account_facts(queue, account_lane_flags(links, policy), ("to_hosting",))
+    flagged = _with_account_facts(queue, account_lane_flags(links, policy), ("to_hosting",), busy)
     state = F.col("is_locked")
     return _set_state(flagged, F.when((state == DOMAIN_FUNDED) & F.col("to_hosting"), F.lit(HOSTING_WAITING)).otherwise(state)).select(*queue.columns)
 
@@ -142,11 +163,11 @@ def cycle_final_state(state: Column, to_domain: Column, to_hosting: Column, fund
     )
 
 
-def queue_after_cycle(queue: DataFrame, links: DataFrame, funded_accounts: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def queue_after_cycle(queue: DataFrame, links: DataFrame, funded_accounts: DataFrame, policy: Policy = Policy(), busy: list[int] | None = None) -> DataFrame:
     """The queue a full cycle leaves, from one join of payments to account facts."""
     funded = funded_accounts.select("account_id").distinct().withColumn("funded", F.lit(True))
     facts = account_lane_flags(links, policy).join(funded, "account_id", "full")
-    flagged = _with_account_facts(queue, facts, ("to_domain", "to_hosting", "funded"))
+    flagged = _with_account_facts(queue, facts, ("to_domain", "to_hosting", "funded"), busy)
     final = cycle_final_state(F.col("is_locked"), F.col("to_domain"), F.col("to_hosting"), F.col("funded"))
     kept = F.col("is_locked").isNull() | final.isNotNull()
     return flagged.filter(kept).select(*[F.coalesce(final, F.col("is_locked")).alias("is_locked") if c == "is_locked" else F.col(c) for c in queue.columns])

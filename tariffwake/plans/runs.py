@@ -1,17 +1,14 @@
 """Run jobs that write every output of a run, the next queue last.
 
-Each output is a table under one folder, and each run owns one folder in it,
-``run_id=<id>``.  A rerun replaces that folder as a whole, even when it has
-nothing to write, so nothing of an earlier attempt stays and other runs are
-left alone.  The records are written first and read back, which cuts the
-lineage every later output would otherwise recompute, and makes each later
-step restartable.
+A rerun replaces its own outputs as a whole, even when it has nothing to write,
+and only once all are complete; other runs are left alone (see ``published``).
+The records are written first and read back, which cuts the lineage that every
+later output would otherwise recompute.
 """
 
 from __future__ import annotations
 
-import os
-from dataclasses import dataclass
+from collections.abc import Callable
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
@@ -21,42 +18,21 @@ from pyspark.sql import functions as F
 from tariffwake.operators import audit, batches, changes, confirmations, queue
 from tariffwake.operators.candidates import RECORD_COLUMNS
 from tariffwake.plans import cycle
+from tariffwake.plans.published import Attempt, PublishedTables
 from tariffwake.policy import KINDS, epoch_seconds
 from tariffwake.sources.tables import BillingTables
 
-STEPS = ("records", "documents", "audit", "change_set", "next_queue", "run")
+STEPS = ("records", "documents", "audit", "change_set", "next_queue", "publish")
 LANE_KINDS = {"cycle": KINDS, "internet": ("fixed", "flexible"), "domain": ("domain",), "hosting": ("hosting",)}
 # Tables whose rows are counted per run, and the names of the counts.
 COUNTED = {"records": "records", "documents": "documents", "audit_log": "audit_events", "change_set": "change_rows", "next_queue": "queue_rows"}
 
 
-def replace_folder(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the only content of ``path``; no rows still leave a file with the schema."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def log_day(epoch: int, timezone: str) -> str:
     """The calendar day of a run instant, which names its partition of the audit log."""
     return datetime.fromtimestamp(epoch, ZoneInfo(timezone)).date().isoformat()
 
 
-@dataclass
-class RunOutputs:
-    """Where a run's outputs live; each table holds every run, keyed by run_id."""
-
-    folder: str
-
-    def path(self, name: str) -> str:
-        return os.path.join(self.folder, name)
-
-    def own(self, name: str, run_id: str) -> str:
-        return os.path.join(self.path(name), f"run_id={run_id}")
-
-    def read(self, spark: SparkSession, name: str, run_id: str | None = None) -> DataFrame:
-        df = spark.read.parquet(self.path(name)).withColumn("run_id", F.col("run_id").cast("string"))
-        return df if run_id is None else df.filter(F.col("run_id") == run_id)
-
-
 def lane_records(tables: BillingTables, lane: str, as_of: int) -> DataFrame:
     """Records of a lane run, or of the whole cycle."""
     if lane == "cycle":
@@ -73,30 +49,37 @@ def lane_records(tables: BillingTables, lane: str, as_of: int) -> DataFrame:
 def next_queue(tables: BillingTables, lane: str, records: DataFrame) -> DataFrame:
     q, atl, policy = tables["temp_payments"], tables["account_tariff_link"], tables.policy
     funded = records.filter(F.col("kind") == "domain").select("account_id")
+    if lane == "hosting":
+        return queue.purge_processed(queue.claim_payments(q, "hosting"), "hosting")
+    busy = queue.busy_accounts(q)
     if lane == "cycle":
-        return queue.queue_after_cycle(q, atl, funded, policy)
+        return queue.queue_after_cycle(q, atl, funded, policy, busy)
     if lane == "internet":
-        return queue.purge_processed(queue.claim_payments(queue.route_payments(q, atl, policy), "internet"), "internet")
-    if lane == "domain":
-        claimed = queue.claim_payments(q, "domain")
-        marked = queue.mark_domain_funded(claimed, funded)
-        return queue.handoff_to_hosting(queue.purge_processed(marked, "domain"), atl, policy)
-    return queue.purge_processed(queue.claim_payments(q, "hosting"), "hosting")
+        return queue.purge_processed(queue.claim_payments(queue.route_payments(q, atl, policy, busy), "internet"), "internet")
+    marked = queue.mark_domain_funded(queue.claim_payments(q, "domain"), funded, busy)
+    return queue.handoff_to_hosting(queue.purge_processed(marked, "domain"), atl, policy, busy)
 
 
-def write_documents(spark: SparkSession, records: DataFrame, outputs: RunOutputs, run_id: str, kinds: tuple[str, ...], batch_span: int) -> None:
+def write_documents(attempt: Attempt, records: DataFrame, kinds: tuple[str, ...], batch_span: int) -> DataFrame:
     """Write the batch documents of ``records`` as a table, and as one text file per kind and batch for the billing client."""
-    docs = batches.export_documents(spark, batches.batch_arrays(records, batch_span), kinds)
-    replace_folder(docs.select("kind", "batch_id", "n_records", "xml"), outputs.own("documents", run_id))
-    texts = spark.read.parquet(outputs.own("documents", run_id))
-    texts = texts.select("kind", F.coalesce(F.col("batch_id").cast("string"), F.lit("empty")).alias("batch"), "xml")
-    texts.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind", "batch").text(outputs.own("documents_xml", run_id))
+    docs = batches.export_documents(attempt.spark, batches.batch_arrays(records, batch_span), kinds)
+    stored = attempt.write("documents", docs.select("kind", "batch_id", "n_records", "xml"))
+    texts = stored.select("kind", F.coalesce(F.col("batch_id").cast("string"), F.lit("empty")).alias("batch"), "xml")
+    texts.write.partitionBy("kind", "batch").text(attempt.path("documents_xml"))
+    return stored
 
 
-def write_audit_log(records: DataFrame, outputs: RunOutputs, run_id: str, epoch: int, timezone: str) -> None:
+def write_audit_log(attempt: Attempt, records: DataFrame, epoch: int, timezone: str) -> DataFrame:
     """Write the run's events into the log's partition of its day."""
+    day = log_day(epoch, timezone)
     events = audit.audit_events(records, tz=timezone).select(*audit.AUDIT_COLUMNS).drop("log_date")
-    replace_folder(events, os.path.join(outputs.path("audit_log"), f"log_date={log_day(epoch, timezone)}", f"run_id={run_id}"))
+    return attempt.write(f"audit_log/log_date={day}", events).withColumn("log_date", F.lit(day).cast("date")).select(*audit.AUDIT_COLUMNS)
+
+
+def write_change_set(attempt: Attempt, cs: changes.ChangeSet, rows: DataFrame | None = None) -> DataFrame:
+    """Write change requests, and apart from them the requests that hold credentials."""
+    attempt.write("service_requests", cs.service_requests())
+    return attempt.write("change_set", cs.rows() if rows is None else rows)
 
 
 def write_run(
@@ -107,47 +90,46 @@ def write_run(
     lane: str = "cycle",
     run_id: str | None = None,
     stop_after: str | None = None,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> str:
     """Decide one run and write its records, documents, audit events, change set and next queue.
 
-    Settings that relinked services carry over hold credentials; they go to
-    ``service_requests`` alone, a table to be kept from general readers.
-    Returns the run id.  ``stop_after`` ends the job after the named step, as
-    an interrupted run would; running again completes it without duplicates.
+    The queue comes last; only then does the run count as completed, and its outputs
+    take the place of an earlier attempt's.  Settings that relinked services carry
+    over hold credentials; they go to ``service_requests`` alone, a table to be kept
+    from general readers.  ``keep`` picks the records to write, while the queue follows
+    from all of them.  Returns the run id.  ``stop_after`` ends the job after the named
+    step, as an interrupted run would; running again completes it.
     """
     epoch = epoch_seconds(as_of)
-    run_id = run_id or f"{lane}-{epoch}"
-    outputs = RunOutputs(out_dir)
+    attempt = Attempt(spark, out_dir, run_id or f"{lane}-{epoch}")
 
     records = lane_records(tables, lane, epoch)
-    replace_folder(records.select(*RECORD_COLUMNS, "as_of"), outputs.own("records", run_id))
+    saved = attempt.write("records", (keep(records) if keep else records).select(*RECORD_COLUMNS, "as_of"))
     if stop_after == "records":
-        return run_id
-    saved = spark.read.parquet(outputs.own("records", run_id))
+        return attempt.run_id
 
-    write_documents(spark, saved, outputs, run_id, LANE_KINDS[lane], tables.policy.batch_span)
+    write_documents(attempt, saved, LANE_KINDS[lane], tables.policy.batch_span)
     if stop_after == "documents":
-        return run_id
+        return attempt.run_id
 
     if lane != "domain":
-        write_audit_log(saved, outputs, run_id, epoch, tables.policy.timezone)
+        write_audit_log(attempt, saved, epoch, tables.policy.timezone)
     if stop_after == "audit":
-        return run_id
+        return attempt.run_id
 
     if lane in ("cycle", "internet"):
-        cs = changes.ChangeSet(saved, tables["service_links"], tables["services_data"], tables.policy, broadcast_services=tables.is_small("services_data"))
-        replace_folder(cs.rows(), outputs.own("change_set", run_id))
-        replace_folder(cs.service_requests(), outputs.own("service_requests", run_id))
+        small = tables.is_small("services_data")
+        write_change_set(attempt, changes.ChangeSet(saved, tables["service_links"], tables["services_data"], tables.policy, broadcast_services=small))
     if stop_after == "change_set":
-        return run_id
+        return attempt.run_id
 
-    replace_folder(next_queue(tables, lane, saved), outputs.own("next_queue", run_id))
+    attempt.write("next_queue", next_queue(tables, lane, records if keep else saved))
     if stop_after == "next_queue":
-        return run_id
+        return attempt.run_id
 
-    info = spark.range(1).select(F.lit(lane).alias("lane"), F.lit(epoch).cast("bigint").alias("as_of"), F.timestamp_seconds(F.lit(epoch)).alias("as_of_ts"))
-    replace_folder(info, outputs.own("runs", run_id))
-    return run_id
+    attempt.publish(lane, epoch)
+    return attempt.run_id
 
 
 def internet_requests(tables: BillingTables, as_of: int) -> DataFrame:
@@ -162,21 +144,21 @@ def write_retries(spark: SparkSession, tables: BillingTables, out_dir: str, as_o
     keeps the payments of their accounts.  Returns the requests.
     """
     epoch = epoch_seconds(as_of)
-    run_id, outputs = f"retry-{epoch}", RunOutputs(out_dir)
-    claimed = queue.claim_payments(queue.route_payments(tables["temp_payments"], tables["account_tariff_link"], tables.policy), "internet")
+    attempt, busy = Attempt(spark, out_dir, f"retry-{epoch}"), queue.busy_accounts(tables["temp_payments"])
+    claimed = queue.claim_payments(queue.route_payments(tables["temp_payments"], tables["account_tariff_link"], tables.policy, busy), "internet")
     payments = claimed.filter(F.col("is_locked") == queue.INTERNET_CLAIMED).groupBy("account_id").agg(F.countDistinct("id").alias("payments"))
     unapplied = confirmations.unapplied_requests(internet_requests(tables, epoch), tables["client_results"], epoch)
-    replace_folder(unapplied.join(payments, "account_id", "left").fillna(0, ["payments"]), outputs.own("retries", run_id))
-    saved = spark.read.parquet(outputs.own("retries", run_id))
-    write_documents(spark, saved.withColumnRenamed("tariff_id", "tariff_current"), outputs, run_id, LANE_KINDS["internet"], tables.policy.batch_span)
-    replace_folder(queue.purge_except(claimed, "internet", saved), outputs.own("next_queue", run_id))
+    saved = attempt.write("retries", unapplied.join(payments, "account_id", "left").fillna(0, ["payments"]))
+    write_documents(attempt, saved.withColumnRenamed("tariff_id", "tariff_current"), LANE_KINDS["internet"], tables.policy.batch_span)
+    attempt.write("next_queue", queue.purge_except(claimed, "internet", saved, busy))
+    attempt.publish("retry", epoch)
     return saved.select("kind", "user_id", "account_id", "discount_period_id", "tariff_link_id", "tariff_id", "attempts", "reason", "payments")
 
 
 def outputs_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per finished run of the whole cycle, how many rows of each output are stored."""
-    outputs = RunOutputs(out_dir)
-    runs = outputs.read(spark, "runs").select("run_id", F.col("as_of_ts").alias("as_of"))
+    outputs = PublishedTables(out_dir)
+    runs = outputs.runs(spark).filter("lane = 'cycle'").select("run_id", F.timestamp_seconds("as_of").alias("as_of"))
     for name, count in COUNTED.items():
         runs = runs.join(outputs.read(spark, name).groupBy("run_id").agg(F.count("*").alias(count)), "run_id", "left")
     return runs.fillna(0, list(COUNTED.values())).select("run_id", "as_of", *COUNTED.values())

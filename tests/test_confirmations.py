@@ -8,7 +8,8 @@ import pytest
 
 from tariffwake.operators import confirmations
 from tariffwake.plans import cycle
-from tariffwake.plans.runs import RunOutputs, internet_requests, write_retries
+from tariffwake.plans.published import PublishedTables
+from tariffwake.plans.runs import internet_requests, write_retries
 from tariffwake.sources.tables import FURTHER_SCHEMAS, BillingTables
 from tariffwake.sources.workspace import fresh_dir
 from tests.cases import D, PAID, T, snapshot, with_rows
@@ -46,9 +47,9 @@ def test_changes_that_no_attempt_applied_are_asked_for_again(spark, tables):
     out = fresh_dir(spark, "retries")
     got = {r["tariff_link_id"]: (r["kind"], r["tariff_id"], r["attempts"], r["reason"], r["payments"]) for r in write_retries(spark, tables, out, T).collect()}
     assert got == {100: ("fixed", 2001, 2, "timeout", 2), 102: ("fixed", 2001, 0, "no_answer", 1)}
-    kept = RunOutputs(out).read(spark, "next_queue").collect()
+    kept = PublishedTables(out).read(spark, "next_queue").collect()
     assert sorted((r["id"], r["is_locked"]) for r in kept) == [(1, 3), (1, 3), (3, 3), (6, 3)]
-    documents = {r["kind"]: r["n_records"] for r in RunOutputs(out).read(spark, "documents").collect()}
+    documents = {r["kind"]: r["n_records"] for r in PublishedTables(out).read(spark, "documents").collect()}
     assert documents == {"fixed": 2, "flexible": 0}
 
 

@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tariffwake.operators import batches
-from tariffwake.operators.queue import ACCOUNT_PARTS, join_accounts
-from tariffwake.plans.runs import COUNTED, STEPS, RunOutputs, outputs_summary, write_run
+from tariffwake.operators.queue import busy_accounts, join_accounts
+from tariffwake.plans.published import PublishedTables
+from tariffwake.plans.runs import COUNTED, STEPS, outputs_summary, write_run
 from tariffwake.sources.tables import BillingTables, SchemaMismatch
 from tests.cases import BLOCKED, PAID, D, T, ip_group, snapshot, with_rows
 
@@ -16,7 +17,7 @@ POOR = {"accounts": [(1, D(0), D(0), D(0), D(0))]}
 
 
 def stored(spark, out):
-    outputs = RunOutputs(out)
+    outputs = PublishedTables(out)
     return {name: sorted(str(r) for r in outputs.read(spark, name).collect()) for name in COUNTED}
 
 
@@ -36,7 +37,7 @@ def test_a_rerun_with_fewer_records_leaves_nothing_behind(spark, tmp_path):
     assert stored(spark, again)["records"] == other and len(other) == 1
     mine = {name: [r for r in rows if f"run_id='cycle-{T}'" in r] for name, rows in stored(spark, again).items()}
     assert mine == stored(spark, alone)
-    texts = {os.path.basename(d) for d, _, files in os.walk(f"{again}/documents_xml/run_id=cycle-{T}") if any(f.endswith(".txt") for f in files)}
+    texts = {os.path.basename(d) for d, _, files in os.walk(PublishedTables(again).path(spark, "documents_xml", f"cycle-{T}")) if any(f.endswith(".txt") for f in files)}
     assert texts == {"batch=empty"}
 
 
@@ -50,12 +51,23 @@ def test_a_stop_after_any_step_is_made_good_by_running_again(spark, tmp_path):
         assert stored(spark, out) == stored(spark, whole), step
 
 
+def test_a_failed_rerun_leaves_the_last_complete_outputs(spark, tmp_path):
+    out = str(tmp_path)
+    write_run(spark, snapshot(spark), out, T)
+    before, summary = stored(spark, out), outputs_summary(spark, out).collect()
+    for step in STEPS[:-1]:
+        write_run(spark, snapshot(spark, with_rows(**POOR)), out, T, stop_after=step)
+        assert stored(spark, out) == before and outputs_summary(spark, out).collect() == summary, step
+    write_run(spark, snapshot(spark, with_rows(**POOR)), out, T)
+    assert stored(spark, out)["records"] == []
+
+
 def test_credentials_go_to_the_service_requests_alone(spark, tmp_path):
     # Made-up address and credentials.
     links = [(11, 1, BLOCKED, 3, [ip_group("10.0.0.1", None, 0, 7, "login-a", "secret-a")], [5, 5])]
     rows = with_rows(account_tariff_link=[(100, 1, 498, 2002, 2, 0)], service_links=links)
     write_run(spark, snapshot(spark, rows), str(tmp_path), T)
-    (request,) = RunOutputs(str(tmp_path)).read(spark, "service_requests").collect()
+    (request,) = PublishedTables(str(tmp_path)).read(spark, "service_requests").collect()
     assert [tuple(g) for g in request.ip_groups] == [("10.0.0.1", None, 0, "login-a", "secret-a", 0, 1)]
     assert (request.tariff_id, request.discount_period_id, request.quotas) == (2002, 5, [5, 5])
     assert "secret" not in str(stored(spark, str(tmp_path)))
@@ -81,14 +93,26 @@ def test_documents_with_faults_fail_with_their_batch_named(spark, change, messag
         batches.import_documents(document(spark, change)).collect()
 
 
-def test_one_accounts_payments_are_spread_over_many_tasks(spark):
-    payments = spark.range(4000).select("id", F.when(F.col("id") % 2 == 0, 1).cast("long").alias("account_id"))
-    accounts = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "account_id long, name string")
-    joined = join_accounts(payments, accounts, how="left")
-    assert joined.count() == 2000 * 2 + 2000
-    assert joined.groupBy("account_id").agg(F.count("*").alias("n")).count() == 2
-    sizes = payments.groupBy(F.pmod(F.xxhash64("id"), F.lit(ACCOUNT_PARTS))).count().agg(F.max("count"), F.count("*")).first()
-    assert sizes[0] < 2 * 4000 / ACCOUNT_PARTS and sizes[1] == ACCOUNT_PARTS
+def test_only_busy_accounts_are_spread_over_many_tasks(spark):
+    account = F.when(F.col("id") % 2 == 0, 1).when(F.col("id") % 4 == 1, 2 + F.col("id") % 1000)
+    payments = spark.range(40_000).select("id", account.cast("long").alias("account_id"))
+    accounts = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c")], "account_id long, name string")
+    busy = busy_accounts(payments, least=1000)
+    assert busy == [1] and busy_accounts(payments) == []
+    expected = sorted(map(str, payments.join(accounts, "account_id", "left").collect()))
+    for known in (busy, []):
+        assert sorted(map(str, join_accounts(payments, accounts, how="left", busy=known).collect())) == expected
+    inner = join_accounts(payments, accounts, busy=busy)
+    assert inner.count() == 20_000 * 2 + 40
+
+    # Without adaptive execution, every task keeps the partition that the join's keys give it.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = join_accounts(payments, accounts.hint("merge"), how="left", busy=busy).filter("account_id = 1 or account_id is null")
+        sizes = [row["count"] for row in joined.groupBy("account_id", F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(sizes) == 16 and max(sizes) < 2 * sum(sizes) / 8
 
 
 def test_a_missing_column_fails_the_read(spark, tmp_path):

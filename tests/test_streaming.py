@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tariffwake import jobs
 from tariffwake.plans import cycle
-from tariffwake.plans.runs import RunOutputs
+from tariffwake.plans.published import PublishedTables
 from tariffwake.sources.tables import BillingTables
 from tariffwake.streaming import payments
 
@@ -39,7 +39,7 @@ def test_stream_decides_as_one_batch_and_restarts_cleanly(spark, sf0001, tmp_pat
         return BillingTables.load(spark, sf0001)
 
     payments.stream_activations(spark, source, load, out, ckpt, jobs.AS_OF, max_files_per_trigger=1)
-    records = RunOutputs(out).read(spark, "records")
+    records = PublishedTables(out).read(spark, "records")
     runs = records.select("run_id").distinct().count()
     streamed = {tuple(r) for r in records.select(*FIELDS).distinct().collect()}
 
@@ -48,7 +48,9 @@ def test_stream_decides_as_one_batch_and_restarts_cleanly(spark, sf0001, tmp_pat
     assert streamed == {tuple(r) for r in batch.select(*FIELDS).distinct().collect()}
     assert runs >= 3 and streamed
 
-    before = sorted(tuple(r) for r in RunOutputs(out).read(spark, "records").collect())
+    assert records.count() == len(streamed), "each activation is stored once"
+
+    before = sorted(tuple(r) for r in PublishedTables(out).read(spark, "records").collect())
     payments.stream_activations(spark, source, load, out, ckpt, jobs.AS_OF, max_files_per_trigger=1)
-    after = sorted(tuple(r) for r in RunOutputs(out).read(spark, "records").collect())
+    after = sorted(tuple(r) for r in PublishedTables(out).read(spark, "records").collect())
     assert after == before
