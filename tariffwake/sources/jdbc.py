@@ -1,10 +1,9 @@
 """Billing tables read over JDBC from the billing database.
 
-Each table is read in parallel by ranges of a numeric key
-(``spark.read.jdbc`` with ``column``, ``lowerBound``, ``upperBound`` and
-``numPartitions``), by its first key column unless told otherwise; only the
-small catalogue tables come through one connection.  The range bounds come from one ``MIN``/``MAX`` query
-that the database answers.  Column names are lower-cased and the types
+Each table is read in parallel by ranges of a numeric key, by its first key
+column unless told otherwise; only the small catalogue tables come through one
+connection.  The ranges hold about equally many rows, by counts that the
+database answers.  Column names are lower-cased and the types
 conformed to the declared schemas, so the jobs see the same frames as from
 Parquet.
 
@@ -29,12 +28,13 @@ from tariffwake.sources.tables import BILLING_SCHEMAS, CATALOGUE_TABLES, IP_GROU
 # Child tables of service_links in the database, and their value columns.
 IP_GROUP_COLUMNS = tuple(IP_GROUP.fieldNames())
 QUOTA_COLUMNS = ("tclass_id",)
+CELLS_PER_RANGE = 16
 SERVICE_LINK_COLUMNS = ("slink_id", "account_id", "tariff_name", "service_type")
 
 
 @dataclass(frozen=True)
 class RangeSplit:
-    """Read a table as ``partitions`` ranges of a numeric column; bounds are looked up when not given."""
+    """Read a table as ``partitions`` ranges of a numeric column: of equal width if both bounds are given, else of equal size."""
 
     column: str
     partitions: int
@@ -77,24 +77,62 @@ def key_bounds(spark: SparkSession, source: JdbcSource, table: str, column: str)
     return int(row["lo"]), int(row["hi"])
 
 
+def key_counts(spark: SparkSession, source: JdbcSource, table: str, column: str, lower: int, upper: int, cells: int) -> list[tuple[int, int, int]]:
+    """Rows per stretch of a key from ``lower`` to below ``upper``, counted by the database: start, end and rows of at most ``cells`` stretches."""
+    key, width = source.quoted(column), max(1, -(-(upper - lower) // cells))
+    cell = f"FLOOR(({key} - {lower}) / {width})"
+    query = f"(SELECT cell, COUNT(*) AS n FROM (SELECT {cell} AS cell FROM {table} WHERE {key} >= {lower} AND {key} < {upper}) cells GROUP BY cell) counts"
+    rows = _lower_names(spark.read.jdbc(source.url, query, properties=dict(source.properties))).collect()
+    starts = sorted((lower + int(row["cell"]) * width, int(row["n"])) for row in rows)
+    return [(start, min(start + width, upper), n) for start, n in starts]
+
+
+def balanced_starts(spark: SparkSession, source: JdbcSource, table: str, column: str, partitions: int) -> list[int]:
+    """Where ranges of a key begin that hold about equally many rows, however unevenly the keys lie.
+
+    Stretches that hold more than half a range's rows are counted again in finer ones,
+    until they don't or hold a single key.  No range gets over twice the mean, unless
+    one key alone does.
+    """
+    bounds = key_bounds(spark, source, table, column)
+    if bounds is None:
+        return []
+    cells = CELLS_PER_RANGE * partitions
+    counted = key_counts(spark, source, table, column, bounds[0], bounds[1] + 1, cells)
+    mean = sum(n for *_, n in counted) / partitions
+    settled = []
+    while counted:
+        start, end, n = counted.pop()
+        if n > mean / 2 and end - start > 1:
+            counted += key_counts(spark, source, table, column, start, end, cells)
+        else:
+            settled.append((start, n))
+    starts, before = {}, 0
+    for start, n in sorted(settled):
+        starts.setdefault(int(before / mean), start)
+        before += n
+    return list(starts.values())
+
+
 def read_table(spark: SparkSession, source: JdbcSource, table: str, split: RangeSplit | None = None) -> DataFrame:
-    """One database table, in ranges of ``split.column`` when given."""
+    """One database table, in ranges of ``split.column`` when given: of equal width between given bounds, else of equal size."""
     props = dict(source.properties)
+    whole = spark.read.jdbc(source.url, table, properties=props)
     if split is None:
-        return _lower_names(spark.read.jdbc(source.url, table, properties=props))
+        return _lower_names(whole)
     # The database may have created the column in another case.
-    stored = spark.read.jdbc(source.url, table, properties=props).columns
-    column = next((c for c in stored if c.lower() == split.column.lower()), split.column)
-    lower, upper = split.lower, split.upper
-    if lower is None or upper is None:
-        bounds = key_bounds(spark, source, table, column)
-        if bounds is None:
-            return _lower_names(spark.read.jdbc(source.url, table, properties=props))
-        lower, upper = bounds
-    df = spark.read.jdbc(
-        source.url, table, column=column, lowerBound=lower, upperBound=upper + 1, numPartitions=split.partitions, properties=props
-    )
-    return _lower_names(df)
+    column = next((c for c in whole.columns if c.lower() == split.column.lower()), split.column)
+    if split.lower is not None and split.upper is not None:
+        ranges = {"column": column, "lowerBound": split.lower, "upperBound": split.upper + 1, "numPartitions": split.partitions}
+        return _lower_names(spark.read.jdbc(source.url, table, properties=props, **ranges))
+    starts = balanced_starts(spark, source, table, column, split.partitions)[1:]
+    if not starts:
+        return _lower_names(whole)
+    # The outer ranges are open, so that rows that come in meanwhile are read as well.
+    key = source.quoted(column)
+    inner = [f"{key} >= {a} AND {key} < {b}" for a, b in zip(starts[:-1], starts[1:], strict=True)]
+    predicates = [f"{key} < {starts[0]} OR {key} IS NULL", *inner, f"{key} >= {starts[-1]}"]
+    return _lower_names(spark.read.jdbc(source.url, table, predicates=predicates, properties=props))
 
 
 def nest_by_link(children: DataFrame, columns: tuple[str, ...], name: str) -> DataFrame:

@@ -83,3 +83,24 @@ def test_database_tables_copied_to_parquet_decide_the_same(spark, derby, tmp_pat
     got = rows_of(cycle.internet_run(copies, 1796083200)[1].select(*RECORD_COLUMNS))
     want = rows_of(cycle.internet_run(parquet, 1796083200)[1].select(*RECORD_COLUMNS))
     assert got == want
+
+
+def test_ranges_hold_equal_shares_of_clustered_keys(spark, derby):
+    url, _ = derby
+    # Old ids lie close together, some new ones far away; one id is repeated, and some are missing.
+    ids = spark.range(3000).select(
+        F.when(F.col("id") < 2000, F.col("id"))
+        .when(F.col("id") < 2900, 10**15 + F.col("id") * 7)
+        .when(F.col("id") < 2990, 5 * 10**14)
+        .alias("id"),
+        F.col("id").alias("value"),
+    )
+    ids.coalesce(1).write.jdbc(url, "clustered", mode="overwrite", properties=DRIVER)
+    source = jdbc.JdbcSource(url, DRIVER)
+    read = jdbc.read_table(spark, source, "clustered", jdbc.RangeSplit("id", 10))
+    assert rows_of(read) == rows_of(ids)
+    sizes = [row["count"] for row in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 8 and max(sizes) <= 2 * 3000 / 10
+
+    ids.filter("id is null").coalesce(1).write.jdbc(url, "without_ids", mode="overwrite", properties=DRIVER)
+    assert jdbc.read_table(spark, source, "without_ids", jdbc.RangeSplit("id", 10)).count() == 10
