@@ -272,10 +272,13 @@ def positive_probability(predictions: DataFrame) -> Column:
     return vector_to_array(predictions["probability"])[1]
 
 
-def score(model: PipelineModel, scoring: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Scoring rows with ``score``, the probability of paying enough within the horizon, and ``likely``."""
-    predicted = model.transform(scoring)
-    probability = positive_probability(predicted)
+def score(model: PipelineModel | None, scoring: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Scoring rows with ``score``, the probability of paying enough within the horizon, and ``likely``.
+
+    Without a model every row gets ``threshold``.
+    """
+    predicted = model.transform(scoring) if model else scoring
+    probability = positive_probability(predicted) if model else F.lit(threshold)
     return predicted.select(
         "account_id",
         F.col("blocked_links").cast("bigint").alias("blocked_links"),
@@ -296,7 +299,10 @@ def holdout_auc(training: DataFrame, held_out: DataFrame, reg_param: float = 0.0
 
 
 def reactivation_propensity(tables: BillingTables, as_of: int, horizon_days: int = 7) -> DataFrame:
-    """Fit on the past horizon of every account blocked at its start, then score every blocked account for the next one."""
+    """Fit on the past horizon of every account blocked at its start, then score every blocked account for the next one.
+
+    If no account was blocked back then, there is nothing to learn, and all get the same score.
+    """
     frames = propensity_frames(tables, as_of, horizon_days)
-    model = fit(frames.training)
+    model = None if frames.training.isEmpty() else fit(frames.training)
     return score(model, frames.scoring)

@@ -181,3 +181,14 @@ def test_held_out_accounts_are_ranked_better_than_chance(spark, sf001):
     auc = propensity.holdout_auc(rows.filter(~held), rows.filter(held))
     rows.unpersist()
     assert auc > 0.65
+
+
+def test_accounts_are_scored_alike_where_nothing_can_be_learnt(spark):
+    from tariffwake.plans.reminders import reminder_priorities
+
+    nobody = snapshot(spark, with_rows(account_tariff_link=[]))
+    assert propensity.reactivation_propensity(nobody, T).isEmpty() and reminder_priorities(nobody, T).isEmpty()
+    # The link was moved to its blocked tariff only days ago.
+    history = [(1, 1, 2001, at(T - 100 * DAY)), (2, 1, 497, at(T - 2 * DAY))]
+    new = snapshot(spark, with_rows(tariffs_history=history))
+    assert [row.score for row in propensity.reactivation_propensity(new, T).collect()] == [0.5]
