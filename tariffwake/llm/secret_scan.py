@@ -25,10 +25,10 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 WINDOW = 20
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 # Least entropy, in bits per character, of a window of each class; prose in one case stays below.
-LEAST_BITS = {"digit": 3.1, "lower": 3.9, "mixed": 3.6}
+LEAST_BITS = {"digit": 3.1, "lower": 3.6, "mixed": 3.6}
 # Long strings that are no secrets: identifiers and paths made of words, dates and times, UUIDs.
 ALLOWED = (
-    re.compile(r"[/_=+-]*+(?:[A-Z]?[a-z]{2,}+\d{0,4}+[/_=+-]*+)++"),
+    re.compile(r"[/_=+-]*+(?:[A-Z]?[a-z]{2,24}+(?![a-z])\d{0,4}+[/_=+-]*+)++"),
     re.compile(r"[A-Z]++(?:[_/=+-]++[A-Z]++)*+"),
     re.compile(r"\d{4}-\d\d-\d\d[\dTZ_+-]*+"),
     re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),

@@ -104,6 +104,13 @@ def test_values_may_become_equal_and_lose_punctuation(spark):
     assert leaks(spark, [sum_, twice], texts) == {(0, 0): (1.0, True), (1, 1): (1.0, False)}
 
 
+def test_questions_of_few_words_are_not_looked_for(spark):
+    # Made-up questions.
+    questions = ["Why?", "42", "What is it?", "What is the capital of France?"]
+    texts = ["This is why 42 people ask what is it?", "They asked: what is the capital of France? Why?"]
+    assert leaks(spark, questions, texts) == {(1, 3): (1.0, False)}
+
+
 def test_a_repeated_window_counts_once(spark):
     # A made-up question and a page that shares only its opening.
     question = "which of the following is true about the moons of planet saturn"
