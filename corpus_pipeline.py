@@ -16,6 +16,7 @@ from tariffwake.llm.document_stats import text_counts
 from tariffwake.llm.storage import read_table, saved
 
 LEAST_QUALITY = 0.7
+LEAST_WORDS = 20
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,11 +33,19 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages out of texts that an earlier document has; every document stays."""
-    cut = line_dedup.remove_repeats(docs).drop("removed_chunks")
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+    """Cut passages out of texts that an earlier document has.
+
+    A document that loses some and has under ``LEAST_WORDS`` words left goes: what
+    remains of a copy is no text to learn from.  Documents that lose nothing stay.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cut = line_dedup.remove_repeats(docs.select("doc_id", "text", F.struct(F.lit(None).alias(""), *others).alias("others")))
+    words = F.size(F.filter(F.split("text", r"\s+"), lambda word: word != ""))
+    cut = cut.filter((F.col("removed_chunks") == 0) | (words >= LEAST_WORDS))
+    columns = {c: F.col("others")[c] for c in others} | {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if "n_chars" in others:
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
