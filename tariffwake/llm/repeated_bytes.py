@@ -6,7 +6,7 @@ equal anchors.  Neighbouring stretches mostly share theirs, so they travel toget
 as one piece of text.
 
 1. The documents are stored in blocks, once; later steps read a block where it lies.
-2. Only anchors that occur twice in the corpus matter.  Blocks count theirs, and the
+2. Only anchors that two documents have matter.  Blocks count theirs, and the
    counts are added up by hash.
 3. The pieces of these anchors are sorted by merging Burrows-Wheeler transforms
    (``burrows_wheeler``), which shows equal stretches and the first document of each.
@@ -33,7 +33,7 @@ from tariffwake.sources.buckets import write_bucketed
 from tariffwake.sources.workspace import fresh_dir
 
 LENGTH = 50
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 5 << 20
 MOST_BUCKETS = 100_000
 CROWDED = 100_000
 # Text that is hashed, and pieces that are sorted, at a time: enough to keep in a processor's cache.
@@ -66,6 +66,10 @@ class Chunk(NamedTuple):
     def doc_of(self, place: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.starts, place, "right") - 1
 
+    def different_anchors(self) -> np.ndarray:
+        """Each document's anchors, once; the free bits of a name tell the documents of a chunk apart."""
+        return np.unique(self.anchor | self.doc_of(self.first).astype(np.uint64) & ~_NAME) & _NAME
+
 
 def anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and last stretch, and hash, of every anchor of documents that begin at ``starts`` and end where the next begins."""
@@ -143,10 +147,10 @@ def content_hash(piece: bytes) -> int:
 
 
 def _count_anchors(length: int, parts: int):
-    """The anchors of a block with their counts, a row for each part."""
+    """The anchors of a block with the number of documents that have each, a row for each part."""
 
     def count(block: pa.Table) -> pa.Table:
-        found = [chunk.anchor for chunk in chunks(block, length)]
+        found = [chunk.different_anchors() for chunk in chunks(block, length)]
         hashes, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
         part = part_of(hashes, parts)
         edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else np.zeros(1, np.int64)
@@ -163,7 +167,7 @@ def _count_anchors(length: int, parts: int):
 
 
 def _repeated_anchors(crowded: int):
-    """For each block, which of its anchors of one part occur more than once in the corpus, and which very often."""
+    """For each block, which of its anchors of one part several documents have, and which very many."""
 
     def repeated(rows: pa.Table) -> pa.Table:
         hashes = unpacked(rows["hashes"])
