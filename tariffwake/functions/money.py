@@ -22,6 +22,11 @@ def taxed(base: Column, vat_rate: Column, sale_tax_rate: Column) -> Column:
     return (base * (one + vat_rate) * (one + sale_tax_rate)).cast(COST)
 
 
+def difference(more: Column, less: Column) -> Column:
+    """``more - less`` with all ten decimals, which Spark would cut to nine for operands of full width."""
+    return (more.cast("decimal(37,10)") - less.cast("decimal(37,10)")).cast(COST)
+
+
 def affordable(balance: Column, cost: Column) -> Column:
     """``balance >= cost`` with both present; equality is affordable."""
     return F.coalesce(balance >= cost, F.lit(False))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffwake.operators import audit, batches, changes, confirmations, history, links, periods, pricing, quality, queue
+from tariffwake.operators import audit, batches, changes, confirmations, history, links, periods, pricing, quality, queue, support
 from tariffwake.operators.candidates import INTERNET_CANDIDATE_COLUMNS, RECORD_COLUMNS
 from tariffwake.plans import cycle
 from tariffwake.policy import DEFAULT_AS_OF, KINDS, epoch_seconds
@@ -209,6 +209,19 @@ def overcommitted_accounts(spark: SparkSession, folder: str, as_of=AS_OF) -> Dat
     return quality.overcommitted_accounts(cycle.activation_cycle(_tables(spark, folder), as_of).records)
 
 
+def funded_activation_plan(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """What each account's money covers of a cycle, link by link, written with batch documents for the covered links only."""
+    from tariffwake.plans import funding
+    from tariffwake.plans.runs import write_documents
+
+    t, records = _cycle_records(spark, folder, as_of)
+    attempt = _attempt(spark, out_dir, "funded-plan", "cycle", as_of)
+    plan = attempt.write("plan", funding.funded_activation_plan(records))
+    write_documents(attempt, plan.filter("funded"), KINDS, t.policy.batch_span)
+    attempt.publish("cycle", epoch_seconds(as_of))
+    return plan.select(*funding.PLAN_COLUMNS)
+
+
 # Batches, documents and audit ----------------------------------------------
 
 
@@ -498,6 +511,25 @@ def replay_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     return replay.replay_daily_runs(_tables(spark, folder))
 
 
+# Lists for the support team ----------------------------------------------------
+
+
+def late_payment_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return support.late_payment_accounts(_tables(spark, folder))
+
+
+def blocked_return_rates(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    return support.blocked_return_rates(_tables(spark, folder), epoch_seconds(as_of))
+
+
+def covering_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return support.covering_accounts(_tables(spark, folder))
+
+
+def upcoming_blocks(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    return support.upcoming_blocks(_tables(spark, folder), epoch_seconds(as_of))
+
+
 # Reminder priorities ----------------------------------------------------------
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffwake.functions.dates import local_date
+from tariffwake.functions.money import difference
 from tariffwake.policy import KNOWN_STATES
 from tariffwake.sources.tables import BILLING_SCHEMAS, TABLE_KEYS, BillingTables
 
@@ -159,5 +160,5 @@ def overcommitted_accounts(records: DataFrame) -> DataFrame:
     links = records.groupBy("account_id", "tariff_link_id").agg(F.min(order).alias("first"))
     total = F.sum("first.cost").cast("decimal(38,10)")
     accounts = links.groupBy("account_id").agg(F.count("*").alias("links"), F.max("first.balance").alias("balance"), total.alias("total_cost"))
-    excess = (F.col("total_cost") - F.col("balance")).cast("decimal(38,10)").alias("excess")
+    excess = difference(F.col("total_cost"), F.col("balance")).alias("excess")
     return accounts.select("account_id", "links", F.col("balance").cast("decimal(19,2)").alias("balance"), "total_cost", excess).filter("excess > 0")

@@ -13,7 +13,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tariffwake.functions.money import COST, available_balance, taxed
+from tariffwake.functions.money import COST, available_balance, difference, taxed
 from tariffwake.operators.pricing import reactivation_quotes, target_traffic_prices
 from tariffwake.plans.propensity import DAY, positive_probability, propensity_pipeline, reactivation_propensity
 from tariffwake.policy import epoch_seconds
@@ -42,7 +42,7 @@ def reminder_priorities(tables: BillingTables, as_of: int) -> DataFrame:
     offers = reactivation_quotes(tables).groupBy("account_id").agg(offer.alias("offer"))
     balances = tables["accounts"].select(F.col("id").alias("account_id"), available_balance(F.col("balance"), F.col("credit")).alias("balance"))
     scores = reactivation_propensity(tables, as_of).select("account_id", "score")
-    lacking = F.col("offer.cost") - F.col("balance")
+    lacking = difference(F.col("offer.cost"), F.col("balance"))
     rows = offers.join(balances, "account_id").join(scores, "account_id").select(
         "account_id",
         "offer.tariff_link_id",

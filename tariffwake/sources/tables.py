@@ -61,9 +61,10 @@ BILLING_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# Tables that only some jobs read: closed months' bookings, and the billing client's answers to requested changes.
+# Tables that only some jobs read: closed months' bookings, when their payments arrived, and the billing client's answers to requested changes.
 FURTHER_SCHEMAS: dict[str, T.StructType] = {
     "account_ledger": _schema(("entry_id", L), ("account_id", L), ("posted_at", T.TimestampType()), ("kind", S), ("amount", MONEY)),
+    "payment_deliveries": _schema(("delivery_id", L), ("entry_id", L), ("channel", S), ("paid_at", T.TimestampType()), ("delivered_at", T.TimestampType())),
     "client_results": _schema(
         ("result_id", L), ("run_at", T.TimestampType()), ("tariff_link_id", L), ("tariff_id", L), ("exit_code", I), ("new_link_id", L), ("finished_at", T.TimestampType())
     ),

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from decimal import Decimal
 
 from tariffwake import jobs
+from tariffwake.plans.published import PublishedTables
 from tariffwake.plans.reminders import CUT_OFFS, next_month
 from tariffwake.policy import Policy
 from tariffwake.sources.tables import BillingTables
@@ -25,7 +26,7 @@ def test_list_ranks_every_quoted_account_once(spark, sf0001, tmp_path):
     balances = {r["account_id"]: r["balance"] for r in jobs.available_balances(spark, sf0001).collect()}
     for _ in range(2):  # the second list of the day replaces the first
         jobs.reminder_priority_report(spark, sf0001, out_dir=str(tmp_path))
-    rows = sorted(spark.read.parquet(str(tmp_path)).collect(), key=lambda r: r["priority"])
+    rows = sorted(PublishedTables(str(tmp_path)).read(spark, "reminders").collect(), key=lambda r: r["priority"])
     assert [r["priority"] for r in rows] == list(range(1, len(quotes) + 1))
     assert [r["account_id"] for r in rows] == [r["account_id"] for r in sorted(rows, key=lambda r: (-r["score"], r["account_id"]))]
     for r in rows:
