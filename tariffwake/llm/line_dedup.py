@@ -14,8 +14,6 @@ document and get the same result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,27 +37,34 @@ def chunk_starts(lines: Column) -> Column:
 
         return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), first)
 
-    own = F.transform(lines, lambda line: F.xxhash64(line))
-    rolling = let(own, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i - 1))))
+    # The hash of a line is the seed for that of the line before it.
+    rolling = F.transform(lines, lambda line, i: F.xxhash64(line, F.get(lines, i - 1)))
     return F.concat(let(rolling, starts), F.array(F.size(lines)))
 
 
-def with_chunks(text: Column, body: Callable[[Column, Column], Column]) -> Column:
-    """``body`` of a text's lines and chunk starts."""
-    return let(F.split(text, LINE_ENDS), lambda lines: let(chunk_starts(lines), lambda starts: body(lines, starts)))
-
-
-def chunk_text(lines: Column, starts: Column, first: Column, last: Column | None = None) -> Column:
-    """The text of one chunk, or of all from ``first`` to ``last``."""
-    begin, end = F.get(starts, first), F.get(starts, (first if last is None else last) + 1)
-    return F.array_join(F.slice(lines, begin + 1, end - begin), "")
+def chunk_text(lines: Column, starts: Column, chunk: Column) -> Column:
+    begin = F.get(starts, chunk)
+    return F.array_join(F.slice(lines, begin + 1, F.get(starts, chunk + 1) - begin), "")
 
 
 def all_chunks(starts: Column) -> Column:
     return F.sequence(F.lit(0), F.size(starts) - 2)
 
 
-def in_passages(chunks: Column, lines: Column, starts: Column, least_chars: int) -> Column:
+def cut_texts(docs: DataFrame) -> DataFrame:
+    """Per row: ``number`` for its id and text, the ``starts`` of its chunks, and their hashes and lengths in ``chunks``."""
+
+    def described(lines: Column, starts: Column) -> Column:
+        def one(i: Column) -> Column:
+            return let(chunk_text(lines, starts, i), lambda text: F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("chars")))
+
+        return F.struct(starts.alias("starts"), F.transform(all_chunks(starts), one).alias("chunks"))
+
+    cut = let(F.split("text", LINE_ENDS), lambda lines: let(chunk_starts(lines), lambda starts: described(lines, starts)))
+    return docs.select(F.xxhash64("doc_id", "text").alias("number"), cut.alias("cut")).select("number", "cut.*")
+
+
+def in_passages(chunks: Column, chars: Column, least_chars: int) -> Column:
     """Those of the numbered ``chunks`` that follow each other for at least ``least_chars`` characters."""
 
     def rows(at: Column) -> Column:
@@ -67,48 +72,42 @@ def in_passages(chunks: Column, lines: Column, starts: Column, least_chars: int)
         lasts = F.filter(at, lambda chunk, i: ~F.get(at, i + 1).eqNullSafe(chunk + 1))
         return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
 
-    long = F.filter(let(F.array_sort(chunks), rows), lambda r: F.length(chunk_text(lines, starts, r["first"], r["last"])) >= least_chars)
-    return F.flatten(F.transform(long, lambda r: F.sequence(r["first"], r["last"])))
+    def length(row: Column) -> Column:
+        return F.aggregate(F.slice(chars, row["first"] + 1, row["last"] - row["first"] + 1), F.lit(0), lambda total, n: total + n)
+
+    long = F.filter(let(F.array_sort(chunks), rows), lambda row: length(row) >= least_chars)
+    return F.flatten(F.transform(long, lambda row: F.sequence(row["first"], row["last"])))
 
 
 def repeated_chunks(docs: DataFrame, least_chars: int) -> DataFrame:
-    """Chunks that an earlier place has too: ``key`` of the document and ``chunks``, their numbers in it.
+    """Chunks that an earlier place has too: ``key`` of the document, ``gone``, their numbers in it, and its ``starts``.
 
     Hashes alone find the candidates; only their text is then moved and compared.
     """
-    number = F.xxhash64("doc_id", "text").alias("number")
-    hashes = with_chunks(F.col("text"), lambda lines, starts: F.transform(all_chunks(starts), lambda i: F.xxhash64(chunk_text(lines, starts, i))))
-    # Spark would work the array out a second time to leave out empty ones, were this not an outer explode.
-    spots = docs.select(number, F.posexplode_outer(hashes).alias("chunk", "hash")).filter("hash is not null")
+    cut = saved(cut_texts(docs), "chunks")
+    spots = cut.select("number", F.posexplode("chunks.hash").alias("chunk", "hash"))
     repeated = spots.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    wanted = spots.join(repeated, "hash").groupBy("number").agg(F.collect_set("chunk").alias("chunks"))
-
-    def texts(lines: Column, starts: Column) -> Column:
-        one = lambda i: F.struct(i.alias("chunk"), chunk_text(lines, starts, i).alias("text"))
-        return F.transform(in_passages(F.col("chunks"), lines, starts, least_chars), one)
+    wanted = spots.join(repeated, "hash").groupBy("number").agg(F.collect_set("chunk").alias("wanted"))
+    wanted = cut.join(wanted, "number").select("number", "starts", F.col("chunks.chars").alias("chars"), in_passages(F.col("wanted"), F.col("chunks.chars"), least_chars).alias("wanted"))
+    wanted = saved(wanted.filter(F.size("wanted") > 0).dropDuplicates(["number"]), "repeated-places")
 
     key = document_key(F.col("doc_id"), F.col("text")).alias("key")
-    rows = docs.select(number, key, "text").join(wanted, "number").select("key", F.inline_outer(with_chunks(F.col("text"), texts)))
-    rows = saved(rows.filter("chunk is not null").withColumn("hash", F.xxhash64("text")), "repeated-chunks")
+    texts = let(F.split("text", LINE_ENDS), lambda lines: F.transform("wanted", lambda i: F.struct(i.alias("chunk"), chunk_text(lines, F.col("starts"), i).alias("text"))))
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("number"), key, "text").join(wanted, "number").select("number", "key", F.inline(texts))
+    rows = saved(rows.withColumn("hash", F.xxhash64("text")), "repeated-chunks")
     at = F.struct("key", "chunk")
     first = rows.groupBy("hash").agg(F.min(F.struct(at.alias("at"), "text")).alias("first"))
     copies = rows.join(first, "hash").filter((at != F.col("first.at")) & (F.col("text") == F.col("first.text")))
-    return copies.groupBy("key").agg(F.collect_set("chunk").alias("chunks"))
+    gone = copies.groupBy("number", "key").agg(F.collect_set("chunk").alias("gone")).join(wanted, "number")
+    return gone.select("key", "starts", in_passages(F.col("gone"), F.col("chars"), least_chars).alias("gone")).filter(F.size("gone") > 0)
 
 
 def remove_repeats(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``removed_chunks``, the number of chunks in them."""
     rows = docs.select(F.struct("*").alias("row"), document_key(F.col("doc_id"), F.col("text")).alias("key"))
     rows = rows.join(repeated_chunks(docs, least_chars), "key", "left")
-
-    def rest(lines: Column, starts: Column) -> Column:
-        def without(gone: Column) -> Column:
-            left = F.transform(F.array_except(all_chunks(starts), gone), lambda i: chunk_text(lines, starts, i))
-            return F.struct(F.array_join(left, "").alias("text"), F.size(gone).alias("removed"))
-
-        return let(in_passages(F.col("chunks"), lines, starts, least_chars), without)
-
-    whole = F.struct(F.col("row.text").alias("text"), F.lit(0).alias("removed"))
-    rows = rows.select("row", F.when(F.col("chunks").isNull(), whole).otherwise(with_chunks(F.col("row.text"), rest)).alias("cut"))
-    others = [F.col("row")[c].alias(c) if c != "text" else F.col("cut.text") for c in docs.columns if c != "removed_chunks"]
-    return rows.select(*others, F.col("cut.removed").alias("removed_chunks"))
+    starts = F.col("starts")
+    left = let(F.split("row.text", LINE_ENDS), lambda lines: F.transform(F.array_except(all_chunks(starts), "gone"), lambda i: chunk_text(lines, starts, i)))
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(left, ""))
+    others = [F.col("row")[c].alias(c) if c != "text" else text.alias("text") for c in docs.columns if c != "removed_chunks"]
+    return rows.select(*others, F.coalesce(F.size("gone"), F.lit(0)).alias("removed_chunks"))
