@@ -12,9 +12,10 @@ several values within one occurrence takes the windows that hold it out of the
 count. Several values may become one.
 
 Null and empty texts contain nothing. A question shorter than a window is one
-window of its own length. One under ``LEAST_WORDS`` words, like "Why?", is never
-reported, since it stands in many texts that have nothing to do with it. Equal questions are reported each; rows equal in id
-and text are one document.
+window of its own length. One under ``LEAST_WORDS`` words or ``LEAST_LETTERS``
+letters, like "Why?" or "What is it?", is never reported, since it stands in many
+texts that have nothing to do with it. Equal questions are reported each; rows
+equal in id and text are one document.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from tariffwake.llm.columns import document_key, let
 
 WINDOW = 8
-LEAST_WORDS = 4
+LEAST_WORDS = 3
+LEAST_LETTERS = 12
 BROADCAST_WINDOWS = 1_000_000
 # Units that follow a number in questions.
 UNITS = (
@@ -121,7 +123,7 @@ def contained_questions(docs: DataFrame, benchmark: DataFrame, least_share: floa
     """Per document and question it contains: ``key``, ``item_id``, ``share`` of windows found, ``reworded`` slots or not."""
     length = F.least(F.size("template"), F.lit(WINDOW))
     questions = with_words(benchmark.select("item_id", "text")).withColumn("question", F.xxhash64("text")).drop("text").dropDuplicates(["item_id", "question"])
-    questions = questions.filter(F.size("words") >= LEAST_WORDS)
+    questions = questions.filter((F.size("words") >= LEAST_WORDS) & (F.length(F.array_join("words", "")) >= LEAST_LETTERS))
     lengths = sorted(r[0] for r in questions.select(length).distinct().collect()) or [WINDOW]
     wanted = windows(questions.drop("item_id").dropDuplicates(["question"]), lengths).filter(F.col("length") == length)
     wanted = wanted.select("question", F.size("template").alias("n_words"), F.col("place").alias("item_place"), "hash")
