@@ -42,72 +42,73 @@ def chunk_starts(lines: Column) -> Column:
     return F.concat(let(rolling, starts), F.array(F.size(lines)))
 
 
-def chunk_text(lines: Column, starts: Column, chunk: Column) -> Column:
-    begin = F.get(starts, chunk)
-    return F.array_join(F.slice(lines, begin + 1, F.get(starts, chunk + 1) - begin), "")
+def text_of(lines: Column, begin: Column, end: Column) -> Column:
+    """The text from one line up to another, which is left out."""
+    return F.array_join(F.slice(lines, begin + 1, end - begin), "")
 
 
-def all_chunks(starts: Column) -> Column:
-    return F.sequence(F.lit(0), F.size(starts) - 2)
+def chunks_of(text: Column) -> Column:
+    """The chunks of a text in order: lines from ``begin`` up to ``end``, number of ``chars``, and ``hash``."""
 
+    def chunk(lines: Column, begin: Column, end: Column) -> Column:
+        own = lambda t: F.struct(begin.alias("begin"), end.alias("end"), F.length(t).alias("chars"), F.xxhash64(t).alias("hash"))
+        return let(text_of(lines, begin, end), own)
 
-def cut_texts(docs: DataFrame) -> DataFrame:
-    """Per row: ``number`` for its id and text, the ``starts`` of its chunks, and their hashes and lengths in ``chunks``."""
+    def chunks(lines: Column, starts: Column) -> Column:
+        return F.zip_with(F.slice(starts, 1, F.size(starts) - 1), F.slice(starts, 2, F.size(starts)), lambda a, b: chunk(lines, a, b))
 
-    def described(lines: Column, starts: Column) -> Column:
-        def one(i: Column) -> Column:
-            return let(chunk_text(lines, starts, i), lambda text: F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("chars")))
+    return let(F.split(text, LINE_ENDS), lambda lines: let(chunk_starts(lines), lambda starts: chunks(lines, starts)))
 
-        return F.struct(starts.alias("starts"), F.transform(all_chunks(starts), one).alias("chunks"))
 
-    cut = let(F.split("text", LINE_ENDS), lambda lines: let(chunk_starts(lines), lambda starts: described(lines, starts)))
-    return docs.select(F.xxhash64("doc_id", "text").alias("number"), cut.alias("cut")).select("number", "cut.*")
-
-
-def in_passages(chunks: Column, chars: Column, least_chars: int) -> Column:
-    """Those of the numbered ``chunks`` that follow each other for at least ``least_chars`` characters."""
+def passages(chunks: Column, least_chars: int) -> Column:
+    """Rows of ``chunks`` that follow each other for at least ``least_chars`` characters, each an array."""
 
     def rows(at: Column) -> Column:
-        firsts = F.filter(at, lambda chunk, i: ~F.get(at, i - 1).eqNullSafe(chunk - 1))
-        lasts = F.filter(at, lambda chunk, i: ~F.get(at, i + 1).eqNullSafe(chunk + 1))
-        return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
+        places = F.sequence(F.lit(0), F.size(at) - 1)
+        firsts = F.filter(places, lambda i: ~F.get(at, i - 1)["end"].eqNullSafe(F.get(at, i)["begin"]))
+        lasts = F.filter(places, lambda i: ~F.get(at, i + 1)["begin"].eqNullSafe(F.get(at, i)["end"]))
+        return F.zip_with(firsts, lasts, lambda a, b: F.slice(at, a + 1, b - a + 1))
 
-    def length(row: Column) -> Column:
-        return F.aggregate(F.slice(chars, row["first"] + 1, row["last"] - row["first"] + 1), F.lit(0), lambda total, n: total + n)
+    def chars(row: Column) -> Column:
+        return F.aggregate(row, F.lit(0), lambda total, chunk: total + chunk["chars"])
 
-    long = F.filter(let(F.array_sort(chunks), rows), lambda row: length(row) >= least_chars)
-    return F.flatten(F.transform(long, lambda row: F.sequence(row["first"], row["last"])))
+    return F.filter(let(F.array_sort(chunks), rows), lambda row: chars(row) >= least_chars)
 
 
-def repeated_chunks(docs: DataFrame, least_chars: int) -> DataFrame:
-    """Chunks that an earlier place has too: ``key`` of the document, ``gone``, their numbers in it, and its ``starts``.
+def repeated_passages(docs: DataFrame, least_chars: int) -> DataFrame:
+    """Passages that earlier places have too: ``key`` of the document and ``gone``, its passages as arrays of chunks.
 
     Hashes alone find the candidates; only their text is then moved and compared.
+    Should different texts have one hash, none of them goes.
     """
-    cut = saved(cut_texts(docs), "chunks")
-    spots = cut.select("number", F.posexplode("chunks.hash").alias("chunk", "hash"))
+    number = F.xxhash64("doc_id", "text").alias("number")
+    place = F.struct("begin", "end", "chars")
+    cut = saved(docs.select(number, chunks_of(F.col("text")).alias("chunks")), "chunks")
+    spots = cut.select("number", F.inline("chunks"))
     repeated = spots.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    wanted = spots.join(repeated, "hash").groupBy("number").agg(F.collect_set("chunk").alias("wanted"))
-    wanted = cut.join(wanted, "number").select("number", "starts", F.col("chunks.chars").alias("chars"), in_passages(F.col("wanted"), F.col("chunks.chars"), least_chars).alias("wanted"))
-    wanted = saved(wanted.filter(F.size("wanted") > 0).dropDuplicates(["number"]), "repeated-places")
+    wanted = spots.join(repeated, "hash").groupBy("number").agg(F.collect_set(place).alias("places"))
+    wanted = wanted.select("number", F.flatten(passages(F.col("places"), least_chars)).alias("places")).filter(F.size("places") > 0)
 
     key = document_key(F.col("doc_id"), F.col("text")).alias("key")
-    texts = let(F.split("text", LINE_ENDS), lambda lines: F.transform("wanted", lambda i: F.struct(i.alias("chunk"), chunk_text(lines, F.col("starts"), i).alias("text"))))
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("number"), key, "text").join(wanted, "number").select("number", "key", F.inline(texts))
+    texts = let(F.split("text", LINE_ENDS), lambda lines: F.transform("places", lambda p: F.struct(p.alias("place"), text_of(lines, p["begin"], p["end"]).alias("text"))))
+    rows = docs.select(number, key, "text").join(wanted, "number").select("key", F.inline_outer(texts))
     rows = saved(rows.withColumn("hash", F.xxhash64("text")), "repeated-chunks")
-    at = F.struct("key", "chunk")
-    first = rows.groupBy("hash").agg(F.min(F.struct(at.alias("at"), "text")).alias("first"))
-    copies = rows.join(first, "hash").filter((at != F.col("first.at")) & (F.col("text") == F.col("first.text")))
-    gone = copies.groupBy("number", "key").agg(F.collect_set("chunk").alias("gone")).join(wanted, "number")
-    return gone.select("key", "starts", in_passages(F.col("gone"), F.col("chars"), least_chars).alias("gone")).filter(F.size("gone") > 0)
+    at = F.struct("key", "place.begin")
+    first = rows.groupBy("hash").agg(F.min(at).alias("first"), (F.min("text") == F.max("text")).alias("equal")).filter("equal")
+    copies = rows.select("key", "place", "hash").join(first, "hash").filter(at != F.col("first"))
+    return copies.groupBy("key").agg(passages(F.collect_set("place"), least_chars).alias("gone")).filter(F.size("gone") > 0)
 
 
 def remove_repeats(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``removed_chunks``, the number of chunks in them."""
     rows = docs.select(F.struct("*").alias("row"), document_key(F.col("doc_id"), F.col("text")).alias("key"))
-    rows = rows.join(repeated_chunks(docs, least_chars), "key", "left")
-    starts = F.col("starts")
-    left = let(F.split("row.text", LINE_ENDS), lambda lines: F.transform(F.array_except(all_chunks(starts), "gone"), lambda i: chunk_text(lines, starts, i)))
-    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(left, ""))
+    rows = rows.join(repeated_passages(docs, least_chars), "key", "left")
+
+    def rest(lines: Column) -> Column:
+        begins = F.concat(F.array(F.lit(0)), F.transform("gone", lambda row: F.element_at(row, -1)["end"]))
+        ends = F.concat(F.transform("gone", lambda row: row[0]["begin"]), F.array(F.size(lines)))
+        return F.array_join(F.zip_with(begins, ends, lambda a, b: text_of(lines, a, b)), "")
+
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(let(F.split("row.text", LINE_ENDS), rest))
     others = [F.col("row")[c].alias(c) if c != "text" else text.alias("text") for c in docs.columns if c != "removed_chunks"]
-    return rows.select(*others, F.coalesce(F.size("gone"), F.lit(0)).alias("removed_chunks"))
+    return rows.select(*others, F.when(F.col("gone").isNull(), 0).otherwise(F.size(F.flatten("gone"))).alias("removed_chunks"))
