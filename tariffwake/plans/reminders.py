@@ -23,6 +23,8 @@ from tariffwake.sources.workspace import settle
 CUT_OFFS = tuple(date(2026, month, 1) for month in (7, 8, 9, 10))
 HOUR = 3600
 LOOK_BACK = 30 * DAY
+# Bookings that one task sorts and sums.
+TASK_BOOKINGS = 500_000
 FEATURES = ("gap", "gap_share", "price", "funds", "paid", "payments", "paid_over_gap", "log_days_since_payment", "log_days_blocked")
 
 
@@ -67,14 +69,18 @@ def booked_funds(ledger: DataFrame, months: list[date]) -> DataFrame:
     """Per account and month: the sum booked before it, the highest sum reached in it, and payments in the days before it.
 
     Running sums are taken within each hour first and then over the hours, so
-    an account with very many bookings is not summed in one task.
+    an account with very many bookings is not summed in one task.  The number of
+    tasks follows the ledger, so that none needs more memory when it grows.
     """
+    tasks = ledger.count() // TASK_BOOKINGS + 1
     amount, payment = F.col("amount"), F.col("kind") == "payment"
     rows = ledger.select("account_id", "posted_at", "amount", "kind", F.floor(F.unix_seconds("posted_at") / HOUR).alias("hour"))
+    rows = rows.repartition(tasks, "account_id", "hour")
     running = F.sum("amount").over(Window.partitionBy("account_id", "hour").orderBy("posted_at"))
     hours = rows.withColumn("running", running).groupBy("account_id", "hour").agg(
         F.sum(amount).alias("net"), F.max("running").alias("top"), F.sum(F.when(payment, amount)).alias("paid"), F.count(F.when(payment, 1)).alias("payments")
     )
+    hours = hours.repartition(tasks, "account_id")
     earlier = Window.partitionBy("account_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = hours.withColumn("top", F.coalesce(F.sum("net").over(earlier), F.lit(0)) + F.col("top")).withColumn("at", F.col("hour") * HOUR)
 

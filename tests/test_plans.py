@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tariffwake import jobs
+from tariffwake.plans import reminders
 from tariffwake.plans.runs import lane_records
 from tariffwake.sources.tables import BillingTables
 
@@ -102,6 +103,21 @@ def test_payments_are_aggregated_per_account_before_any_join(spark, sf0001, name
         assert "Aggregate" in first, first
 
 
+def shuffled_parts(df) -> list[int]:
+    """Numbers of partitions that the plan itself asks for, which don't depend on settings."""
+    return [int(n) for n in re.findall(r"hashpartitioning\([^\n]*, (\d+)\), REPARTITION_BY_NUM", physical_plan(df))]
+
+
+def test_past_bookings_are_spread_over_more_tasks_as_the_ledger_grows(spark, monkeypatch):
+    ledger = spark.range(1000).selectExpr("id % 7 account_id", "timestamp_seconds(1782000000 + id * 600) posted_at", "cast(id % 5 - 2 as decimal(18, 2)) amount", "'payment' kind")
+    months = list(reminders.CUT_OFFS)
+    expected = reminders.booked_funds(ledger, months).orderBy("account_id", "cut_off").collect()
+    monkeypatch.setattr(reminders, "TASK_BOOKINGS", 100)
+    funds = reminders.booked_funds(ledger, months)
+    assert shuffled_parts(funds) == [11, 11]
+    assert funds.orderBy("account_id", "cut_off").collect() == expected
+
+
 def test_shuffle_sizing_grows_with_the_input_within_bounds():
     from tariffwake.session import scale_conf
 
