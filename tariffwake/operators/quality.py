@@ -12,6 +12,9 @@ from tariffwake.functions.money import difference
 from tariffwake.policy import KNOWN_STATES
 from tariffwake.sources.tables import BILLING_SCHEMAS, TABLE_KEYS, BillingTables
 
+# Distinct payments that one task remembers while it counts them.
+TASK_PAYMENTS = 500_000
+
 # Foreign references between the billing tables: (child table, column, parent table, column, excluded value).
 REFERENCES = (
     ("temp_payments", "account_id", "accounts", "id", None),
@@ -107,12 +110,19 @@ def quarantine_bad_payments(tables: BillingTables) -> DataFrame:
 
 
 def payment_queue_backlog(queue: DataFrame) -> DataFrame:
-    return queue.groupBy("is_locked").agg(
-        F.count("*").alias("rows"),
-        F.countDistinct("id").alias("payments"),
-        F.countDistinct("account_id").alias("accounts"),
-        F.min("paid_at").alias("oldest_paid_at"),
-        F.max("id").alias("newest_id"),
+    """Per state: rows, distinct payments and accounts, and the oldest and newest payment.
+
+    Payments are dealt by id to as many tasks as the queue needs, so that none has
+    to remember more ids when it grows.  Accounts are counted apart from them.
+    """
+    tasks = queue.count() // TASK_PAYMENTS + 1
+    ids = queue.select("is_locked", "id", "paid_at").repartition(tasks, "id").groupBy("is_locked", "id")
+    payments = ids.agg(F.count("*").alias("rows"), F.min("paid_at").alias("paid_at")).groupBy("is_locked").agg(
+        F.sum("rows").alias("rows"), F.count("id").alias("payments"), F.min("paid_at").alias("oldest_paid_at"), F.max("id").alias("newest_id")
+    )
+    accounts = queue.groupBy("is_locked").agg(F.countDistinct("account_id").alias("accounts"))
+    return payments.join(accounts, payments["is_locked"].eqNullSafe(accounts["is_locked"])).select(
+        payments["is_locked"], "rows", "payments", "accounts", "oldest_paid_at", "newest_id"
     )
 
 

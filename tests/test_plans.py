@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tariffwake import jobs
+from tariffwake.operators import quality
 from tariffwake.plans import reminders
 from tariffwake.plans.runs import lane_records
 from tariffwake.sources.tables import BillingTables
@@ -108,6 +109,16 @@ def shuffled_parts(df) -> list[int]:
     return [int(n) for n in re.findall(r"hashpartitioning\([^\n]*, (\d+)\), REPARTITION_BY_NUM", physical_plan(df))]
 
 
+def test_backlog_spreads_payments_over_more_tasks_as_the_queue_grows(spark, monkeypatch):
+    payments = spark.range(1000).selectExpr("id", "id % 7 account_id", "if(id % 3 = 0, null, 14) is_locked", "timestamp_seconds(id) paid_at")
+    expected = quality.payment_queue_backlog(payments).orderBy("is_locked").collect()
+    monkeypatch.setattr(quality, "TASK_PAYMENTS", 100)
+    backlog = quality.payment_queue_backlog(payments)
+    assert shuffled_parts(backlog) == [11]
+    assert backlog.orderBy("is_locked").collect() == expected
+    assert [(r["is_locked"], r["rows"], r["payments"], r["accounts"], r["newest_id"]) for r in expected] == [(None, 334, 334, 7, 999), (14, 666, 666, 7, 998)]
+
+
 def test_past_bookings_are_spread_over_more_tasks_as_the_ledger_grows(spark, monkeypatch):
     ledger = spark.range(1000).selectExpr("id % 7 account_id", "timestamp_seconds(1782000000 + id * 600) posted_at", "cast(id % 5 - 2 as decimal(18, 2)) amount", "'payment' kind")
     months = list(reminders.CUT_OFFS)
