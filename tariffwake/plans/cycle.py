@@ -147,6 +147,15 @@ def hosting_lane(tables: BillingTables, first_payments: DataFrame) -> tuple[Data
     return candidates, lane_records(candidates, "hosting")
 
 
+def apart(records: DataFrame) -> DataFrame:
+    """A lane's records, shuffled by link so that its joins end in a stage of their own.
+
+    All lanes are partitioned by account.  Without this, Spark runs the joins of every
+    lane one after another within one task, which holds the memory of all their sorts.
+    """
+    return records.repartition("account_id", "tariff_link_id")
+
+
 def funded_accounts(domain_records: DataFrame) -> DataFrame:
     return domain_records.select("as_of", "account_id").distinct()
 
@@ -163,6 +172,7 @@ def activation_cycle(tables: BillingTables, as_of=None, queue: DataFrame | None
     classified, internet = internet_lane(tables, lanes.first(internet_routed()), runs)
     domain_first = lanes.first(domain_routed())
     domain, domain_recs = domain_lane(tables, domain_first)
+    domain_recs = apart(domain_recs)
     funded = funded_accounts(domain_recs)
     handed = (
         domain_first.join(funded, ["as_of", "account_id"])
@@ -176,7 +186,7 @@ def activation_cycle(tables: BillingTables, as_of=None, queue: DataFrame | None
         .agg(F.min("first_payment_id").alias("first_payment_id"))
     )
     hosting, hosting_recs = hosting_lane(tables, hosting_first)
-    records = internet.unionByName(domain_recs).unionByName(hosting_recs)
+    records = apart(internet).unionByName(domain_recs).unionByName(apart(hosting_recs))
     return CycleResult(records, classified, domain, hosting, funded)
 
 

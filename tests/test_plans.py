@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import takewhile
 
 import pytest
 
@@ -104,6 +105,16 @@ def test_payments_are_aggregated_per_account_before_any_join(spark, sf0001, name
         assert "Aggregate" in first, first
 
 
+def test_joins_of_each_lane_end_in_a_stage_of_their_own(spark, sf0001):
+    """One task must not hold the sorts of all lanes."""
+    lines = physical_plan(result(spark, sf0001, "activation_cycle")).splitlines()
+    joins = [i for i, line in enumerate(lines) if "SortMergeJoin" in line]
+    assert joins
+    for i in joins:
+        above = list(takewhile(lambda op: not op.startswith("Union"), _ancestors(lines, i)))
+        assert any(op.startswith("Exchange") for op in above), lines[i]
+
+
 def shuffled_parts(df) -> list[int]:
     """Numbers of partitions that the plan itself asks for, which don't depend on settings."""
     return [int(n) for n in re.findall(r"hashpartitioning\([^\n]*, (\d+)\), REPARTITION_BY_NUM", physical_plan(df))]
