@@ -3,8 +3,8 @@
 Every lane starts from one row per paying account (its lowest payment id),
 so repeated and hot-account payments are merged before any join.  The
 account-sized inputs (accounts, links, users, history) are all joined on
-``account_id``: Spark shuffles each of them once by that key and chains the
-sort-merge joins without re-shuffling, while the price and period catalogues
+``account_id``: each is dealt once by that key, to tasks whose number follows
+the tables, and the sort-merge joins are chained without re-shuffling, while the price and period catalogues
 are broadcast.  The final ``DISTINCT`` groups by keys that include
 ``account_id`` and so reuses the same partitioning.
 """
@@ -36,12 +36,13 @@ RECORD_COLUMNS = (
 
 
 def _balances(tables: BillingTables) -> DataFrame:
-    return tables["accounts"].select(
+    balances = tables["accounts"].select(
         F.col("id").alias("account_id"),
         available_balance(F.col("balance"), F.col("credit")).alias("balance"),
         "vat_rate",
         "sale_tax_rate",
     )
+    return tables.by_account(balances)
 
 
 def internet_candidates(tables: BillingTables, first_payments: DataFrame) -> DataFrame:
@@ -57,10 +58,10 @@ def internet_candidates(tables: BillingTables, first_payments: DataFrame) -> Dat
     periods = tables.catalogue("discount_periods").select(F.col("id").alias("discount_period_id"), "end_date")
     rows = (
         first_payments.join(_balances(tables), "account_id")
-        .join(links, "account_id")
+        .join(tables.by_account(links), "account_id")
         .join(periods, "discount_period_id")
         .join(target_traffic_prices(tables), "next_tariff_id")
-        .join(live_users(tables), "account_id")
+        .join(tables.by_account(live_users(tables)), "account_id")
     )
     cost = taxed(F.col("base_cost"), F.col("vat_rate"), F.col("sale_tax_rate"))
     time_left = enough_time(F.col("end_date"), F.col("as_of"), policy.min_seconds_left)
@@ -102,9 +103,9 @@ def history_lane_candidates(tables: BillingTables, first_payments: DataFrame, bl
         prices = F.broadcast(prices)
     rows = (
         first_payments.join(_balances(tables), "account_id")
-        .join(links, "account_id")
-        .join(target, "account_id")
-        .join(live_users(tables), "account_id")
+        .join(tables.by_account(links), "account_id")
+        .join(tables.by_account(target), "account_id")
+        .join(tables.by_account(live_users(tables)), "account_id")
         .join(prices, "next_tariff_id")
     )
     grouped = rows.groupBy(
@@ -131,7 +132,7 @@ def internet_records(tables: BillingTables, classified: DataFrame, flexible: Dat
     # One row per run instant, so broadcasting it is always safe.
     flex = F.broadcast(flexible.select("as_of", F.col("discount_period_id").alias("flexible_period_id")))
     acct = account_periods.select("account_id", F.col("discount_period_id").alias("account_period_id"))
-    joined = chosen.join(flex, "as_of", "left").join(acct, "account_id", "left")
+    joined = chosen.join(flex, "as_of", "left").join(tables.by_account(acct), "account_id", "left")
     period = F.when(F.col("outcome") == "flexible", F.col("flexible_period_id")).otherwise(F.col("account_period_id"))
     return joined.select("as_of", F.col("outcome").alias("kind"), *_record_fields(period, "next_tariff_id"))
 

@@ -61,8 +61,8 @@ class LaneSummary:
     @classmethod
     def of(cls, tables: BillingTables, queue: DataFrame, as_of=None) -> LaneSummary:
         keys = ("as_of",) if "as_of" in queue.columns else ()
-        summary = state_summary(queue, keys=keys)
-        flags = account_lane_flags(tables["account_tariff_link"], tables.policy)
+        summary = tables.by_account(state_summary(queue, keys=keys))
+        flags = tables.by_account(account_lane_flags(tables["account_tariff_link"], tables.policy))
         rows = summary.join(flags, "account_id", "left").select(
             *keys, "account_id", "is_locked", "first_payment_id",
             F.coalesce("to_domain", F.lit(False)).alias("to_domain"),
@@ -147,13 +147,13 @@ def hosting_lane(tables: BillingTables, first_payments: DataFrame) -> tuple[Data
     return candidates, lane_records(candidates, "hosting")
 
 
-def apart(records: DataFrame) -> DataFrame:
+def apart(tables: BillingTables, records: DataFrame) -> DataFrame:
     """A lane's records, shuffled by link so that its joins end in a stage of their own.
 
     All lanes are partitioned by account.  Without this, Spark runs the joins of every
     lane one after another within one task, which holds the memory of all their sorts.
     """
-    return records.repartition("account_id", "tariff_link_id")
+    return tables.by_account(records, "tariff_link_id")
 
 
 def funded_accounts(domain_records: DataFrame) -> DataFrame:
@@ -172,21 +172,21 @@ def activation_cycle(tables: BillingTables, as_of=None, queue: DataFrame | None
     classified, internet = internet_lane(tables, lanes.first(internet_routed()), runs)
     domain_first = lanes.first(domain_routed())
     domain, domain_recs = domain_lane(tables, domain_first)
-    domain_recs = apart(domain_recs)
+    domain_recs = apart(tables, domain_recs)
     funded = funded_accounts(domain_recs)
     handed = (
         domain_first.join(funded, ["as_of", "account_id"])
         .join(lanes.flags.filter(F.col("to_hosting")).select("account_id"), "account_id")
         .select("as_of", "account_id", "first_payment_id")
     )
-    hosting_first = (
+    hosting_first = tables.by_account(
         lanes.first(hosting_before_handoff())
         .unionByName(handed)
         .groupBy("as_of", "account_id")
         .agg(F.min("first_payment_id").alias("first_payment_id"))
     )
     hosting, hosting_recs = hosting_lane(tables, hosting_first)
-    records = apart(internet).unionByName(domain_recs).unionByName(apart(hosting_recs))
+    records = apart(tables, internet).unionByName(domain_recs).unionByName(apart(tables, hosting_recs))
     return CycleResult(records, classified, domain, hosting, funded)
 
 
@@ -208,12 +208,12 @@ def _single_run_firsts(queue: DataFrame, condition: F.Column, as_of) -> DataFram
 
 def domain_run(tables: BillingTables, as_of=None) -> tuple[DataFrame, DataFrame]:
     """Domain lane on the queue as given: states 12 and 13."""
-    return domain_lane(tables, _single_run_firsts(tables["temp_payments"], domain_as_given(), as_of))
+    return domain_lane(tables, tables.by_account(_single_run_firsts(tables["temp_payments"], domain_as_given(), as_of)))
 
 
 def hosting_run(tables: BillingTables, as_of=None) -> tuple[DataFrame, DataFrame]:
     """Hosting lane on the queue as given: states 22 and 23."""
-    return hosting_lane(tables, _single_run_firsts(tables["temp_payments"], hosting_as_given(), as_of))
+    return hosting_lane(tables, tables.by_account(_single_run_firsts(tables["temp_payments"], hosting_as_given(), as_of)))
 
 
 def overlooked_internet_links(tables: BillingTables, as_of=None) -> DataFrame:

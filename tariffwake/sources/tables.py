@@ -77,6 +77,10 @@ TABLE_KEYS["users_accounts"] = ("uid", "account_id")
 # Fixed-size catalogue tables: candidates for broadcasting after a size check.
 CATALOGUE_TABLES = ("discount_periods", "services_data", "periodic_services_data", "wholesale_tariffs", "once_service_data", "tariffs_flexible")
 
+# Tables with rows for every account, and how many of their rows one task can take.
+ACCOUNT_TABLES = ("accounts", "users_accounts", "account_tariff_link", "tariffs_history")
+TASK_ROWS = 400_000
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores an incompatible type."""
@@ -202,6 +206,7 @@ class BillingTables(Mapping[str, DataFrame]):
         self.policy = policy or Policy()
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._small: dict[str, bool] = {}
+        self._account_tasks: int | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, policy: Policy | None = None, validate: bool = True) -> BillingTables:
@@ -223,6 +228,7 @@ class BillingTables(Mapping[str, DataFrame]):
     def replace(self, **frames: DataFrame) -> BillingTables:
         other = BillingTables(self.spark, self.folder, {**self._frames, **frames}, self.policy, self.validate)
         other._small = {k: v for k, v in self._small.items() if k not in frames}
+        other._account_tasks = None if frames.keys() & set(ACCOUNT_TABLES) else self._account_tasks
         return other
 
     def is_small(self, name: str) -> bool:
@@ -258,3 +264,17 @@ class BillingTables(Mapping[str, DataFrame]):
 
     def all_small(self, names: Iterable[str]) -> bool:
         return all(self.is_small(n) for n in names)
+
+    def by_account(self, df: DataFrame, *further: str) -> DataFrame:
+        """``df`` dealt by account, and ``further`` columns, to as many tasks as the account tables need.
+
+        Rows of an account that are to be joined meet without another shuffle, and no
+        task needs more memory when the tables grow.  The tables are counted once per
+        snapshot, which reads no column data; small ones are left to Spark.
+        """
+        if self._account_tasks is None:
+            rows = reduce(DataFrame.unionAll, [self[n].select(F.lit(1)) for n in ACCOUNT_TABLES])
+            self._account_tasks = rows.count() // TASK_ROWS + 1
+        if self._account_tasks > 1:
+            return df.repartition(self._account_tasks, "account_id", *further)
+        return df.repartition("account_id", *further) if further else df

@@ -11,6 +11,7 @@ from tariffwake import jobs
 from tariffwake.operators import quality
 from tariffwake.plans import reminders
 from tariffwake.plans.runs import lane_records
+from tariffwake.sources import tables
 from tariffwake.sources.tables import BillingTables
 
 # One job per module family, plus the composed runs.
@@ -149,3 +150,14 @@ def test_shuffle_sizing_grows_with_the_input_within_bounds():
     assert partitions(10**6) == 200
     assert partitions(10 * 2**40) == 10 * 1024
     assert partitions(100 * 2**40) == 100_000
+
+
+@pytest.mark.parametrize("name", ["activation_cycle", "replay_daily_runs"])
+def test_accounts_are_spread_over_more_tasks_as_the_tables_grow(spark, sf0001, monkeypatch, name):
+    """No task of a cycle's joins needs more memory when there are more accounts."""
+    expected = sorted(map(str, result(spark, sf0001, name).collect()))
+    monkeypatch.setattr(tables, "TASK_ROWS", 200)
+    spread = result(spark, sf0001, name)
+    rows = sum(tables.read_billing_table(spark, sf0001, t).count() for t in tables.ACCOUNT_TABLES)
+    assert set(shuffled_parts(spread)) == {rows // 200 + 1}
+    assert sorted(map(str, spread.collect())) == expected
