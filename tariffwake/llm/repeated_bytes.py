@@ -48,7 +48,9 @@ _PLACE = np.uint64(0xFFFFFFFF)
 # Anchors are named by 48 bits of their hash, the upper ones.  Two that share a name cost work, but no stretch.
 _NAME = np.uint64(0xFFFFFFFFFFFF0000)
 
-_PIECES = "part bigint, block bigint, route bigint, anchor bigint, content bigint, shift int, piece binary, first_doc bigint, last_doc bigint"
+_PIECES = "part bigint, block bigint, n int, size int, packed binary"
+# What is known of a piece, beside its text.
+_PIECE = np.dtype([("route", "u8"), ("anchor", "i8"), ("content", "i8"), ("first_doc", "i8"), ("last_doc", "i8"), ("shift", "i4"), ("size", "i4")])
 _ANSWERS = "block bigint, anchor bigint, content bigint, first int, last int, doc bigint"
 _CUTS = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
 
@@ -97,7 +99,8 @@ def anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarr
     first = np.maximum(first, starts[doc])
     last = np.minimum(last, np.append(starts[1:], len(data))[doc] - length)
     within = first <= last
-    return first[within], last[within], hashes[place[within]] & _NAME
+    # The lowest hashes are much alike; multiplied, they spread evenly over the parts.
+    return first[within], last[within], hashes[place[within]] * _FACTOR & _NAME
 
 
 def chunks(block: pa.Table, length: int) -> Iterator[Chunk]:
@@ -133,13 +136,42 @@ def contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
+def part_slices(hashes: np.ndarray, parts: int) -> tuple[list[int], list[slice]]:
+    """The parts that ordered hashes belong to, and where each part's hashes are."""
+    part = part_of(hashes, parts)
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    return part[starts].tolist(), [slice(a, b) for a, b in zip(starts, np.append(starts[1:], len(part)), strict=True)]
+
+
 def packed(names: np.ndarray) -> bytes:
-    return np.ascontiguousarray(names).view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+    """Six bytes of each name, all first ones together, then all second ones: ordered names then compress well."""
+    return np.ascontiguousarray(names).view(np.uint8).reshape(-1, 8)[:, 2:].T.tobytes()
 
 
 def unpacked(column: pa.ChunkedArray) -> np.ndarray:
-    short = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 6)
-    return np.pad(short, ((0, 0), (2, 0))).view(np.uint64).ravel()
+    short = [np.frombuffer(value, np.uint8).reshape(6, -1) for value in column.to_pylist()]
+    names = np.concatenate(short or [np.zeros((6, 0), np.uint8)], axis=1).T
+    return np.ascontiguousarray(np.pad(names, ((0, 0), (2, 0)))).view(np.uint64).ravel()
+
+
+def packed_pieces(about: np.ndarray, pieces: list[bytes]) -> tuple[int, int, bytes]:
+    """How many pieces, their bytes in all, and both ``about`` (a ``_PIECE`` each) and the text, compressed."""
+    data = about.view(np.uint8).reshape(len(about), -1).T.tobytes() + b"".join(pieces)
+    return len(about), len(data), pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unpacked_pieces(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The block of each piece, what is known of it, and its text."""
+    numbers, about, texts = rows["n"].to_numpy(), [np.zeros(0, _PIECE)], []
+    for n, size, value in zip(numbers.tolist(), rows["size"].to_pylist(), rows["packed"], strict=True):
+        data = pa.decompress(value.as_buffer(), size, codec="zstd")
+        width = n * _PIECE.itemsize
+        about.append(np.ascontiguousarray(np.frombuffer(data, np.uint8, width).reshape(-1, n).T).view(_PIECE).ravel())
+        texts.append(memoryview(data)[width:])
+    about = np.concatenate(about)
+    ends = np.cumsum(about["size"], dtype=np.int64)
+    text = pa.Array.from_buffers(pa.large_binary(), len(about), [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(b"".join(texts))])
+    return np.repeat(rows["block"].to_numpy(), numbers), about, text
 
 
 def content_hash(piece: bytes) -> int:
@@ -152,11 +184,9 @@ def _count_anchors(length: int, parts: int):
     def count(block: pa.Table) -> pa.Table:
         found = [chunk.different_anchors() for chunk in chunks(block, length)]
         hashes, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-        part = part_of(hashes, parts)
-        edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else np.zeros(1, np.int64)
-        slices = [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        part, slices = part_slices(hashes, parts)
         columns = {
-            "part": pa.array([part[s.start] for s in slices], pa.int64()),
+            "part": pa.array(part, pa.int64()),
             "block": pa.array([block["block"][0].as_py()] * len(slices), pa.int64()),
             "hashes": pa.array([packed(hashes[s]) for s in slices], pa.binary()),
             "counts": pa.array([counts[s].astype(np.int32).tobytes() for s in slices], pa.binary()),
@@ -186,6 +216,7 @@ def _repeated_anchors(crowded: int):
 def _block_pieces(length: int, parts: int):
     """The different pieces of a block around repeated anchors, with the lowest and highest document that has each.
 
+    They travel compressed, a row for each part, as neighbouring pieces have most of their text in common with others.
     A part of a piece has the hash of the whole piece as ``content``, and its place there as ``shift``.
     """
 
@@ -213,19 +244,17 @@ def _block_pieces(length: int, parts: int):
                 stretch = piece[shift : shift + length]
                 rows.append((content_hash(stretch) & 0xFFFFFFFFFFFFFFFF, anchor, content, shift, stretch, lowest, highest))
         route, anchor, content, shift, piece, lowest, highest = zip(*rows, strict=True) if rows else [()] * 7
-        route = np.array(route, np.uint64)
-        columns = (
-            part_of(route, parts),
-            np.full(len(route), number or 0, np.int64),
-            route.view(np.int64),
-            np.array(anchor, np.uint64).view(np.int64),
-            np.array(content, np.int64),
-            np.array(shift, np.int32),
-            pa.array(piece, pa.binary()),
-            np.array(lowest, np.int64),
-            np.array(highest, np.int64),
-        )
-        return pa.table(list(columns), [field.split()[0] for field in _PIECES.split(", ")])
+        about = np.zeros(len(rows), _PIECE)
+        about["route"], about["anchor"] = np.array(route, np.uint64), np.array(anchor, np.uint64).view(np.int64)
+        about["content"], about["shift"], about["size"] = content, shift, list(map(len, piece))
+        about["first_doc"], about["last_doc"] = lowest, highest
+        order = np.argsort(about["route"], kind="stable")
+        about = about[order]
+        part, slices = part_slices(about["route"], parts)
+        sent = [(p, number, *packed_pieces(about[s], [piece[i] for i in order[s]])) for p, s in zip(part, slices, strict=True)]
+        types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+        columns = zip(*sent, strict=True) if sent else [()] * 5
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [field.split()[0] for field in _PIECES.split(", ")])
 
     return pieces
 
@@ -249,14 +278,16 @@ def _part_answers(length: int):
     """For each piece of a block, the stretches that a document below its highest one has, and the lowest such document."""
 
     def answers(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("route").combine_chunks()
-        encoded = rows["piece"].combine_chunks().dictionary_encode()
+        block, about, text = unpacked_pieces(rows)
+        order = np.argsort(about["route"], kind="stable")
+        block, about = block[order], about[order]
+        encoded = text.take(pa.array(order)).dictionary_encode()
         which, pieces = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
         docs = np.full(len(pieces), np.iinfo(np.int64).max)
-        np.minimum.at(docs, which, rows["first_doc"].to_numpy())
+        np.minimum.at(docs, which, about["first_doc"])
         # Pieces are numbered in order of their route; a route's pieces stay together.
         _, leader = np.unique(which, return_index=True)
-        route = rows["route"].to_numpy()[leader]
+        route = about["route"][leader]
         # A piece that is its anchor's only one has no stretch in common with others.
         starts = np.flatnonzero(np.concatenate([[True], route[1:] != route[:-1]]))
         alone = np.repeat(np.diff(starts, append=len(route)) == 1, np.diff(starts, append=len(route)))
@@ -279,17 +310,15 @@ def _part_answers(length: int):
         begin = np.cumsum(size) - size
         row = np.repeat(np.arange(len(which)), size[which])
         at = np.arange(len(row)) - np.repeat(np.cumsum(size[which]) - size[which], size[which]) + begin[which[row]]
-        useful = doc[at] < rows["last_doc"].to_numpy()[row]
+        useful = doc[at] < about["last_doc"][row]
         row, at = row[useful], at[useful]
-        shift = rows["shift"].to_numpy()[row]
-        content, whole = rows["content"].to_numpy()[row], which[row]
+        shift, content, whole = about["shift"][row], about["content"][row], which[row]
         hashes = np.zeros(len(pieces), np.int64)
         for i in np.unique(whole[content == 0]):
             hashes[i] = content_hash(pieces[i])
-        taken = rows.select(["block", "anchor"]).take(row).append_column("content", pa.array(np.where(content == 0, hashes[whole], content)))
-        for name, values in (("first", first[at] + shift), ("last", last[at] + shift)):
-            taken = taken.append_column(name, pa.array(values, pa.int32()))
-        return taken.append_column("doc", pa.array(doc[at]))
+        content = np.where(content == 0, hashes[whole], content)
+        columns = block[row], about["anchor"][row], content, (first[at] + shift).astype(np.int32), (last[at] + shift).astype(np.int32), doc[at]
+        return pa.table(list(columns), [field.split()[0] for field in _ANSWERS.split(", ")])
 
     return answers
 

@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tariffwake.llm.burrows_wheeler import Shard, equal_stretches
-from tariffwake.llm.repeated_bytes import cut_repeated_bytes
+from tariffwake.llm.repeated_bytes import _block_pieces, anchors, cut_repeated_bytes, packed, part_of
 
 
 def by_search(docs, length):
@@ -51,6 +53,21 @@ def test_cuts_equal_those_by_search(spark, crowded):
     assert sorted(((*row[:4], bytes(row.kept)) for row in cut.collect()), key=str) == by_search(docs, 50)
 
 
+def test_anchors_spread_evenly_over_parts():
+    data = np.random.default_rng(2).integers(97, 123, 200_000, np.uint8)
+    share = np.bincount(part_of(anchors(data, np.zeros(1, np.int64), 50)[2], 20), minlength=20)
+    assert share.max() < 1.3 * share.mean()
+
+
+def test_pieces_travel_in_less_room_than_their_text():
+    docs = [(i, (text or "").encode()) for i, (_, text, _) in enumerate(made_up_documents())]
+    block = pa.table({"block": [0] * len(docs), "doc_id": [i for i, _ in docs], "text": [text for _, text in docs]})
+    names = np.unique(np.concatenate([anchors(np.frombuffer(text, np.uint8), np.zeros(1, np.int64), 50)[2] for _, text in docs]))
+    sent = _block_pieces(50, 2)(block, pa.table({"usual": [packed(names)], "crowded": [b""]}))
+    assert sent.num_rows == 2
+    assert sent.nbytes < 50 * sum(sent["n"].to_pylist())
+
+
 def test_no_documents(spark):
     assert cut_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
 
