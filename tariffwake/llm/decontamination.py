@@ -2,8 +2,9 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of template words are hashed and joined with those of the benchmark;
-windows of mostly placeholders are hashed by their own words. Where a window is
-found, the whole question is laid beside the document. A window of it counts
+windows of mostly placeholders are hashed by their own words. Windows travel
+without their text. Documents in which some are found are read again, and the whole
+question is laid beside the document there. A window of it counts
 when each word is the same or fills a slot of the same type, and a question is
 found when enough of its different windows count.
 
@@ -92,12 +93,15 @@ def window_hashes(words: Column, template: Column, length: int) -> Column:
     return F.when(F.size(template) >= length, let(first, lambda begin: F.when(crowded, by_either(begin)).otherwise(by_template(begin))))
 
 
-def windows(rows: DataFrame, lengths: list[int]) -> DataFrame:
-    """``rows`` once per window: its ``length``, ``place`` and ``hash``."""
+def windows(rows: DataFrame, lengths: list[int], *kept: str) -> DataFrame:
+    """The ``kept`` columns of ``rows`` once per window: its ``length``, ``place`` and ``hash``.
+
+    Keep none that hold a text: a long one has thousands of windows.
+    """
     # Outer forms, since the others add a filter that works out all hashes a second time.
     sizes = let(F.struct("words", "template"), lambda t: F.array(*(F.struct(F.lit(n).alias("length"), window_hashes(t["words"], t["template"], n).alias("hashes")) for n in lengths)))
-    each = rows.select("*", sizes.alias("sizes")).select(*rows.columns, F.explode_outer("sizes").alias("size"))
-    return each.select(*rows.columns, F.col("size.length").alias("length"), F.posexplode_outer("size.hashes").alias("place", "hash"))
+    each = rows.select(*kept, sizes.alias("sizes")).select(*kept, F.explode_outer("sizes").alias("size"))
+    return each.select(*kept, F.col("size.length").alias("length"), F.posexplode_outer("size.hashes").alias("place", "hash"))
 
 
 def counted_places(pairs: Column, length: Column) -> Column:
@@ -125,15 +129,25 @@ def contained_questions(docs: DataFrame, benchmark: DataFrame, least_share: floa
     questions = with_words(benchmark.select("item_id", "text")).withColumn("question", F.xxhash64("text")).drop("text").dropDuplicates(["item_id", "question"])
     questions = questions.filter((F.size("words") >= LEAST_WORDS) & (F.length(F.array_join("words", "")) >= LEAST_LETTERS))
     lengths = sorted(r[0] for r in questions.select(length).distinct().collect()) or [WINDOW]
-    wanted = windows(questions.drop("item_id").dropDuplicates(["question"]), lengths).filter(F.col("length") == length)
-    wanted = wanted.select("question", F.size("template").alias("n_words"), F.col("place").alias("item_place"), "hash")
+    different = questions.drop("item_id").dropDuplicates(["question"]).withColumn("n_words", F.size("template"))
+    wanted = windows(different, lengths, "question", "n_words").filter(F.col("length") == F.least("n_words", F.lit(WINDOW)))
+    wanted = wanted.select("question", "n_words", F.col("place").alias("item_place"), "hash")
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted, questions = F.broadcast(wanted), F.broadcast(questions)
 
-    found = windows(with_words(docs.select("doc_id", "text")), lengths).join(wanted, "hash").withColumn("offset", F.col("place") - F.col("item_place"))
-    beside = F.transform(F.sequence(F.lit(0), F.col("n_words") - 1), lambda i: F.struct(*(F.get(c, F.col("offset") + i).alias(c) for c in ("words", "template"))))
-    found = found.select(document_key(F.col("doc_id"), F.col("text")).alias("key"), "question", "offset", beside.alias("beside"))
-    once = found.groupBy("key", "question", "offset").agg(F.first("beside").alias("beside")).join(questions, "question")
+    docs = docs.select(document_key(F.col("doc_id"), F.col("text")).alias("key"), "text")
+    found = windows(with_words(docs), lengths, "key").join(wanted, "hash")
+    spot = F.struct("question", "n_words", (F.col("place") - F.col("item_place")).alias("offset"))
+    spots = found.groupBy("key").agg(F.collect_set(spot).alias("spots"))
+
+    def laid_beside(text: Column) -> Column:
+        def part(spot: Column) -> Column:
+            word = lambda i: F.struct(*(F.get(text[c], spot["offset"] + i).alias(c) for c in ("words", "template")))
+            return F.struct(spot["question"].alias("question"), F.transform(F.sequence(F.lit(0), spot["n_words"] - 1), word).alias("beside"))
+
+        return F.transform("spots", part)
+
+    once = with_words(docs.join(spots, "key")).select("key", F.inline_outer(let(F.struct("words", "template"), laid_beside))).join(questions, "question")
 
     def pair(old: Column, new: Column) -> Column:
         alike = old["template"].eqNullSafe(new["template"])

@@ -89,6 +89,12 @@ def test_questions_full_of_numbers_are_found(spark):
     assert leaks(spark, [median, row], texts) == {(0, 0): (1.0, False), (1, 1): (1.0, False), (2, 0): (1.0, True)}
 
 
+def test_a_long_text_may_hold_a_question_very_often(spark):
+    # A made-up question, 700 times in one text of 19,600 words.
+    question = " ".join(words(random.Random(4), 28))
+    assert leaks(spark, [question], [" ".join([question] * 700), "another text"]) == {(0, 0): (1.0, False)}
+
+
 def test_short_questions_are_found_within_longer_texts(spark):
     # Made-up questions of six, three and eight words.
     questions = ["What is the capital of France?", "Who wrote Hamlet?", "Which of these two rivers is the longest?"]
