@@ -53,28 +53,40 @@ class LaneSummary:
     aggregates that follow need no further exchange.
     """
 
+    tables: BillingTables
     rows: DataFrame
-    flags: DataFrame
     keys: tuple[str, ...] = ("as_of",)
     as_of: int | None = None
 
     @classmethod
     def of(cls, tables: BillingTables, queue: DataFrame, as_of=None) -> LaneSummary:
         keys = ("as_of",) if "as_of" in queue.columns else ()
-        summary = tables.by_account(state_summary(queue, keys=keys))
-        flags = tables.by_account(account_lane_flags(tables["account_tariff_link"], tables.policy))
-        rows = summary.join(flags, "account_id", "left").select(
+        flags = account_lane_flags(tables["account_tariff_link"], tables.policy)
+        rows = state_summary(queue, keys=keys).join(flags, "account_id", "left").select(
             *keys, "account_id", "is_locked", "first_payment_id",
             F.coalesce("to_domain", F.lit(False)).alias("to_domain"),
             F.coalesce("to_hosting", F.lit(False)).alias("to_hosting"),
         )
-        return cls(rows, flags, keys, None if keys else epoch_seconds(as_of))
+        return cls(tables, rows, keys, None if keys else epoch_seconds(as_of))
+
+    def _firsts(self, rows: DataFrame) -> DataFrame:
+        """``rows`` as a lane's paying accounts, dealt anew so that the lane's joins start in a stage of their own."""
+        as_of = F.col("as_of") if self.keys else F.lit(self.as_of).cast("bigint").alias("as_of")
+        return self.tables.by_account(rows.select(as_of, "account_id", "first_payment_id"))
 
     def first(self, condition: F.Column) -> DataFrame:
-        firsts = self.rows.filter(condition).groupBy(*self.keys, "account_id").agg(F.min("first_payment_id").alias("first_payment_id"))
-        if self.keys:
-            return firsts
-        return firsts.select(F.lit(self.as_of).cast("bigint").alias("as_of"), "account_id", "first_payment_id")
+        return self._firsts(self.rows.filter(condition).groupBy(*self.keys, "account_id").agg(F.min("first_payment_id").alias("first_payment_id")))
+
+    def first_hosting(self, funded: DataFrame) -> DataFrame:
+        """Payments of the hosting lane, with those handed over from the domain lane for its ``funded`` accounts."""
+        hosting, handed = hosting_before_handoff(), domain_routed() & F.col("to_hosting")
+        lowest = self.rows.groupBy(*self.keys, "account_id").agg(
+            *[F.coalesce(F.bool_or(own), F.lit(False)).alias(f"in_{lane}") for lane, own in (("hosting", hosting), ("handed", handed))],
+            *[F.min(F.when(own, F.col("first_payment_id"))).alias(lane) for lane, own in (("hosting", hosting), ("handed", handed))],
+        ).filter("in_hosting or in_handed")
+        accounts = funded.select(*self.keys, "account_id").distinct().withColumn("funded", F.lit(True))
+        joined = lowest.join(accounts, [*self.keys, "account_id"], "left").filter("in_hosting or (in_handed and funded)")
+        return self._firsts(joined.withColumn("first_payment_id", F.least("hosting", F.when(F.col("funded"), F.col("handed")))))
 
 
 def _facts() -> tuple[F.Column, F.Column, F.Column]:
@@ -170,22 +182,10 @@ def activation_cycle(tables: BillingTables, as_of=None, queue: DataFrame | None
     runs = run_instants(tables, given, as_of) if runs is None else runs
     lanes = LaneSummary.of(tables, given, as_of)
     classified, internet = internet_lane(tables, lanes.first(internet_routed()), runs)
-    domain_first = lanes.first(domain_routed())
-    domain, domain_recs = domain_lane(tables, domain_first)
+    domain, domain_recs = domain_lane(tables, lanes.first(domain_routed()))
     domain_recs = apart(tables, domain_recs)
     funded = funded_accounts(domain_recs)
-    handed = (
-        domain_first.join(funded, ["as_of", "account_id"])
-        .join(lanes.flags.filter(F.col("to_hosting")).select("account_id"), "account_id")
-        .select("as_of", "account_id", "first_payment_id")
-    )
-    hosting_first = tables.by_account(
-        lanes.first(hosting_before_handoff())
-        .unionByName(handed)
-        .groupBy("as_of", "account_id")
-        .agg(F.min("first_payment_id").alias("first_payment_id"))
-    )
-    hosting, hosting_recs = hosting_lane(tables, hosting_first)
+    hosting, hosting_recs = hosting_lane(tables, lanes.first_hosting(funded))
     records = apart(tables, internet).unionByName(domain_recs).unionByName(apart(tables, hosting_recs))
     return CycleResult(records, classified, domain, hosting, funded)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from itertools import takewhile
 
 import pytest
@@ -161,3 +162,16 @@ def test_accounts_are_spread_over_more_tasks_as_the_tables_grow(spark, sf0001, m
     rows = sum(tables.read_billing_table(spark, sf0001, t).count() for t in tables.ACCOUNT_TABLES)
     assert set(shuffled_parts(spread)) == {rows // 200 + 1}
     assert sorted(map(str, spread.collect())) == expected
+
+
+def test_a_stage_of_a_cycle_holds_few_sorts_and_aggregates(spark, sf0001, monkeypatch):
+    """Each takes a page of memory at least until the task ends, however few rows it has."""
+    monkeypatch.setattr(tables, "TASK_ROWS", 200)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = physical_plan(result(spark, sf0001, "activation_cycle")).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    held = [i for i, line in enumerate(lines) if re.search(r"[-)] (Sort|HashAggregate)\b", line)]
+    stages = Counter(next((op for op in _ancestors(lines, i) if "Exchange" in op), "last") for i in held)
+    assert held and max(stages.values()) <= 10, stages
