@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffwake.llm.columns import document_key, let
@@ -71,25 +71,33 @@ def in_passages(chunks: Column, lines: Column, starts: Column, least_chars: int)
     return F.flatten(F.transform(long, lambda r: F.sequence(r["first"], r["last"])))
 
 
+def document_number() -> Column:
+    return F.xxhash64("doc_id", "text").alias("number")
+
+
+def candidate_chunks(docs: DataFrame) -> DataFrame:
+    """Per document ``number``, the ``chunks`` whose hash occurs in another place too."""
+    hashes = with_chunks(F.col("text"), lambda lines, starts: F.transform(all_chunks(starts), lambda i: F.xxhash64(chunk_text(lines, starts, i))))
+    # Spark would work the array out a second time to leave out empty ones, were this not an outer explode.
+    spots = docs.select(document_number(), F.posexplode_outer(hashes).alias("chunk", "hash")).filter("hash is not null")
+    # Counted beside its rows, as a join with the counts would need every text to be cut twice.
+    places = F.count("*").over(Window.partitionBy("hash")).alias("places")
+    return spots.select("*", places).filter("places > 1").groupBy("number").agg(F.collect_set("chunk").alias("chunks"))
+
+
 def repeated_chunks(docs: DataFrame, least_chars: int) -> DataFrame:
     """Chunks that an earlier place has too: ``key`` of the document and ``chunks``, their numbers in it.
 
     Hashes alone find the candidates; only their text is then moved and compared.
     Should different texts have one hash, none of them goes.
     """
-    number = F.xxhash64("doc_id", "text").alias("number")
-    hashes = with_chunks(F.col("text"), lambda lines, starts: F.transform(all_chunks(starts), lambda i: F.xxhash64(chunk_text(lines, starts, i))))
-    # Spark would work the array out a second time to leave out empty ones, were this not an outer explode.
-    spots = docs.select(number, F.posexplode_outer(hashes).alias("chunk", "hash")).filter("hash is not null")
-    repeated = spots.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    wanted = spots.join(repeated, "hash").groupBy("number").agg(F.collect_set("chunk").alias("chunks"))
 
     def texts(lines: Column, starts: Column) -> Column:
         one = lambda i: F.struct(i.alias("chunk"), chunk_text(lines, starts, i).alias("text"))
         return F.transform(in_passages(F.col("chunks"), lines, starts, least_chars), one)
 
     key = document_key(F.col("doc_id"), F.col("text")).alias("key")
-    rows = docs.select(number, key, "text").join(wanted, "number").select("key", F.inline_outer(with_chunks(F.col("text"), texts)))
+    rows = docs.select(document_number(), key, "text").join(candidate_chunks(docs), "number").select("key", F.inline_outer(with_chunks(F.col("text"), texts)))
     rows = saved(rows.filter("chunk is not null").withColumn("hash", F.xxhash64("text")), "repeated-chunks")
     at = F.struct("key", "chunk")
     first = rows.groupBy("hash").agg(F.min(at).alias("first"), (F.min("text") == F.max("text")).alias("equal")).filter("equal")

@@ -8,7 +8,7 @@ import pytest
 from tariffwake.llm import near_duplicates as near
 from tariffwake.llm.components import connected
 from tariffwake.llm.decontamination import contained_questions
-from tariffwake.llm.line_dedup import remove_repeats
+from tariffwake.llm.line_dedup import candidate_chunks, remove_repeats
 from tariffwake.llm.near_duplicates import near_duplicates
 
 COLUMNS = "doc_id long, text string, key string, hash int, place int"
@@ -164,3 +164,10 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 200 + i) for i in range(50)] + [(7, 7), (300, 301), (301, 300)]
     got = {r.node: r.root for r in connected(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 1 for i in range(2, 41)} | {200 + i: 100 for i in range(50)} | {301: 300}
+
+
+def test_texts_are_cut_once_to_find_repeated_chunks(spark):
+    docs = documents(spark, [(1, "one two three"), (2, "one two three"), (3, "four")])
+    found = candidate_chunks(docs)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Generate ") == 1
+    assert found.count() == 2
